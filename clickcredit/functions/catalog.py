@@ -8,6 +8,7 @@ table per hit.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,18 @@ DOMAIN_SUFFIX = ".com"
 MAX_CATALOG_ENGINES = 10_000
 
 
+# Engine tokens are lower-case host labels; keyword prefixes are parameter
+# names followed by '='. Both are matched inside regular expressions, so only
+# characters that need no escaping there are accepted.
+_ENGINE_TOKEN = re.compile(r"[a-z0-9_-]+")
+_PARAM_PREFIX = re.compile(r"[A-Za-z0-9_.-]*=")
+
+
+def regex_literal(text: str) -> str:
+    """Regex matching ``text`` literally, for the characters allowed above."""
+    return "".join(c if c.isalnum() or c in "_=" else f"[{c}]" for c in text)
+
+
 def sql_literal(text: str) -> str:
     """Quote a Python string as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -47,15 +60,17 @@ class EngineCatalog:
         if len(set(names)) != len(names):
             raise ValueError("engine names must be unique")
         for name, prefix in self.engines:
-            if name != name.lower() or not prefix:
+            if not _ENGINE_TOKEN.fullmatch(name) or not _PARAM_PREFIX.fullmatch(prefix):
                 raise ValueError(f"bad catalogue entry {name!r} -> {prefix!r}")
+        if not _PARAM_PREFIX.fullmatch(self.site_prefix):
+            raise ValueError(f"bad on-site search prefix {self.site_prefix!r}")
 
-    def names_sql(self) -> str:
-        return "array(" + ", ".join(sql_literal(n) for n, _ in self.engines) + ")"
-
-    def prefix_map_sql(self) -> str:
-        pairs = ", ".join(f"{sql_literal(n)}, {sql_literal(p)}" for n, p in self.engines)
-        return f"map({pairs})"
+    def prefix_groups(self) -> list[tuple[str, tuple[str, ...]]]:
+        """Engines grouped by keyword prefix: (prefix, engine names)."""
+        groups: dict[str, list[str]] = {}
+        for name, prefix in self.engines:
+            groups.setdefault(prefix, []).append(name)
+        return [(prefix, tuple(names)) for prefix, names in groups.items()]
 
     @classmethod
     def from_table(cls, table: DataFrame, site_prefix: str = SITE_SEARCH_PREFIX) -> "EngineCatalog":

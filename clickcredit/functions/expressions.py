@@ -29,55 +29,65 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickcredit.functions.catalog import DEFAULT_CATALOG, DOMAIN_SUFFIX, EngineCatalog, sql_literal
+from clickcredit.functions.catalog import DEFAULT_CATALOG, DOMAIN_SUFFIX, EngineCatalog, regex_literal, sql_literal
 
 MONEY = "DECIMAL(18,2)"
 
 
 def referrer_body(ref: str) -> str:
     """Text after the referrer's first ``://`` up to its second, or NULL."""
-    return f"get(split({ref}, '://'), 1)"
+    return f"CASE WHEN instr({ref}, '://') > 0 THEN split_part({ref}, '://', 2) END"
 
 
-def engine_pieces(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """Dot-separated body pieces that name a catalogue engine, in body order."""
-    return (
-        f"filter(split(lower({referrer_body(ref)}), '[.]'), "
-        f"piece_ -> array_contains({catalog.names_sql()}, piece_))"
-    )
+def query_text(body: str) -> str:
+    """The body's text between its first and second ``?``; NULL without ``?``."""
+    return f"CASE WHEN instr({body}, '?') > 0 THEN split_part({body}, '?', 2) END"
 
 
-def engine_from_pieces(pieces: str) -> str:
-    """Engine domain from the engine pieces: the first one plus ``.com``."""
-    return f"concat(get({pieces}, 0), {sql_literal(DOMAIN_SUFFIX)})"
+def _piece_regex(names) -> str:
+    # One of the names as a whole dot-separated piece: not preceded and not
+    # followed by anything but a dot (or the edge of the text).
+    return "(?<![^.])(" + "|".join(regex_literal(n) for n in names) + ")(?![^.])"
 
 
-def search_engine(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """Engine domain of a referrer: first engine piece plus ``.com``, else NULL."""
-    return engine_from_pieces(engine_pieces(ref, catalog))
+def engine_from_body(body_lc: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
+    """Engine domain from the lower-cased body: the first piece naming a
+    catalogue engine, plus ``.com``; NULL when no piece does."""
+    names = [n for n, _ in catalog.engines]
+    first = f"nullif(regexp_extract({body_lc}, {sql_literal(_piece_regex(names))}, 1), '')"
+    return f"concat({first}, {sql_literal(DOMAIN_SUFFIX)})"
 
 
-def referrer_params(ref: str) -> str:
-    """Query parameters in order: the body between its first and second ``?``,
-    split on ``&``; NULL without a body or without ``?``."""
-    return f"split(get(split({referrer_body(ref)}, '[?]'), 1), '&')"
+def first_param(query: str, prefix: str) -> str:
+    """First ``&``-separated parameter of the query text that starts with
+    ``prefix`` (case-sensitive), or NULL."""
+    pattern = "(?:^|&)(" + regex_literal(prefix) + "[^&]*)"
+    return f"nullif(regexp_extract({query}, {sql_literal(pattern)}, 1), '')"
 
 
-def engine_param_from(pieces: str, params: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """The parameter that carries an engine's search words: for each engine
-    piece in body order, the first parameter starting with that engine's
-    prefix; the first success wins."""
-    prefixes = f"transform({pieces}, engine_ -> element_at({catalog.prefix_map_sql()}, engine_))"
-    return (
-        f"get(flatten(transform({prefixes}, "
-        f"prefix_ -> filter({params}, param_ -> startswith(param_, prefix_)))), 0)"
-    )
+def engine_param_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
+    """The parameter that carries an engine's search words.
 
+    Engine pieces are tried in body order, each with its engine's prefix; the
+    first piece whose prefix starts some parameter wins. Trying a prefix a
+    second time cannot succeed where it failed, so this is the parameter of
+    the prefix group whose first piece comes earliest among the groups that
+    have a matching parameter.
+    """
+    candidates = []
+    for prefix, names in catalog.prefix_groups():
+        position = f"regexp_instr({body_lc}, {sql_literal(_piece_regex(names))})"
+        param = first_param(query, prefix)
+        candidates.append(
+            f"CASE WHEN {position} > 0 AND {param} IS NOT NULL "
+            f"THEN named_struct('pos', {position}, 'param', {param}) END"
+        )
+    return f"array_min(array({', '.join(candidates)})).param"
 
-def site_param_from(params: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
+
+def site_param_from(query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """First on-site search parameter (``k=``), engine or not."""
-    prefix = sql_literal(catalog.site_prefix)
-    return f"get(filter({params}, param_ -> startswith(param_, {prefix})), 0)"
+    return first_param(query, catalog.site_prefix)
 
 
 def keyword_value(param: str) -> str:
@@ -86,29 +96,41 @@ def keyword_value(param: str) -> str:
     return f"replace(lower(substring({param}, instr({param}, '=') + 1)), '+', ' ')"
 
 
-def keyword_from(pieces: str, params: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """Keyword from engine pieces and parameters: engine parameter, else ``k=``."""
+def keyword_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
+    """Keyword: the engine parameter's words, else the ``k=`` parameter's."""
     return keyword_value(
-        f"coalesce({engine_param_from(pieces, params, catalog)}, {site_param_from(params, catalog)})"
+        f"coalesce({engine_param_from(body_lc, query, catalog)}, {site_param_from(query, catalog)})"
     )
 
 
-def site_keyword_from(pieces: str, params: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
+def site_keyword_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """On-site search words, set only when no engine parameter matched."""
     return (
-        f"CASE WHEN {engine_param_from(pieces, params, catalog)} IS NULL "
-        f"THEN {keyword_value(site_param_from(params, catalog))} END"
+        f"CASE WHEN {engine_param_from(body_lc, query, catalog)} IS NULL "
+        f"THEN {keyword_value(site_param_from(query, catalog))} END"
     )
 
 
+def search_engine(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
+    """Engine domain of a referrer (``google.com``, ...), else NULL."""
+    return engine_from_body(f"lower({referrer_body(ref)})", catalog)
+
+
 def search_keyword(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """Keyword of a referrer: the engine's own parameter, else ``k=``, else NULL."""
-    return keyword_from(engine_pieces(ref, catalog), referrer_params(ref), catalog)
+    body = referrer_body(ref)
+    return keyword_from(f"lower({body})", query_text(body), catalog)
 
 
 def site_keyword(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """On-site search words of a referrer, set only when no engine parameter matched."""
-    return site_keyword_from(engine_pieces(ref, catalog), referrer_params(ref), catalog)
+    body = referrer_body(ref)
+    return site_keyword_from(f"lower({body})", query_text(body), catalog)
+
+
+def referrer_params(ref: str) -> str:
+    """Query parameters in order (the query text split on ``&``), or NULL."""
+    return f"split({query_text(referrer_body(ref))}, '&')"
 
 
 def purchase_flag(events: str) -> str:
@@ -162,7 +184,10 @@ def product_fields(products: str) -> str:
 def clean_referrer(ref: str) -> str:
     """Display form of a referrer: the text between the first and second
     occurrence of any character followed by ``//``, space-trimmed."""
-    return f"trim(get(split({ref}, '(?s).//'), 1))"
+    return (
+        f"CASE WHEN {ref} RLIKE '(?s).//' "
+        f"THEN trim(regexp_extract({ref}, '(?s)^.*?.//(.*?)(?:.//|(?!.))', 1)) END"
+    )
 
 
 def hit_time_number(time: str) -> str:

@@ -18,8 +18,8 @@ from clickcredit.functions.catalog import DEFAULT_CATALOG, EngineCatalog
 # untouched or pruned.
 USED_COLUMNS = ("ip", "hit_time_gmt", "referrer", "event_list", "product_list")
 
-_PIECES = "_engine_pieces"
-_PARAMS = "_referrer_params"
+_BODY = "_referrer_body_lc"
+_QUERY = "_referrer_query"
 
 
 def with_search_fields(
@@ -33,19 +33,18 @@ def with_search_fields(
 ) -> DataFrame:
     """Add the hit's own search engine, keyword and/or on-site keyword.
 
-    The engine pieces and the parameter list are computed once per hit as
-    intermediate columns and shared by the three outputs.
+    The lower-cased referrer body and its query text are computed once per
+    hit as intermediate columns and shared by the three outputs.
     """
-    out = df.withColumn(_PIECES, X.col(X.engine_pieces(referrer, catalog))).withColumn(
-        _PARAMS, X.col(X.referrer_params(referrer))
-    )
+    body = X.referrer_body(referrer)
+    out = df.withColumn(_BODY, X.col(f"lower({body})")).withColumn(_QUERY, X.col(X.query_text(body)))
     if engine:
-        out = out.withColumn(engine, X.col(X.engine_from_pieces(_PIECES)))
+        out = out.withColumn(engine, X.col(X.engine_from_body(_BODY, catalog)))
     if keyword:
-        out = out.withColumn(keyword, X.col(X.keyword_from(_PIECES, _PARAMS, catalog)))
+        out = out.withColumn(keyword, X.col(X.keyword_from(_BODY, _QUERY, catalog)))
     if site_keyword:
-        out = out.withColumn(site_keyword, X.col(X.site_keyword_from(_PIECES, _PARAMS, catalog)))
-    return out.drop(_PIECES, _PARAMS)
+        out = out.withColumn(site_keyword, X.col(X.site_keyword_from(_BODY, _QUERY, catalog)))
+    return out.drop(_BODY, _QUERY)
 
 
 def with_search_engine(df: DataFrame, catalog: EngineCatalog = DEFAULT_CATALOG, out: str = "engine") -> DataFrame:
