@@ -36,12 +36,20 @@ MONEY = "DECIMAL(18,2)"
 
 def referrer_body(ref: str) -> str:
     """Text after the referrer's first ``://`` up to its second, or NULL."""
-    return f"CASE WHEN instr({ref}, '://') > 0 THEN split_part({ref}, '://', 2) END"
+    return (
+        f"CASE WHEN instr({ref}, '://') > 0 "
+        f"THEN substring_index(substr({ref}, instr({ref}, '://') + 3), '://', 1) END"
+    )
 
 
 def query_text(body: str) -> str:
     """The body's text between its first and second ``?``; NULL without ``?``."""
-    return f"CASE WHEN instr({body}, '?') > 0 THEN split_part({body}, '?', 2) END"
+    return f"CASE WHEN instr({body}, '?') > 0 THEN substring_index(substr({body}, instr({body}, '?') + 1), '?', 1) END"
+
+
+def _mentions_any(text: str, names) -> str:
+    # Cheap substring test that lets most hits skip the regular expressions.
+    return "(" + " OR ".join(f"instr({text}, {sql_literal(n)}) > 0" for n in names) + ")"
 
 
 def _piece_regex(names) -> str:
@@ -55,36 +63,53 @@ def engine_from_body(body_lc: str, catalog: EngineCatalog = DEFAULT_CATALOG) ->
     catalogue engine, plus ``.com``; NULL when no piece does."""
     names = [n for n, _ in catalog.engines]
     first = f"nullif(regexp_extract({body_lc}, {sql_literal(_piece_regex(names))}, 1), '')"
-    return f"concat({first}, {sql_literal(DOMAIN_SUFFIX)})"
+    return f"CASE WHEN {_mentions_any(body_lc, names)} THEN concat({first}, {sql_literal(DOMAIN_SUFFIX)}) END"
 
 
 def first_param(query: str, prefix: str) -> str:
     """First ``&``-separated parameter of the query text that starts with
     ``prefix`` (case-sensitive), or NULL."""
     pattern = "(?:^|&)(" + regex_literal(prefix) + "[^&]*)"
-    return f"nullif(regexp_extract({query}, {sql_literal(pattern)}, 1), '')"
+    return (
+        f"CASE WHEN instr({query}, {sql_literal(prefix)}) > 0 "
+        f"THEN nullif(regexp_extract({query}, {sql_literal(pattern)}, 1), '') END"
+    )
 
 
-def engine_param_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """The parameter that carries an engine's search words.
+def group_position(body_lc: str, names) -> str:
+    """1-based position of the first body piece naming one of ``names``; 0 if none."""
+    return (
+        f"CASE WHEN {_mentions_any(body_lc, names)} "
+        f"THEN regexp_instr({body_lc}, {sql_literal(_piece_regex(names))}) ELSE 0 END"
+    )
+
+
+def engine_param_of(positions: list[str], params: list[str]) -> str:
+    """The parameter that carries an engine's search words, from one
+    (position, parameter) pair per catalogue prefix group.
 
     Engine pieces are tried in body order, each with its engine's prefix; the
     first piece whose prefix starts some parameter wins. Trying a prefix a
-    second time cannot succeed where it failed, so this is the parameter of
-    the prefix group whose first piece comes earliest among the groups that
-    have a matching parameter.
+    second time cannot succeed where it failed, so the winner is the
+    parameter of the group whose first piece comes earliest among the groups
+    that have a matching parameter.
     """
-    candidates = []
-    for prefix, names in catalog.prefix_groups():
-        position = f"regexp_instr({body_lc}, {sql_literal(_piece_regex(names))})"
-        param = first_param(query, prefix)
-        candidates.append(
-            f"CASE WHEN {position} > 0 AND {param} IS NOT NULL "
-            f"THEN named_struct('pos', {position}, 'param', {param}) END"
-        )
+    candidates = [
+        f"CASE WHEN {pos} > 0 AND {par} IS NOT NULL THEN named_struct('pos', {pos}, 'param', {par}) END"
+        for pos, par in zip(positions, params)
+    ]
     return f"array_min(array({', '.join(candidates)})).param"
 
 
+def engine_param_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
+    """:func:`engine_param_of` as one expression over the body and query text."""
+    groups = catalog.prefix_groups()
+    return engine_param_of(
+        [group_position(body_lc, names) for _, names in groups],
+        [first_param(query, prefix) for prefix, _ in groups],
+    )
+
+
 def site_param_from(query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """First on-site search parameter (``k=``), engine or not."""
     return first_param(query, catalog.site_prefix)
@@ -96,6 +121,43 @@ def keyword_value(param: str) -> str:
     return f"replace(lower(substring({param}, instr({param}, '=') + 1)), '+', ' ')"
 
 
+def site_keyword_of(engine_param: str, site_param: str) -> str:
+    """On-site search words, set only when no engine parameter matched."""
+    return f"CASE WHEN {engine_param} IS NULL THEN {keyword_value(site_param)} END"
+
+
+def search_field_steps(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG, prefix: str = "_sf_") -> list[tuple[str, str]]:
+    """Intermediate columns, in order, from which the engine, keyword and
+    on-site keyword are read off (see :data:`SEARCH_FIELD_OUTPUTS`).
+
+    Each regular expression runs once per hit; later steps refer to earlier
+    columns by name, so no expression is repeated.
+    """
+    body = referrer_body(ref)
+    steps = [(f"{prefix}body", f"lower({body})"), (f"{prefix}query", query_text(body))]
+    positions, params = [], []
+    for i, (param_prefix, names) in enumerate(catalog.prefix_groups()):
+        steps.append((f"{prefix}pos{i}", group_position(f"{prefix}body", names)))
+        steps.append((f"{prefix}par{i}", first_param(f"{prefix}query", param_prefix)))
+        positions.append(f"{prefix}pos{i}")
+        params.append(f"{prefix}par{i}")
+    steps += [
+        (f"{prefix}engine_param", engine_param_of(positions, params)),
+        (f"{prefix}site_param", site_param_from(f"{prefix}query", catalog)),
+        (f"{prefix}param", f"coalesce({prefix}engine_param, {prefix}site_param)"),
+    ]
+    return steps
+
+
+def search_field_outputs(catalog: EngineCatalog = DEFAULT_CATALOG, prefix: str = "_sf_") -> dict[str, str]:
+    """Engine, keyword and on-site keyword over the columns of :func:`search_field_steps`."""
+    return {
+        "engine": engine_from_body(f"{prefix}body", catalog),
+        "keyword": keyword_value(f"{prefix}param"),
+        "site_keyword": site_keyword_of(f"{prefix}engine_param", f"{prefix}site_param"),
+    }
+
+
 def keyword_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """Keyword: the engine parameter's words, else the ``k=`` parameter's."""
     return keyword_value(
@@ -104,11 +166,8 @@ def keyword_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATA
 
 
 def site_keyword_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """On-site search words, set only when no engine parameter matched."""
-    return (
-        f"CASE WHEN {engine_param_from(body_lc, query, catalog)} IS NULL "
-        f"THEN {keyword_value(site_param_from(query, catalog))} END"
-    )
+    """On-site search words as one expression over the body and query text."""
+    return site_keyword_of(engine_param_from(body_lc, query, catalog), site_param_from(query, catalog))
 
 
 def search_engine(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
@@ -167,8 +226,13 @@ def purchase_revenue(events: str, products: str) -> str:
     """Revenue counted on purchase hits only; a purchase whose price is not a
     number stops the run instead of being counted as 0. A non-purchase hit's
     price is never evaluated."""
+    return revenue_of_flag(purchase_flag(events), products)
+
+
+def revenue_of_flag(flag: str, products: str) -> str:
+    """:func:`purchase_revenue` given an already computed purchase flag."""
     return (
-        f"CASE WHEN {purchase_flag(events)} = 1 THEN "
+        f"CASE WHEN {flag} = 1 THEN "
         f"CASE WHEN {price_is_valid(products)} THEN {product_price(products)} "
         f"ELSE raise_error(concat('purchase hit has a malformed price: ', "
         f"coalesce({price_field(products)}, ''))) END "
@@ -185,7 +249,7 @@ def clean_referrer(ref: str) -> str:
     """Display form of a referrer: the text between the first and second
     occurrence of any character followed by ``//``, space-trimmed."""
     return (
-        f"CASE WHEN {ref} RLIKE '(?s).//' "
+        f"CASE WHEN instr(substr({ref}, 2), '//') > 0 AND {ref} RLIKE '(?s).//' "
         f"THEN trim(regexp_extract({ref}, '(?s)^.*?.//(.*?)(?:.//|(?!.))', 1)) END"
     )
 

@@ -26,6 +26,7 @@ plain form's result.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -145,6 +146,7 @@ def attribute(
     last_keyword: str | None = "last_keyword",
     seq: str | None = None,
     copy_flag: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
     policy: SkewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Add last-touch columns to hits.
@@ -155,6 +157,12 @@ def attribute(
     keyword at or before each hit), optionally ``seq`` (1 + the number of the
     visitor's hits strictly before this one) and ``copy_flag`` (true for the
     second and later copies of a repeated ``hit_id``).
+
+    ``parse``, when given, adds the engine and keyword columns (and any other
+    per-hit columns) and is applied *after* the shuffle on the visitor: the
+    referrer is a sort key of the window and crosses the shuffle anyway, so
+    parsing on the reduce side adds no shuffle bytes and spreads the parsing
+    over every shuffle partition.
     """
     keys = [*scope, "ip"]
     base = with_hit_time_number(df)
@@ -171,6 +179,8 @@ def attribute(
 
     part = [*keys, SEG]
     order = hit_order()
+    if parse is not None:
+        tagged = parse(tagged.repartition(*part))
     running = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = tagged
     if last_engine:
@@ -195,8 +205,9 @@ def attribute(
     # Values each hot segment hands to the next: pre-aggregated per segment
     # (map-side combine), then carried across a visitor's few segments.
     ordered = _order_struct()
+    hot_rows = tagged.filter(F.col("_hot"))
     summary = (
-        tagged.filter(F.col("_hot"))
+        hot_rows
         .groupBy(*part)
         .agg(
             F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se"),

@@ -18,10 +18,6 @@ from clickcredit.functions.catalog import DEFAULT_CATALOG, EngineCatalog
 # untouched or pruned.
 USED_COLUMNS = ("ip", "hit_time_gmt", "referrer", "event_list", "product_list")
 
-_BODY = "_referrer_body_lc"
-_QUERY = "_referrer_query"
-
-
 def with_search_fields(
     df: DataFrame,
     catalog: EngineCatalog = DEFAULT_CATALOG,
@@ -33,18 +29,18 @@ def with_search_fields(
 ) -> DataFrame:
     """Add the hit's own search engine, keyword and/or on-site keyword.
 
-    The lower-cased referrer body and its query text are computed once per
-    hit as intermediate columns and shared by the three outputs.
+    Intermediate columns (lower-cased body, query text, per-prefix matches)
+    are computed once per hit and shared by the three outputs.
     """
-    body = X.referrer_body(referrer)
-    out = df.withColumn(_BODY, X.col(f"lower({body})")).withColumn(_QUERY, X.col(X.query_text(body)))
-    if engine:
-        out = out.withColumn(engine, X.col(X.engine_from_body(_BODY, catalog)))
-    if keyword:
-        out = out.withColumn(keyword, X.col(X.keyword_from(_BODY, _QUERY, catalog)))
-    if site_keyword:
-        out = out.withColumn(site_keyword, X.col(X.site_keyword_from(_BODY, _QUERY, catalog)))
-    return out.drop(_BODY, _QUERY)
+    steps = X.search_field_steps(referrer, catalog)
+    outputs = X.search_field_outputs(catalog)
+    out = df
+    for name, sql in steps:
+        out = out.withColumn(name, X.col(sql))
+    for wanted, name in (("engine", engine), ("keyword", keyword), ("site_keyword", site_keyword)):
+        if name:
+            out = out.withColumn(name, X.col(outputs[wanted]))
+    return out.drop(*[name for name, _ in steps])
 
 
 def with_search_engine(df: DataFrame, catalog: EngineCatalog = DEFAULT_CATALOG, out: str = "engine") -> DataFrame:
@@ -102,6 +98,21 @@ def referrer_param_rows(df: DataFrame, key: str = "hit_id") -> DataFrame:
     return df.select(key, F.posexplode(X.col(X.referrer_params("referrer"))).alias("pos", "param"))
 
 
+def with_revenue_of_flag(df: DataFrame, out: str = "revenue", flag: str = "is_purchase") -> DataFrame:
+    """Add purchase revenue from an existing purchase-flag column."""
+    return df.withColumn(out, X.col(X.revenue_of_flag(flag, "product_list")))
+
+
+def parse_search_and_revenue(catalog: EngineCatalog = DEFAULT_CATALOG):
+    """Parser for hits that already carry ``is_purchase``: adds engine,
+    keyword and revenue. Used on the reduce side of the attribution shuffle."""
+
+    def parse(df: DataFrame) -> DataFrame:
+        return with_revenue_of_flag(with_search_fields(df, catalog))
+
+    return parse
+
+
 def search_hits(df: DataFrame, catalog: EngineCatalog = DEFAULT_CATALOG) -> DataFrame:
     """The columns attribution needs: own engine, keyword, purchase flag and revenue."""
     out = with_search_fields(df, catalog)

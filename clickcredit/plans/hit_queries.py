@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.operators import enrich
-from clickcredit.operators.attribution import attribute
-from clickcredit.operators.enrich import enrich_hits, search_hits
+from clickcredit.operators.enrich import enrich_hits
 from clickcredit.plans.job import attributed_hits as attribute_hits
 from clickcredit.sources.hitlog import read_hits
 
@@ -109,8 +108,7 @@ def attributed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched hits in visitor timelines (by address, then hit order) with
     ``seq`` = 1 + the number of the visitor's earlier hits."""
-    hits = search_hits(read_hits(spark, data_dir).select("hit_id", *enrich.USED_COLUMNS))
-    timeline = attribute(hits, last_engine=None, last_keyword=None, seq="seq")
+    timeline = attribute_hits(read_hits(spark, data_dir), keep=("hit_id",), last_engine=None, last_keyword=None, seq="seq")
     return timeline.orderBy(
         F.col("ip").asc_nulls_first(), F.col("seq"), F.col("hit_id")
     ).select(

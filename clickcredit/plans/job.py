@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit.functions.catalog import DEFAULT_CATALOG, EngineCatalog
 from clickcredit.operators.attribution import DEFAULT_POLICY, SkewPolicy, attribute
-from clickcredit.operators.enrich import USED_COLUMNS, search_hits
+from clickcredit.operators.enrich import parse_search_and_revenue, with_purchase_flag
 from clickcredit.operators.report import rank_report, revenue_by_search
 from clickcredit.session import apply_job_settings, build_session
 from clickcredit.sources.hitlog import read_hit_log
@@ -35,11 +35,18 @@ def attributed_hits(
     scope: tuple[str, ...] = (),
     keep: tuple[str, ...] = (),
     policy: SkewPolicy = DEFAULT_POLICY,
+    **columns,
 ) -> DataFrame:
     """Hits with own engine, keyword, purchase flag and revenue plus the
-    last-touch engine and keyword, attributed within ``scope`` and visitor."""
-    wanted = list(dict.fromkeys([*keep, *scope, *USED_COLUMNS]))
-    return attribute(search_hits(hits.select(*wanted), catalog), scope, policy=policy)
+    last-touch engine and keyword, attributed within ``scope`` and visitor.
+
+    Only the purchase flag is computed before the shuffle on the visitor;
+    engine, keyword and revenue are parsed after it. ``columns`` are passed
+    on to :func:`~clickcredit.operators.attribution.attribute` (``seq``,
+    ``copy_flag``, ...)."""
+    wanted = list(dict.fromkeys([*keep, *scope, "ip", "hit_time_gmt", "referrer", "product_list"]))
+    flagged = with_purchase_flag(hits.select(*wanted, "event_list")).select(*wanted, "is_purchase")
+    return attribute(flagged, scope, parse=parse_search_and_revenue(catalog), policy=policy, **columns)
 
 
 def keyword_report(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import expressions as X
 from clickcredit.functions.catalog import EngineCatalog
-from clickcredit.operators.attribution import attribute
 from clickcredit.operators.enrich import USED_COLUMNS, search_hits
 from clickcredit.operators.report import (
     ENGINE,
@@ -91,8 +90,7 @@ def dedup_keyword_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     visitor's ordered window; the second and later copies are flagged there
     and dropped after attribution, without a separate shuffle on ``hit_id``.
     """
-    hits = read_hits(spark, data_dir).select("hit_id", *USED_COLUMNS)
-    attributed = attribute(search_hits(hits), copy_flag="_copy")
+    attributed = attributed_hits(read_hits(spark, data_dir), keep=("hit_id",), copy_flag="_copy")
     return revenue_by_search(attributed.filter(~F.col("_copy")))
 
 
