@@ -177,7 +177,9 @@ def attribute(
             *[f"_hk{i}" for i in range(len(keys))], "_lo", "_hi", "_nseg", "_width"
         )
 
-    part = [*keys, SEG]
+    # Without hot visitors every segment is 0; partitioning on the constant
+    # would not satisfy the window's clustering on the visitor alone.
+    part = keys if segments is None else [*keys, SEG]
     order = hit_order()
     if parse is not None:
         tagged = parse(tagged.repartition(*part))
