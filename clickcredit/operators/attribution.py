@@ -3,7 +3,7 @@ keyword forward in time.
 
 A visitor is every hit with one ``ip`` value (NULL is one visitor), optionally
 within a *scope* such as the feed file. Hits of a visitor are ordered by
-:data:`HIT_ORDER`. The engine and the keyword are carried independently: a
+:func:`hit_order`. The engine and the keyword are carried independently: a
 later on-site search replaces the keyword but keeps the engine. History
 includes the current hit, never expires and is not reset by a purchase.
 
@@ -12,7 +12,7 @@ as a single hash shuffle on the visitor followed by a sort.
 
 Hot visitors: a shared proxy address can own a large share of all hits, and a
 window partition cannot be split, so such a visitor would become one huge
-task. :func:`last_touch` therefore first counts hits per visitor (a
+task. :func:`attribute` therefore first counts hits per visitor (a
 map-side-combined aggregate). Visitors above a threshold are *hot*; there are
 at most ``rows / threshold`` of them, so their list is broadcast with a proven
 bound. Each hot visitor's timeline is cut into time segments from approximate
