@@ -192,6 +192,14 @@ def referrer_params(ref: str) -> str:
     return f"split({query_text(referrer_body(ref))}, '&')"
 
 
+def search_phrase(keyword: str) -> str:
+    """A keyword folded to its phrase: percent-decoded as UTF-8 (kept as is
+    when the escapes are malformed), lower-cased, runs of whitespace made one
+    space, trimmed. Different spellings of one phrase fold together."""
+    decoded = f"coalesce(try_url_decode({keyword}), {keyword})"
+    return f"trim(regexp_replace(lower({decoded}), '[\\\\s\\\\x{{00A0}}]+', ' '))"
+
+
 def purchase_flag(events: str) -> str:
     """1 when the comma-separated event list holds exactly ``1``, else 0."""
     return f"CAST(coalesce(array_contains(split({events}, ','), '1'), false) AS INT)"

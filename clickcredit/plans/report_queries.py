@@ -216,6 +216,20 @@ def attribution_scope_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("gap", F.col("whole_revenue") - F.col("file_revenue"))
 
 
+def revenue_by_search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per last-touch engine and search *phrase*: the keyword's
+    spellings (percent-encoded, padded, differently cased) folded together,
+    with the number of distinct spellings seen. Two partial-combined
+    aggregation levels: per (engine, phrase, spelling), then per phrase."""
+    hits = attributed_hits(read_hits(spark, data_dir))
+    hits = hits.withColumn("_phrase", X.col(X.search_phrase("last_keyword")))
+    spellings = hits.groupBy("last_engine", "_phrase", "last_keyword").agg(F.sum("revenue").alias("_revenue"))
+    return spellings.groupBy("last_engine", "_phrase").agg(
+        F.count("last_keyword").alias("spellings"),
+        F.sum("_revenue").cast("double").alias(REVENUE),
+    ).select(F.col("last_engine").alias(ENGINE), F.col("_phrase").alias("search_phrase"), "spellings", REVENUE)
+
+
 def extended_engine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked report with the engine catalogue read from ``engine_params``."""
     catalog = EngineCatalog.from_table(read_table(spark, data_dir, "engine_params"))

@@ -55,3 +55,16 @@ def test_approx_top_keywords_within_bound(spark, sf001):
     for keyword, count in exact.items():
         if count > kth + 0.01 * total:
             assert keyword in got
+
+
+def test_search_phrases_sum_to_engine_revenue(spark, sf001):
+    phrases = RQ.revenue_by_search_phrase(spark, sf001)
+    per_engine = {r[0]: r[1] for r in phrases.groupBy("search_engine_domain").agg(F.sum("revenue")).collect()}
+    engines = {r[0]: r[1] for r in RQ.revenue_by_engine(spark, sf001).collect()}
+    assert per_engine.keys() == engines.keys()
+    for engine, revenue in engines.items():
+        assert abs(per_engine[engine] - revenue) < 1e-6
+    keywords = RQ.revenue_by_engine_keyword(spark, sf001).count()
+    spellings = phrases.agg(F.sum("spellings")).first()[0]
+    nulls = phrases.filter(F.col("search_phrase").isNull()).count()
+    assert spellings + nulls == keywords

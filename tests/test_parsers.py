@@ -208,3 +208,11 @@ def test_catalogue_rejects_unsafe_names():
         EngineCatalog(engines=(("go(o)gle", "q="),))
     with pytest.raises(ValueError):
         EngineCatalog(engines=(("google", "q"),))
+
+
+def test_search_phrase_folds_spellings(spark):
+    rows = [("monitor stand",), ("monitor%20stand",), ("  monitor   stand ",), ("MONITOR STAND",),
+            ("caf%C3%A9 backpack",), ("bad%zzescape",), (None,)]
+    df = spark.createDataFrame(rows, "kw string")
+    out = [r[0] for r in df.select(X.col(X.search_phrase("kw"))).collect()]
+    assert out == ["monitor stand"] * 4 + ["café backpack", "bad%zzescape", None]
