@@ -1,6 +1,6 @@
 """The keyword performance job: hit-log files in, one ranked report file out.
 
-    spark-submit -m clickcredit.plans.job <hit-log path> [<hit-log path> ...] <output folder>
+    spark-submit --py-files clickcredit.zip clickcredit/plans/job.py <hit-log path> [...] <output folder>
 
 Reads tab-separated hit logs with a header (every column a string, columns by
 name), derives each hit's engine, keyword and purchase revenue, credits every
