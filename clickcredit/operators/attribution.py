@@ -12,20 +12,21 @@ as a single hash shuffle on the visitor followed by a sort.
 
 Hot visitors: a shared proxy address can own a large share of all hits, and a
 window partition cannot be split, so such a visitor would become one huge
-task. :func:`attribute` therefore first counts hits per visitor (a
-map-side-combined aggregate). Visitors above a threshold are *hot*; there are
-at most ``rows / threshold`` of them, so their list is broadcast with a proven
-bound. Each hot visitor's timeline is cut into time segments from approximate
-quantiles of its hit times, so that segment order follows hit order. The
-window then runs per (visitor, segment); each segment's last values are
-pre-aggregated without a full shuffle, carried across the visitor's segments
-in a small window, and joined back by broadcast. The result is exactly the
-plain form's result.
+task. :func:`attribute` therefore counts hits per visitor (a map-side
+combined aggregate) and takes the largest visitors above a threshold, at most
+``max_hot_keys`` of them (a distributed top-k, so their list is broadcast
+with a bound that holds by construction). Each hot visitor's timeline is cut
+into time segments between approximate quantiles of its hit times, so that
+segment order follows hit order. The window then runs per (visitor,
+segment); each segment's last values are aggregated on the already
+partitioned rows, carried across the visitor's segments in a small window and
+joined back on (visitor, segment), which moves only the small side. The
+result is exactly the plain form's result. Everything is lazy: building the
+plan runs no Spark job.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -63,15 +64,17 @@ def with_hit_time_number(df: DataFrame) -> DataFrame:
 class SkewPolicy:
     """When and how to split hot visitors.
 
-    ``min_hot_rows``: a visitor with more hits than this (or than
-    ``rows / max_hot_keys``, whichever is larger) is hot.
-    ``segment_rows``: target hits per time segment of a hot visitor.
+    ``min_hot_rows``: a visitor with more hits than this is hot; at most the
+    ``max_hot_keys`` largest ones are split.
+    ``segment_rows``: target hits per time segment of a hot visitor, with at
+    most ``max_segments`` segments per visitor.
     ``quantile_accuracy``: accuracy of the approximate time quantiles.
     """
 
     min_hot_rows: int = 2_000_000
-    max_hot_keys: int = 20_000
+    max_hot_keys: int = 1_000
     segment_rows: int = 1_000_000
+    max_segments: int = 10_000
     quantile_accuracy: int = 1_000
     tail_fraction: float = 0.01
 
@@ -79,39 +82,35 @@ class SkewPolicy:
 DEFAULT_POLICY = SkewPolicy()
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    cond = None
-    for lcol, rcol in pairs:
-        part = left[lcol].eqNullSafe(right[rcol])
-        cond = part if cond is None else cond & part
-    return cond
+VKEY = "_visitor"
 
 
-def _hot_segments(df: DataFrame, keys: list[str], policy: SkewPolicy) -> DataFrame | None:
-    """Segment bounds for hot visitors, or None when no visitor is hot.
+def _hot_segments(df: DataFrame, policy: SkewPolicy) -> DataFrame:
+    """Segment bounds for the hot visitors, built lazily (no action).
 
-    Runs one small action: total hits and the largest visitor's hits.
+    Hits per visitor are counted with a map-side partial aggregate; the hot
+    visitors are the ``max_hot_keys`` largest ones above ``min_hot_rows``,
+    a distributed top-k, so the table is bounded by construction and safe to
+    broadcast. A visitor outside it simply keeps one segment; the result is
+    the same either way.
     """
-    counts = df.groupBy(*keys).count()
-    probe = counts.agg(F.sum("count").alias("rows"), F.max("count").alias("largest")).first()
-    rows, largest = probe["rows"] or 0, probe["largest"] or 0
-    threshold = max(policy.min_hot_rows, math.ceil(rows / policy.max_hot_keys))
-    if largest <= threshold:
-        return None
-    # At most rows / threshold <= max_hot_keys visitors pass this filter.
-    hot = counts.filter(F.col("count") > threshold).select(
-        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.col("count").alias("_hot_rows")
+    counts = df.groupBy(VKEY).agg(F.count(F.lit(1)).alias("_hot_rows"))
+    hot = (
+        counts.filter(F.col("_hot_rows") > policy.min_hot_rows)
+        .orderBy(F.col("_hot_rows").desc())
+        .limit(policy.max_hot_keys)
     )
-    hot = F.broadcast(hot)
-    pairs = [(k, f"_hk{i}") for i, k in enumerate(keys)]
-    hot_hits = df.join(hot, _null_safe_on(df, hot, pairs), "inner")
+    hot_hits = df.select(VKEY, T_NUM).join(F.broadcast(hot), VKEY)
     tail = policy.tail_fraction
-    bounds = hot_hits.groupBy(*[f"_hk{i}" for i in range(len(keys))], "_hot_rows").agg(
+    bounds = hot_hits.groupBy(VKEY, "_hot_rows").agg(
         F.percentile_approx(T_NUM, [tail, 1.0 - tail], policy.quantile_accuracy).alias("_q")
     )
-    nseg = F.greatest(F.lit(1), F.ceil(F.col("_hot_rows") / F.lit(policy.segment_rows)))
+    nseg = F.least(
+        F.lit(policy.max_segments),
+        F.greatest(F.lit(1), F.ceil(F.col("_hot_rows") / F.lit(policy.segment_rows))),
+    )
     return bounds.select(
-        *[f"_hk{i}" for i in range(len(keys))],
+        VKEY,
         F.lit(True).alias("_hot"),
         F.col("_q")[0].alias("_lo"),
         F.col("_q")[1].alias("_hi"),
@@ -147,7 +146,7 @@ def attribute(
     seq: str | None = None,
     copy_flag: str | None = None,
     parse: Callable[[DataFrame], DataFrame] | None = None,
-    policy: SkewPolicy = DEFAULT_POLICY,
+    policy: SkewPolicy | None = DEFAULT_POLICY,
 ) -> DataFrame:
     """Add last-touch columns to hits.
 
@@ -165,21 +164,17 @@ def attribute(
     over every shuffle partition.
     """
     keys = [*scope, "ip"]
-    base = with_hit_time_number(df)
-    segments = _hot_segments(base, keys, policy)
+    # The visitor as one never-NULL key: a NULL address is one visitor, and
+    # struct equality treats NULL fields as equal.
+    base = with_hit_time_number(df).withColumn(VKEY, F.struct(*[F.col(k) for k in keys]))
+    segments = _hot_segments(base, policy) if policy is not None else None
     if segments is None:
         tagged = base.withColumn(SEG, F.lit(0).cast("bigint"))
+        part = [VKEY]
     else:
-        pairs = [(k, f"_hk{i}") for i, k in enumerate(keys)]
-        seg_b = F.broadcast(segments)
-        tagged = base.join(seg_b, _null_safe_on(base, seg_b, pairs), "left")
-        tagged = tagged.withColumn(SEG, _segment_expr()).drop(
-            *[f"_hk{i}" for i in range(len(keys))], "_lo", "_hi", "_nseg", "_width"
-        )
-
-    # Without hot visitors every segment is 0; partitioning on the constant
-    # would not satisfy the window's clustering on the visitor alone.
-    part = keys if segments is None else [*keys, SEG]
+        tagged = base.join(F.broadcast(segments), VKEY, "left").withColumn(SEG, _segment_expr())
+        tagged = tagged.drop("_lo", "_hi", "_nseg", "_width")
+        part = [VKEY, SEG]
     order = hit_order()
     if parse is not None:
         tagged = parse(tagged.repartition(*part))
@@ -202,14 +197,13 @@ def attribute(
             out = out.withColumnRenamed("_lk", last_keyword)
         if seq:
             out = out.withColumn(seq, F.col("_rank").cast("bigint")).drop("_rank")
-        return out.drop(T_NUM, SEG)
+        return out.drop(T_NUM, SEG, VKEY)
 
-    # Values each hot segment hands to the next: pre-aggregated per segment
-    # (map-side combine), then carried across a visitor's few segments.
+    # Values each hot segment hands to the next: aggregated per segment on
+    # the already partitioned rows, then carried across a visitor's segments.
     ordered = _order_struct()
-    hot_rows = tagged.filter(F.col("_hot"))
     summary = (
-        hot_rows
+        tagged.filter(F.col("_hot"))
         .groupBy(*part)
         .agg(
             F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se"),
@@ -217,24 +211,21 @@ def attribute(
             F.count(F.lit(1)).alias("_sn"),
         )
     )
-    before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(VKEY).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
-        F.col(SEG).alias("_cseg"),
+        VKEY,
+        SEG,
         F.last("_se", ignorenulls=True).over(before).alias("_ce"),
         F.last("_sk", ignorenulls=True).over(before).alias("_ck"),
         F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_cn"),
     )
-    # At most (rows / segment_rows + 3) segments per hot visitor.
-    carry = F.broadcast(carry)
-    cpairs = [(k, f"_ck{i}") for i, k in enumerate(keys)] + [(SEG, "_cseg")]
-    joined = out.join(carry, _null_safe_on(out, carry, cpairs), "left")
+    # The windowed hits are already partitioned and sorted by (visitor,
+    # segment), so only the small carry table moves for this join.
+    joined = out.join(carry, [VKEY, SEG], "left")
     if last_engine:
         joined = joined.withColumn(last_engine, F.coalesce("_le", "_ce"))
     if last_keyword:
         joined = joined.withColumn(last_keyword, F.coalesce("_lk", "_ck"))
     if seq:
         joined = joined.withColumn(seq, (F.col("_rank") + F.coalesce("_cn", F.lit(0))).cast("bigint"))
-    drop = ["_le", "_lk", "_rank", "_ce", "_ck", "_cn", "_cseg", "_hot", T_NUM, SEG]
-    drop += [f"_ck{i}" for i in range(len(keys))]
-    return joined.drop(*drop)
+    return joined.drop("_le", "_lk", "_rank", "_ce", "_ck", "_cn", "_hot", T_NUM, SEG, VKEY)

@@ -13,16 +13,36 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(df):
+    df.collect()
+    plan = _plan(df)
+    return plan.split("== Initial Plan ==")[0]
+
+
 def test_report_plan_shape(spark, sf001):
     report = rank_report(keyword_report(read_hits(spark, sf001)))
-    plan = _plan(report)
+    plan = _final_plan(report)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+    # With no hot visitor, adaptive execution drops the segment joins: one
+    # window, one shuffle of hits (on the visitor), then the small aggregate
+    # and the range shuffle of the ranked report.
     assert len(re.findall(r"\bWindow\b", plan)) == 1
-    # Visitor shuffle, aggregate shuffle, range shuffle of the ranked report.
-    assert len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobin)", plan)) <= 3
+    assert len(re.findall(r"Exchange hashpartitioning\(_visitor", plan)) == 1
+    assert len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobin)", plan)) == 3
     assert "partial_sum" in plan
 
 
+def test_plan_building_runs_no_job(spark, sf001):
+    sc = spark.sparkContext
+    hits = read_hits(spark, sf001)  # reading the Parquet footers is a job of its own
+    sc.setJobGroup("plan-building", "building the report plan")
+    try:
+        keyword_report(hits)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert list(sc.statusTracker().getJobIdsForGroup("plan-building")) == []
+
+
 def test_scan_reads_only_used_columns(spark, sf001):
     report = keyword_report(read_hits(spark, sf001))
     plan = report._jdf.queryExecution().executedPlan().toString()
