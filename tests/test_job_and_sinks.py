@@ -83,3 +83,16 @@ def test_publish_replaces_same_day_keeps_other_days(spark, scratch_dir):
     assert lines[0] == "Search Engine Domain\tSearch Keyword\tRevenue"
     assert len(lines) == 3
     assert [tuple(r) for r in read_report(spark, os.path.join(scratch_dir, dated_report_name("2026-03-30")), sep="\t").collect()] == TIMELINE_REPORT
+
+
+def test_stage_views_hold_each_stage(spark):
+    from clickcredit.plans.sql_queries import STAGE_VIEWS, register_views
+    from tests.hit_cases import hits_frame
+
+    stages = register_views(hits_frame(spark, timeline_rows()))
+    assert tuple(stages) == STAGE_VIEWS
+    for name, df in stages.items():
+        assert spark.table(name).exceptAll(df).count() == 0
+    assert spark.table("updated_hit_df").count() == spark.table("updated_hit_df_with_keyword").count() == 15
+    got = [tuple(r) for r in spark.sql("SELECT * FROM final_df ORDER BY revenue DESC, search_engine_domain NULLS FIRST, search_keyword NULLS FIRST").collect()]
+    assert got == TIMELINE_REPORT
