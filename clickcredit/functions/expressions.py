@@ -58,24 +58,42 @@ def _piece_regex(names) -> str:
     return "(?<![^.])(" + "|".join(regex_literal(n) for n in names) + ")(?![^.])"
 
 
+def engine_token(body_lc: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
+    """The first body piece naming a catalogue engine; '' or NULL when none."""
+    names = [n for n, _ in catalog.engines]
+    return (
+        f"CASE WHEN {_mentions_any(body_lc, names)} "
+        f"THEN regexp_extract({body_lc}, {sql_literal(_piece_regex(names))}, 1) END"
+    )
+
+
+def engine_of_token(token: str) -> str:
+    """Engine domain from :func:`engine_token`: the token plus ``.com``."""
+    return f"concat(nullif({token}, ''), {sql_literal(DOMAIN_SUFFIX)})"
+
+
 def engine_from_body(body_lc: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """Engine domain from the lower-cased body: the first piece naming a
     catalogue engine, plus ``.com``; NULL when no piece does."""
-    names = [n for n, _ in catalog.engines]
-    first = f"nullif(regexp_extract({body_lc}, {sql_literal(_piece_regex(names))}, 1), '')"
-    return f"CASE WHEN {_mentions_any(body_lc, names)} THEN concat({first}, {sql_literal(DOMAIN_SUFFIX)}) END"
+    return engine_of_token(engine_token(body_lc, catalog))
 
 
-def first_param(query: str, prefix: str) -> str:
+def first_param_match(query: str, prefix: str) -> str:
     """First ``&``-separated parameter of the query text that starts with
-    ``prefix`` (case-sensitive), or NULL."""
+    ``prefix`` (case-sensitive); '' or NULL when there is none."""
     pattern = "(?:^|&)(" + regex_literal(prefix) + "[^&]*)"
     return (
         f"CASE WHEN instr({query}, {sql_literal(prefix)}) > 0 "
-        f"THEN nullif(regexp_extract({query}, {sql_literal(pattern)}, 1), '') END"
+        f"THEN regexp_extract({query}, {sql_literal(pattern)}, 1) END"
     )
 
 
+def first_param(query: str, prefix: str) -> str:
+    """:func:`first_param_match` with '' read as no parameter (a matching
+    parameter always holds at least its prefix)."""
+    return f"nullif({first_param_match(query, prefix)}, '')"
+
+
 def group_position(body_lc: str, names) -> str:
     """1-based position of the first body piece naming one of ``names``; 0 if none."""
     return (
@@ -128,22 +146,32 @@ def site_keyword_of(engine_param: str, site_param: str) -> str:
 
 def search_field_steps(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG, prefix: str = "_sf_") -> list[tuple[str, str]]:
     """Intermediate columns, in order, from which the engine, keyword and
-    on-site keyword are read off (see :data:`SEARCH_FIELD_OUTPUTS`).
+    on-site keyword are read off (see :func:`search_field_outputs`).
 
     Each regular expression runs once per hit; later steps refer to earlier
     columns by name, so no expression is repeated.
     """
-    body = referrer_body(ref)
-    steps = [(f"{prefix}body", f"lower({body})"), (f"{prefix}query", query_text(body))]
+    steps = [
+        (f"{prefix}raw_body", referrer_body(ref)),
+        (f"{prefix}body", f"lower({prefix}raw_body)"),
+        (f"{prefix}query", query_text(f"{prefix}raw_body")),
+    ]
+    # Regular expressions first, each in a column of its own; reading ''
+    # as "no match" happens in a later step so that no regex runs twice.
+    matches = [(f"{prefix}token", engine_token(f"{prefix}body", catalog))]
+    cleaned = []
     positions, params = [], []
     for i, (param_prefix, names) in enumerate(catalog.prefix_groups()):
-        steps.append((f"{prefix}pos{i}", group_position(f"{prefix}body", names)))
-        steps.append((f"{prefix}par{i}", first_param(f"{prefix}query", param_prefix)))
+        matches.append((f"{prefix}pos{i}", group_position(f"{prefix}body", names)))
+        matches.append((f"{prefix}raw{i}", first_param_match(f"{prefix}query", param_prefix)))
+        cleaned.append((f"{prefix}par{i}", f"nullif({prefix}raw{i}, '')"))
         positions.append(f"{prefix}pos{i}")
         params.append(f"{prefix}par{i}")
+    matches.append((f"{prefix}site_raw", first_param_match(f"{prefix}query", catalog.site_prefix)))
+    cleaned.append((f"{prefix}site_param", f"nullif({prefix}site_raw, '')"))
+    steps += matches + cleaned
     steps += [
         (f"{prefix}engine_param", engine_param_of(positions, params)),
-        (f"{prefix}site_param", site_param_from(f"{prefix}query", catalog)),
         (f"{prefix}param", f"coalesce({prefix}engine_param, {prefix}site_param)"),
     ]
     return steps
@@ -152,7 +180,7 @@ def search_field_steps(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG, prefi
 def search_field_outputs(catalog: EngineCatalog = DEFAULT_CATALOG, prefix: str = "_sf_") -> dict[str, str]:
     """Engine, keyword and on-site keyword over the columns of :func:`search_field_steps`."""
     return {
-        "engine": engine_from_body(f"{prefix}body", catalog),
+        "engine": engine_of_token(f"{prefix}token"),
         "keyword": keyword_value(f"{prefix}param"),
         "site_keyword": site_keyword_of(f"{prefix}engine_param", f"{prefix}site_param"),
     }
@@ -255,10 +283,20 @@ def product_fields(products: str) -> str:
 
 def clean_referrer(ref: str) -> str:
     """Display form of a referrer: the text between the first and second
-    occurrence of any character followed by ``//``, space-trimmed."""
+    occurrence of any character followed by ``//`` (occurrences do not
+    overlap, and the character belongs to the cut), space-trimmed; NULL when
+    there is no such occurrence.
+
+    A cut needs a character before its ``//``, so the first one is the first
+    ``//`` at position 2 or later; the text after it is searched the same way
+    for the second cut.
+    """
+    first = f"instr(substr({ref}, 2), '//')"
+    rest = f"substr({ref}, {first} + 3)"
+    second = f"instr(substr({rest}, 2), '//')"
     return (
-        f"CASE WHEN instr(substr({ref}, 2), '//') > 0 AND {ref} RLIKE '(?s).//' "
-        f"THEN trim(regexp_extract({ref}, '(?s)^.*?.//(.*?)(?:.//|(?!.))', 1)) END"
+        f"CASE WHEN {first} > 0 THEN trim("
+        f"CASE WHEN {second} > 0 THEN substr({rest}, 1, {second} - 1) ELSE {rest} END) END"
     )
 
 
