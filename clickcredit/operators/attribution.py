@@ -18,9 +18,10 @@ combined aggregate) and takes the largest visitors above a threshold, at most
 with a bound that holds by construction). Each hot visitor's timeline is cut
 into time segments between approximate quantiles of its hit times, so that
 segment order follows hit order. The window then runs per (visitor,
-segment); each segment's last values are aggregated on the already
-partitioned rows, carried across the visitor's segments in a small window and
-joined back on (visitor, segment), which moves only the small side. The
+segment); each segment's last values are aggregated from the hot rows before
+the shuffle (map-side combined), carried across the visitor's segments in a
+small window and joined back on (visitor, segment), which moves only the
+small side. The
 result is exactly the plain form's result. Everything is lazy: building the
 plan runs no Spark job.
 """
@@ -176,6 +177,7 @@ def attribute(
         tagged = tagged.drop("_lo", "_hi", "_nseg", "_width")
         part = [VKEY, SEG]
     order = hit_order()
+    unshuffled = tagged
     if parse is not None:
         tagged = parse(tagged.repartition(*part))
     running = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -199,11 +201,15 @@ def attribute(
             out = out.withColumn(seq, F.col("_rank").cast("bigint")).drop("_rank")
         return out.drop(T_NUM, SEG, VKEY)
 
-    # Values each hot segment hands to the next: aggregated per segment on
-    # the already partitioned rows, then carried across a visitor's segments.
+    # Values each hot segment hands to the next, aggregated per segment
+    # before the shuffle (only hot rows, combined map-side, so one small row
+    # per segment and task moves), then carried across a visitor's segments.
     ordered = _order_struct()
+    hot_rows = unshuffled.filter(F.col("_hot"))
+    if parse is not None:
+        hot_rows = parse(hot_rows)
     summary = (
-        tagged.filter(F.col("_hot"))
+        hot_rows
         .groupBy(*part)
         .agg(
             F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se"),
