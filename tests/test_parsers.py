@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from clickcredit.functions import expressions as X
 from clickcredit.functions.catalog import EngineCatalog

@@ -1,7 +1,6 @@
 """Plan shape of the report: JVM-only expressions, one window, few shuffles,
 and a scan that reads only the columns the report uses."""
 
-import os
 import re
 
 from clickcredit.operators.report import rank_report
