@@ -29,6 +29,7 @@ aggregate over the report table, rebuilt after each report step.
 from __future__ import annotations
 
 import os
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,12 +130,13 @@ def start_ingest(
     *,
     available_now: bool = True,
     files_per_trigger: int = 1,
+    trigger_seconds: int = 30,
     catalog: EngineCatalog = DEFAULT_CATALOG,
 ) -> StreamingQuery:
     """Start the ingest stream into ``tables.hits`` (partitioned by source file).
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps watching the inbox every 30 seconds.
+    otherwise it keeps watching the inbox every ``trigger_seconds``.
     """
     parsed = parse_arrivals(hit_log_stream(spark, inbox, files_per_trigger), catalog)
     writer = (
@@ -144,7 +146,10 @@ def start_ingest(
         .partitionBy(SOURCE)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
 
@@ -224,3 +229,61 @@ def process_arrivals(spark: SparkSession, inbox: str, tables: ArrivalTables,
     refresh_reports(spark, tables)
     refresh_totals(spark, tables)
     return file_reports(spark, tables)
+
+
+def watch_arrivals(spark: SparkSession, inbox: str, tables: ArrivalTables, *, poll_seconds: int = 30,
+                   max_polls: int | None = None, catalog: EngineCatalog = DEFAULT_CATALOG) -> None:
+    """Keep ingesting arriving files and refresh the reports after every
+    committed micro-batch, until the stream stops (or ``max_polls`` polls).
+
+    The stream itself runs in the JVM; this loop only waits and, when the
+    stream reports a new batch, runs the report step for the new files.
+    """
+    query = start_ingest(spark, inbox, tables, available_now=False, trigger_seconds=poll_seconds, catalog=catalog)
+    seen = -1
+    polls = 0
+    try:
+        while max_polls is None or polls < max_polls:
+            polls += 1
+            if query.awaitTermination(poll_seconds):
+                break
+            fresh = [p["batchId"] for p in query.recentProgress if p["batchId"] > seen and p["numInputRows"] > 0]
+            if fresh:
+                seen = max(fresh)
+                refresh_reports(spark, tables)
+                refresh_totals(spark, tables)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    # Files committed by the last batches before the stop.
+    if _existing(spark, tables.hits) is not None:
+        refresh_reports(spark, tables)
+        refresh_totals(spark, tables)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``arrivals.py <inbox> <state folder> [--once]``: run the arrival flow."""
+    from clickcredit.session import apply_job_settings, build_session
+
+    args = list(sys.argv[1:] if argv is None else argv)
+    once = "--once" in args
+    args = [a for a in args if a != "--once"]
+    if len(args) != 2:
+        print("usage: arrivals.py <inbox> <state folder> [--once]", file=sys.stderr)
+        return 2
+    spark = build_session(app_name="clickcredit-arrivals")
+    apply_job_settings(spark)
+    tables = ArrivalTables(args[1])
+    try:
+        if once:
+            process_arrivals(spark, args[0], tables)
+        else:
+            watch_arrivals(spark, args[0], tables)
+    finally:
+        spark.stop()
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

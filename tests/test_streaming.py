@@ -46,3 +46,25 @@ def test_reprocessing_a_file_replaces_only_its_rows(spark, scratch_dir):
     refresh_reports(spark, tables, files=["feeds/a.tsv"])
     after = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
     assert before == after == sorted([("feeds/a.tsv", "bing.com", "zune", 250.0), ("feeds/b.tsv", "yahoo.com", "cd player", 0.0)], key=str)
+
+
+def test_watching_reports_files_as_they_arrive(spark, scratch_dir):
+    import threading
+    import time
+
+    from clickcredit.streaming.arrivals import watch_arrivals
+
+    inbox = os.path.join(scratch_dir, "inbox")
+    tables = ArrivalTables(os.path.join(scratch_dir, "state"))
+    _feed_file(os.path.join(inbox, "a"), "hit_data.tsv", _rows({"h04", "h05"}, "feeds/a.tsv"))
+
+    def deliver_later():
+        time.sleep(5)
+        _feed_file(os.path.join(inbox, "b"), "hit_data.tsv", _rows({"h06"}, "feeds/b.tsv"))
+
+    late = threading.Thread(target=deliver_later)
+    late.start()
+    watch_arrivals(spark, inbox, tables, poll_seconds=2, max_polls=12)
+    late.join()
+    got = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
+    assert got == sorted([("feeds/a.tsv", "bing.com", "zune", 250.0), ("feeds/b.tsv", "yahoo.com", "cd player", 0.0)], key=str)
