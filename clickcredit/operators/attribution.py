@@ -70,6 +70,9 @@ class SkewPolicy:
     ``segment_rows``: target hits per time segment of a hot visitor, with at
     most ``max_segments`` segments per visitor.
     ``quantile_accuracy``: accuracy of the approximate time quantiles.
+    ``tail_fraction``: segments span the visitor's times between this
+    quantile and its complement; earlier and later hits (and unreadable
+    times) get segments of their own at either end.
     """
 
     min_hot_rows: int = 2_000_000
