@@ -76,7 +76,7 @@ class EngineCatalog:
     def from_table(cls, table: DataFrame, site_prefix: str = SITE_SEARCH_PREFIX) -> "EngineCatalog":
         """Build a catalogue from a table with columns ``engine`` and ``keyword_param``.
 
-        The table is a small reference list; collecting more than
+        The table is a small lookup list; collecting more than
         ``MAX_CATALOG_ENGINES`` rows is refused rather than risked.
         """
         rows = (
