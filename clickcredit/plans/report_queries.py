@@ -230,6 +230,28 @@ def revenue_by_search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(F.col("last_engine").alias(ENGINE), F.col("_phrase").alias("search_phrase"), "spellings", REVENUE)
 
 
+def attribution_coverage_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: purchases and revenue, and the part of each that no
+    search engine or keyword is credited with (attribution over the whole
+    history), with the unattributed share of the file's revenue."""
+    hits = attributed_hits(read_hits(spark, data_dir), keep=("feed_file",)).filter(F.col("is_purchase") == 1)
+    unattributed = F.col("last_engine").isNull() & F.col("last_keyword").isNull()
+    per_file = hits.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("revenue").alias("_revenue"),
+        F.count(F.when(unattributed, True)).alias("unattributed_purchases"),
+        F.coalesce(F.sum(F.when(unattributed, F.col("revenue"))), F.lit(0)).alias("_unattributed"),
+    )
+    return per_file.select(
+        "feed_file",
+        "purchases",
+        F.col("_revenue").cast("double").alias(REVENUE),
+        "unattributed_purchases",
+        F.col("_unattributed").cast("double").alias("unattributed_revenue"),
+        F.when(F.col("_revenue") != 0, F.col("_unattributed") / F.col("_revenue")).cast("double").alias("unattributed_share"),
+    )
+
+
 def extended_engine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked report with the engine catalogue read from ``engine_params``."""
     catalog = EngineCatalog.from_table(read_table(spark, data_dir, "engine_params"))
@@ -317,3 +339,13 @@ RUNNING_REPORT_TOTALS_SQL = f"""
 SELECT search_engine_domain, search_keyword, SUM(revenue) AS revenue
 FROM ({PER_FILE_REPORT_SQL}) GROUP BY ALL
 """
+ATTRIBUTION_COVERAGE_BY_FILE_SQL = ATTRIBUTED_HITS_SQL + """
+SELECT feed_file, COUNT(*) AS purchases, CAST(SUM(revenue) AS DOUBLE) AS revenue,
+       COUNT(*) FILTER (WHERE last_engine IS NULL AND last_keyword IS NULL) AS unattributed_purchases,
+       CAST(coalesce(SUM(revenue) FILTER (WHERE last_engine IS NULL AND last_keyword IS NULL), 0) AS DOUBLE)
+           AS unattributed_revenue,
+       CASE WHEN SUM(revenue) <> 0
+            THEN CAST(coalesce(SUM(revenue) FILTER (WHERE last_engine IS NULL AND last_keyword IS NULL), 0) AS DOUBLE)
+                 / CAST(SUM(revenue) AS DOUBLE) END AS unattributed_share
+FROM attributed WHERE is_purchase = 1 GROUP BY feed_file
+"""

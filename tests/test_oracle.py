@@ -42,6 +42,7 @@ CASES = {
     "report_control_totals": (RQ.report_control_totals, RQ.REPORT_CONTROL_TOTALS_SQL),
     "attribution_scope_gap": (RQ.attribution_scope_gap, RQ.ATTRIBUTION_SCOPE_GAP_SQL),
     "extended_engine_report": (RQ.extended_engine_report, RQ.EXTENDED_ENGINE_REPORT_SQL),
+    "attribution_coverage_by_file": (RQ.attribution_coverage_by_file, RQ.ATTRIBUTION_COVERAGE_BY_FILE_SQL),
     "report_sink_roundtrip": (FQ.report_sink_roundtrip, RQ.REVENUE_BY_ENGINE_KEYWORD_SQL),
     "dated_report_publish": (FQ.dated_report_publish, RQ.REVENUE_BY_ENGINE_KEYWORD_SQL),
     "bad_amount_quarantine": (FQ.bad_amount_quarantine, FQ.BAD_AMOUNT_QUARANTINE_SQL),
