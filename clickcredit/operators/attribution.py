@@ -150,6 +150,9 @@ def attribute(
     seq: str | None = None,
     copy_flag: str | None = None,
     parse: Callable[[DataFrame], DataFrame] | None = None,
+    within: tuple[str, ...] = (),
+    within_engine: str = "last_engine_within",
+    within_keyword: str = "last_keyword_within",
     policy: SkewPolicy | None = DEFAULT_POLICY,
 ) -> DataFrame:
     """Add last-touch columns to hits.
@@ -166,6 +169,12 @@ def attribute(
     referrer is a sort key of the window and crosses the shuffle anyway, so
     parsing on the reduce side adds no shuffle bytes and spreads the parsing
     over every shuffle partition.
+
+    ``within`` (for example the feed file) adds a second, narrower
+    attribution from the same shuffle: ``within_engine`` / ``within_keyword``
+    are the last-touch values of the visitor's hits that share this hit's
+    ``within`` values. Its window is partitioned by the visitor plus those
+    columns, which the shuffle on the visitor already satisfies.
     """
     keys = [*scope, "ip"]
     # The visitor as one never-NULL key: a NULL address is one visitor, and
@@ -189,6 +198,12 @@ def attribute(
         out = out.withColumn("_le", F.last(engine, ignorenulls=True).over(running))
     if last_keyword:
         out = out.withColumn("_lk", F.last(keyword, ignorenulls=True).over(running))
+    if within:
+        inner = Window.partitionBy(*part, *within).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        out = out.withColumn("_le2", F.last(engine, ignorenulls=True).over(inner))
+        out = out.withColumn("_lk2", F.last(keyword, ignorenulls=True).over(inner))
     if seq:
         out = out.withColumn("_rank", F.rank().over(Window.partitionBy(*part).orderBy(*order)))
     if copy_flag:
@@ -202,6 +217,8 @@ def attribute(
             out = out.withColumnRenamed("_lk", last_keyword)
         if seq:
             out = out.withColumn(seq, F.col("_rank").cast("bigint")).drop("_rank")
+        if within:
+            out = out.withColumnRenamed("_le2", within_engine).withColumnRenamed("_lk2", within_keyword)
         return out.drop(T_NUM, SEG, VKEY)
 
     # Values each hot segment hands to the next, aggregated per segment
@@ -228,6 +245,27 @@ def attribute(
         F.last("_sk", ignorenulls=True).over(before).alias("_ck"),
         F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_cn"),
     )
+    if within:
+        # Per segment, the values each `within` group brings from its own
+        # earlier segments, as a small map keyed by the group.
+        inner_summary = hot_rows.groupBy(*part, *within).agg(
+            F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se2"),
+            F.max_by(keyword, F.when(F.col(keyword).isNotNull(), ordered)).alias("_sk2"),
+        )
+        inner_before = Window.partitionBy(VKEY, *within).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+        inner_carry = inner_summary.select(
+            VKEY,
+            SEG,
+            F.struct(*[F.col(c) for c in within]).alias("_group"),
+            F.struct(
+                F.last("_se2", ignorenulls=True).over(inner_before).alias("engine"),
+                F.last("_sk2", ignorenulls=True).over(inner_before).alias("keyword"),
+            ).alias("_carried"),
+        )
+        by_group = inner_carry.groupBy(VKEY, SEG).agg(
+            F.map_from_entries(F.collect_list(F.struct("_group", "_carried"))).alias("_cmap")
+        )
+        carry = carry.join(by_group, [VKEY, SEG], "left")
     # The windowed hits are already partitioned and sorted by (visitor,
     # segment), so only the small carry table moves for this join.
     joined = out.join(carry, [VKEY, SEG], "left")
@@ -237,4 +275,9 @@ def attribute(
         joined = joined.withColumn(last_keyword, F.coalesce("_lk", "_ck"))
     if seq:
         joined = joined.withColumn(seq, (F.col("_rank") + F.coalesce("_cn", F.lit(0))).cast("bigint"))
+    if within:
+        carried = F.try_element_at(F.col("_cmap"), F.struct(*[F.col(c) for c in within]))
+        joined = joined.withColumn(within_engine, F.coalesce("_le2", carried["engine"]))
+        joined = joined.withColumn(within_keyword, F.coalesce("_lk2", carried["keyword"]))
+        joined = joined.drop("_le2", "_lk2", "_cmap")
     return joined.drop("_le", "_lk", "_rank", "_ce", "_ck", "_cn", "_hot", T_NUM, SEG, VKEY)

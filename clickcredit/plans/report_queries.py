@@ -197,23 +197,37 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_scope_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue that moves between pairs when history is cut at file borders.
 
-    Both sides are attributed from one read of the hits; the per-file side is
-    summed over files and the two small reports are outer-joined on the pair.
+    One read and one shuffle of the hits: each hit is attributed over the
+    whole history and within its feed file in the same pass, then credits its
+    revenue to both pairs (as whole and as per-file revenue) and one
+    aggregation sums both sides per pair.
     """
-    hits = read_hits(spark, data_dir)
-    whole = keyword_report(hits).select(
-        F.col(ENGINE).alias("_e"), F.col(KEYWORD).alias("_k"), F.col(REVENUE).alias("whole_revenue")
+    hits = attributed_hits(read_hits(spark, data_dir), keep=("feed_file",), within=("feed_file",))
+    zero = F.lit(0).cast("decimal(18,2)")
+    credits = hits.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("last_engine").alias("e"), F.col("last_keyword").alias("k"),
+                    F.col("revenue").alias("w"), zero.alias("f"),
+                ),
+                F.struct(
+                    F.col("last_engine_within").alias("e"), F.col("last_keyword_within").alias("k"),
+                    zero.alias("w"), F.col("revenue").alias("f"),
+                ),
+            )
+        ).alias("c")
+    )
+    pairs = credits.groupBy(F.col("c.e").alias(ENGINE), F.col("c.k").alias(KEYWORD)).agg(
+        F.sum("c.w").alias("_w"), F.sum("c.f").alias("_f")
+    )
+    return pairs.select(
+        ENGINE,
+        KEYWORD,
+        F.col("_w").cast("double").alias("whole_revenue"),
+        F.col("_f").cast("double").alias("file_revenue"),
+        (F.col("_w") - F.col("_f")).cast("double").alias("gap"),
     )
-    per_file = keyword_report(hits, scope=("feed_file",))
-    files = per_file.groupBy(ENGINE, KEYWORD).agg(F.sum(REVENUE).alias("file_revenue"))
-    on = whole["_e"].eqNullSafe(files[ENGINE]) & whole["_k"].eqNullSafe(files[KEYWORD])
-    joined = whole.join(files, on, "full_outer")
-    return joined.select(
-        F.when(F.col("whole_revenue").isNotNull(), F.col("_e")).otherwise(F.col(ENGINE)).alias(ENGINE),
-        F.when(F.col("whole_revenue").isNotNull(), F.col("_k")).otherwise(F.col(KEYWORD)).alias(KEYWORD),
-        F.coalesce("whole_revenue", F.lit(0.0)).alias("whole_revenue"),
-        F.coalesce("file_revenue", F.lit(0.0)).alias("file_revenue"),
-    ).withColumn("gap", F.col("whole_revenue") - F.col("file_revenue"))
 
 
 def revenue_by_search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:

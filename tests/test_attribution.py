@@ -133,3 +133,17 @@ def test_copies_flagged_once(spark):
     out = attributed_hits(df, keep=("hit_id",), copy_flag="copy", policy=SPLIT)
     kept = out.filter(~F.col("copy")).select("hit_id")
     assert kept.count() == kept.distinct().count() == len({r[0] for r in rows})
+
+
+@pytest.mark.parametrize("policy", [None, SPLIT])
+def test_within_file_attribution_equals_file_scope(spark, policy):
+    df = hits_frame(spark, _skewed_rows())
+    cols = ["hit_id", "last_engine", "last_keyword"]
+    both = attributed_hits(df, keep=("hit_id", "feed_file"), within=("feed_file",), policy=policy)
+    whole = attributed_hits(df, keep=("hit_id",)).select(*cols)
+    per_file = attributed_hits(df, keep=("hit_id",), scope=("feed_file",)).select(*cols)
+    got_whole = both.select(*cols)
+    got_file = both.select("hit_id", F.col("last_engine_within").alias("last_engine"),
+                           F.col("last_keyword_within").alias("last_keyword"))
+    assert sorted(map(tuple, got_whole.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    assert sorted(map(tuple, got_file.collect()), key=str) == sorted(map(tuple, per_file.collect()), key=str)
