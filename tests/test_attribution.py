@@ -137,7 +137,10 @@ def test_copies_flagged_once(spark):
 
 @pytest.mark.parametrize("policy", [None, SPLIT])
 def test_within_file_attribution_equals_file_scope(spark, policy):
-    df = hits_frame(spark, _skewed_rows())
+    rows = _skewed_rows()
+    # A few rows without a file: NULL is one group of its own.
+    rows = [r if i % 50 else (*r[:6], None) for i, r in enumerate(rows)]
+    df = hits_frame(spark, rows)
     cols = ["hit_id", "last_engine", "last_keyword"]
     both = attributed_hits(df, keep=("hit_id", "feed_file"), within=("feed_file",), policy=policy)
     whole = attributed_hits(df, keep=("hit_id",)).select(*cols)
