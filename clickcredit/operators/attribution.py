@@ -225,20 +225,17 @@ def attribute(
     # before the shuffle (only hot rows, combined map-side, so one small row
     # per segment and task moves), then carried across a visitor's segments.
     ordered = _order_struct()
-    hot_unparsed = unshuffled.filter(F.col("_hot"))
-    # Every hot segment with its size: a fixed-width hash aggregate that needs
-    # no parsing, so each segment gets a carry row even without search hits.
-    sizes = hot_unparsed.groupBy(*part).agg(F.count(F.lit(1)).alias("_sn"))
-    hot_rows = parse(hot_unparsed) if parse is not None else hot_unparsed
-    # The last engine and keyword per segment need an ordered pick, which is
-    # a sort-based aggregate; only hits that carry an engine or a keyword
-    # take part in it.
-    searched = hot_rows.filter(F.col(engine).isNotNull() | F.col(keyword).isNotNull())
-    picks = searched.groupBy(*part).agg(
+    hot_rows = unshuffled.filter(F.col("_hot"))
+    if parse is not None:
+        hot_rows = parse(hot_rows)
+    # No filter on the parsed values here: Catalyst would push it below the
+    # parsing projection and evaluate the parsers twice. max_by skips the
+    # rows whose ordering value is NULL, i.e. the hits without the value.
+    summary = hot_rows.groupBy(*part).agg(
         F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se"),
         F.max_by(keyword, F.when(F.col(keyword).isNotNull(), ordered)).alias("_sk"),
+        F.count(F.lit(1)).alias("_sn"),
     )
-    summary = sizes.join(picks, part, "left")
     before = Window.partitionBy(VKEY).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         VKEY,
@@ -251,12 +248,10 @@ def attribute(
         # Per segment, the values each `within` group brings from its own
         # earlier segments, as a small map keyed by the group.
         group = F.struct(*[F.col(c) for c in within]).alias("_group")
-        inner_groups = hot_unparsed.groupBy(*part, group).agg(F.count(F.lit(1)).alias("_gn"))
-        inner_picks = searched.groupBy(*part, group).agg(
+        inner_summary = hot_rows.groupBy(*part, group).agg(
             F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se2"),
             F.max_by(keyword, F.when(F.col(keyword).isNotNull(), ordered)).alias("_sk2"),
         )
-        inner_summary = inner_groups.join(inner_picks, [*part, "_group"], "left")
         inner_before = Window.partitionBy(VKEY, "_group").orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
         inner_carry = inner_summary.select(
             VKEY,
