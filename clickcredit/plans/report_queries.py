@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions import expressions as X
 from clickcredit.functions.catalog import EngineCatalog
-from clickcredit.operators.enrich import USED_COLUMNS, search_hits
+from clickcredit.operators.enrich import with_search_fields
 from clickcredit.operators.report import (
     ENGINE,
     KEYWORD,
@@ -150,21 +150,34 @@ def approx_top_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     """The ``k`` most frequent own search keywords with their hit counts.
 
     Counts are exact (a partial-aggregated group-by) and the top ``k`` is a
-    distributed top-k, which is within any approximation bound.
+    distributed top-k, which is within any approximation bound. The NULL
+    keyword (hits without one) is dropped after the top ``k + 1``: a filter
+    on the parsed keyword below the aggregate would be pushed under the
+    parsing projection and evaluate the parsers twice per hit.
     """
-    hits = search_hits(read_hits(spark, data_dir).select(*USED_COLUMNS))
-    counts = hits.filter(F.col("keyword").isNotNull()).groupBy("keyword").agg(F.count(F.lit(1)).alias("count_approx"))
-    return counts.orderBy(F.col("count_approx").desc(), F.col("keyword")).limit(k)
+    hits = with_search_fields(read_hits(spark, data_dir).select("referrer"), engine=None)
+    counts = hits.groupBy("keyword").agg(F.count(F.lit(1)).alias("count_approx"))
+    top = counts.orderBy(F.col("count_approx").desc(), F.col("keyword").asc_nulls_first()).limit(k + 1)
+    return top.filter(F.col("keyword").isNotNull()).orderBy(F.col("count_approx").desc(), "keyword").limit(k)
 
 
 def engine_keyword_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search-referred hits and visitors per own (engine, keyword), before attribution."""
-    hits = search_hits(read_hits(spark, data_dir).select(*USED_COLUMNS))
-    hits = hits.filter(F.col("engine").isNotNull() | F.col("keyword").isNotNull())
+    """Search-referred hits and visitors per own (engine, keyword), before attribution.
+
+    Hits without engine and keyword form one group that is dropped by a
+    filter on an aggregate output, which Catalyst cannot push under the
+    parsing projection (a filter on the parsed columns would be, and would
+    evaluate the parsers twice per hit).
+    """
+    hits = with_search_fields(read_hits(spark, data_dir).select("ip", "referrer"))
     per_visitor = hits.groupBy("engine", "keyword", visitor_key().alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    return per_visitor.groupBy("engine", "keyword").agg(
-        F.sum("_n").cast("bigint").alias("search_hits"), F.count(F.lit(1)).alias("visitors")
+    searched = (F.col("engine").isNotNull() | F.col("keyword").isNotNull()).cast("int")
+    groups = per_visitor.groupBy("engine", "keyword").agg(
+        F.sum("_n").cast("bigint").alias("search_hits"),
+        F.count(F.lit(1)).alias("visitors"),
+        F.max(searched).alias("_searched"),
     )
+    return groups.filter(F.col("_searched") == 1).drop("_searched")
 
 
 def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
