@@ -72,12 +72,6 @@ def engine_of_token(token: str) -> str:
     return f"concat(nullif({token}, ''), {sql_literal(DOMAIN_SUFFIX)})"
 
 
-def engine_from_body(body_lc: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """Engine domain from the lower-cased body: the first piece naming a
-    catalogue engine, plus ``.com``; NULL when no piece does."""
-    return engine_of_token(engine_token(body_lc, catalog))
-
-
 def first_param_match(query: str, prefix: str) -> str:
     """First ``&``-separated parameter of the query text that starts with
     ``prefix`` (case-sensitive); '' or NULL when there is none."""
@@ -88,12 +82,6 @@ def first_param_match(query: str, prefix: str) -> str:
     )
 
 
-def first_param(query: str, prefix: str) -> str:
-    """:func:`first_param_match` with '' read as no parameter (a matching
-    parameter always holds at least its prefix)."""
-    return f"nullif({first_param_match(query, prefix)}, '')"
-
-
 def group_position(body_lc: str, names) -> str:
     """1-based position of the first body piece naming one of ``names``; 0 if none."""
     return (
@@ -119,24 +107,36 @@ def engine_param_of(positions: list[str], params: list[str]) -> str:
     return f"array_min(array({', '.join(candidates)})).param"
 
 
+def _first_match(text: str, pattern: str) -> str:
+    # First match of a group, NULL when none, referring to ``text`` once.
+    return f"get(regexp_extract_all({text}, {sql_literal(pattern)}, 1), 0)"
+
+
 def engine_param_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """:func:`engine_param_of` as one expression over the body and query text."""
-    groups = catalog.prefix_groups()
-    return engine_param_of(
-        [group_position(body_lc, names) for _, names in groups],
-        [first_param(query, prefix) for prefix, _ in groups],
-    )
+    """:func:`engine_param_of` as one expression in which every regular
+    expression appears once (for the SQL functions, whose bodies are inlined)."""
+    candidates = []
+    for prefix, names in catalog.prefix_groups():
+        pattern = "(?:^|&)(" + regex_literal(prefix) + "[^&]*)"
+        candidates.append(
+            f"named_struct('pos', {group_position(body_lc, names)}, "
+            f"'param', CASE WHEN instr({query}, {sql_literal(prefix)}) > 0 THEN {_first_match(query, pattern)} END)"
+        )
+    found = f"filter(array({', '.join(candidates)}), c_ -> c_.pos > 0 AND c_.param IS NOT NULL)"
+    return f"array_min({found}).param"
 
 
 def site_param_from(query: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
-    """First on-site search parameter (``k=``), engine or not."""
-    return first_param(query, catalog.site_prefix)
+    """First on-site search parameter (``k=``), engine or not, or NULL."""
+    prefix = catalog.site_prefix
+    first = _first_match(query, "(?:^|&)(" + regex_literal(prefix) + "[^&]*)")
+    return f"CASE WHEN instr({query}, {sql_literal(prefix)}) > 0 THEN {first} END"
 
 
 def keyword_value(param: str) -> str:
     """Search words of a ``name=value`` parameter: the text after its first
     ``=``, lower-cased, ``+`` made a space; no decoding, no trimming."""
-    return f"replace(lower(substring({param}, instr({param}, '=') + 1)), '+', ' ')"
+    return f"replace(lower(regexp_replace({param}, '^[^=]*=', '')), '+', ' ')"
 
 
 def site_keyword_of(engine_param: str, site_param: str) -> str:
@@ -198,21 +198,35 @@ def site_keyword_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT
     return site_keyword_of(engine_param_from(body_lc, query, catalog), site_param_from(query, catalog))
 
 
+def _with_body(ref: str, body_expr) -> str:
+    """Evaluate the referrer body, its lower-cased form and its query text
+    once and hand them to ``body_expr(body_lc, query)``. A one-element
+    ``transform`` acts as a local binding; without it the inlined text of a
+    SQL function body repeats the body many times and grows past what
+    whole-stage code generation compiles."""
+    inner = body_expr("b_.lc", "b_.q")
+    return (
+        f"transform(array({referrer_body(ref)}), raw_ -> "
+        f"transform(array(named_struct('lc', lower(raw_), 'q', {query_text('raw_')})), b_ -> {inner})[0])[0]"
+    )
+
+
 def search_engine(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """Engine domain of a referrer (``google.com``, ...), else NULL."""
-    return engine_from_body(f"lower({referrer_body(ref)})", catalog)
+    names = [n for n, _ in catalog.engines]
+    body_lc = f"lower({referrer_body(ref)})"
+    first = _first_match(body_lc, _piece_regex(names))
+    return f"CASE WHEN {_mentions_any(body_lc, names)} THEN concat({first}, {sql_literal(DOMAIN_SUFFIX)}) END"
 
 
 def search_keyword(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """Keyword of a referrer: the engine's own parameter, else ``k=``, else NULL."""
-    body = referrer_body(ref)
-    return keyword_from(f"lower({body})", query_text(body), catalog)
+    return _with_body(ref, lambda body_lc, query: keyword_from(body_lc, query, catalog))
 
 
 def site_keyword(ref: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
     """On-site search words of a referrer, set only when no engine parameter matched."""
-    body = referrer_body(ref)
-    return site_keyword_from(f"lower({body})", query_text(body), catalog)
+    return _with_body(ref, lambda body_lc, query: site_keyword_from(body_lc, query, catalog))
 
 
 def referrer_params(ref: str) -> str:
