@@ -68,3 +68,17 @@ def test_watching_reports_files_as_they_arrive(spark, scratch_dir):
     late.join()
     got = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
     assert got == sorted([("feeds/a.tsv", "bing.com", "zune", 250.0), ("feeds/b.tsv", "yahoo.com", "cd player", 0.0)], key=str)
+
+
+def test_malformed_purchase_price_fails_the_batch_and_commits_nothing(spark, scratch_dir):
+    import pytest
+
+    inbox = os.path.join(scratch_dir, "inbox")
+    tables = ArrivalTables(os.path.join(scratch_dir, "state"))
+    # A purchase whose price is not a number, made up for the test.
+    bad = [("x1", "192.0.2.9", "1700000000", "1", "A;x;1;FREE;", "http://shop.example/", "feeds/bad.tsv")]
+    _feed_file(os.path.join(inbox, "bad"), "hit_data.tsv", bad)
+    with pytest.raises(Exception, match="malformed price"):
+        process_arrivals(spark, inbox, tables)
+    committed = [f for f in os.listdir(tables.hits) if not f.startswith(("_", "."))] if os.path.exists(tables.hits) else []
+    assert committed == []
