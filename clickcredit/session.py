@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -47,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and their default outputs below it. When
-    the setting is absent, as in a local session, a fresh local folder is set
+    the setting is absent in a session of one machine, a fresh local folder is set
     so that checkpoints still work; on a cluster the setting must be given.
     """
     current = spark.sparkContext.getCheckpointDir()
@@ -57,7 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="clickcredit-")
     spark.sparkContext.setCheckpointDir(folder)
