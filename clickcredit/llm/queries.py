@@ -82,8 +82,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> Model:
     """A model fitted on labelled documents that aren't held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic").dropna()
-    return train_on(documents.select("doc_id", "text").join(known, "doc_id"))
+    return train_on(documents, labels.where(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

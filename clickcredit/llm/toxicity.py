@@ -27,6 +27,7 @@ INPUTS = 3
 RUN_BYTES = 5
 TABLE_BITS = 20
 TRAINING_ROWS = 8_000  # labelled texts that a model is fitted on, at most
+TRAINING_CHARS = 30_000  # longer texts are scored like all others, but don't train
 FOLDS = 4
 STEPS = 300
 
@@ -63,8 +64,8 @@ def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 def _seen(slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each fold and slot, the rows and the toxic rows that hold it."""
-    seen = np.sort(rows.astype(np.int64) << TABLE_BITS | slots)
-    seen = seen[np.concatenate([[True], seen[1:] != seen[:-1]])] if len(seen) else seen
+    bounds = np.searchsorted(rows, np.arange(0, len(toxic) + 500, 500))
+    seen = np.concatenate([np.zeros(0, np.int64)] + [np.unique(rows[a:b].astype(np.int64) << TABLE_BITS | slots[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)])
     row = seen >> TABLE_BITS
     key = folds[row] << TABLE_BITS | seen & ((1 << TABLE_BITS) - 1)
     size = FOLDS << TABLE_BITS
@@ -203,7 +204,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     toxic = toxic.astype(np.float32)
     slots = _slots(texts)
     word_slots, bounds, run_slots, run_bounds = slots
-    word_rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    word_rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
     run_rows = np.repeat(word_rows, np.diff(run_bounds))
     starts, owner = _windows(bounds)
     folds = np.random.default_rng(3).permutation(len(texts)) % FOLDS
@@ -251,17 +252,20 @@ def score(texts: pa.Array, model: Model) -> np.ndarray:
     return result
 
 
-def train_on(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Fit a model on at most ``rows`` labelled texts (columns doc_id, text and toxic).
+def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
+    """Fit a model on documents (doc_id, text) for which ``labels`` has a value of ``toxic``.
 
-    The sample is the rows with the smallest hash of their doc_id. Rows with a
-    null label are left out; a null text is empty. Without a single row of
-    either label, every text gets the same score.
+    At most ``rows`` labels are drawn, those with the smallest hash of their
+    doc_id, so what reaches the driver is bounded. Labels that are null or
+    name no document are left out; a null text is empty. Without a single row
+    of either label, every text gets the same score.
     """
-    sample = labelled.where("toxic is not null").select("text", F.col("toxic").cast("double").alias("toxic"), F.xxhash64("doc_id").alias("draw"))
-    sample = sample.orderBy("draw", "text").limit(rows).select("text", "toxic").toArrow().combine_chunks()
-    texts = sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string())
-    return fit(texts, sample["toxic"].to_numpy())
+    known = labels.select("doc_id", F.col("toxic").cast("double").alias("toxic")).dropna()
+    drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
+    texts = documents.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
+    sample = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("draw")).toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")]).combine_chunks()
+    return fit(sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string()), sample["toxic"].to_numpy())
 
 
 def toxicity_scores(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
