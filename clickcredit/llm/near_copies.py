@@ -28,6 +28,7 @@ BUCKETS = 128
 MANTISSA_BITS = 10
 BAND_REGISTERS = 4  # 32 bands: a pair at similarity 0.8 is missed once in 10 million, at 0.85 far less
 ESTIMATE_SLACK = 4.5  # standard errors that an estimate may lie below the threshold
+LOWEST_HASHES = 256  # of each set, for a closer look at pairs that the registers allow
 BLOCK_MEMBERS = 1000  # members of a band group that one task compares with as many others
 
 SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, registers binary"
@@ -93,9 +94,27 @@ def estimate(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: n
     return np.clip(((left == right).mean(axis=-1) - chance) / (1 - chance), 0, 1)
 
 
-def lowest_estimate(similarity: float) -> float:
-    """The estimate below which a pair can't reasonably reach ``similarity``."""
-    return similarity - ESTIMATE_SLACK * (similarity * (1 - similarity) / BUCKETS) ** 0.5
+def lowest_estimate(similarity: float, samples: int = BUCKETS) -> float:
+    """The estimate from ``samples`` below which a pair can't reasonably reach ``similarity``."""
+    return similarity - ESTIMATE_SLACK * (similarity * (1 - similarity) / samples) ** 0.5
+
+
+def _closer(one: np.ndarray, others: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which sets may reach ``similarity`` with ``one``, going by the lowest hashes of each.
+
+    Up to the smaller of two sets' last known hashes both are known in full, so
+    the answer is exact for sets of fewer than LOWEST_HASHES.
+    """
+    last = [s[-1] if len(s) == LOWEST_HASHES else np.uint64(0xFFFFFFFFFFFFFFFF) for s in (one, *others)]
+    limits = np.minimum(last[0], np.array(last[1:], np.uint64))
+    sizes = np.array([len(s) for s in others])
+    values, bounds = np.concatenate(others), np.cumsum(sizes) - sizes
+    known = values <= np.repeat(limits, sizes)
+    there = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    shared = np.add.reduceat((known & there).astype(np.int64), bounds)
+    union = np.add.reduceat(known.astype(np.int64), bounds) + np.searchsorted(one, limits, side="right") - shared
+    exact = limits == np.uint64(0xFFFFFFFFFFFFFFFF)
+    return shared >= union * np.where(exact, similarity - 1e-9, lowest_estimate(similarity, LOWEST_HASHES))
 
 
 def sketches(documents: DataFrame, width: int) -> DataFrame:
@@ -156,7 +175,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.col("shared") * 100 >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
-def _across(members: DataFrame, least: float) -> DataFrame:
+def _across(members: DataFrame, similarity: float) -> DataFrame:
     """Likely pairs of a band group's members that are in different components.
 
     A group of more than BLOCK_MEMBERS is cut into blocks, and each pair of
@@ -167,13 +186,15 @@ def _across(members: DataFrame, least: float) -> DataFrame:
         nodes, parts, blocks = (table[k].to_numpy() for k in ("node", "component", "block"))
         sizes = table["n_shingles"].to_numpy().astype(np.float64)
         registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
+        lowest = [np.array(x, np.int64).view(np.uint64) for x in table["lowest"].to_pylist()]
         one, two = table["first"][0].as_py(), table["second"][0].as_py()
-        found = []
+        least, found = lowest_estimate(similarity), []
         others = np.flatnonzero(blocks == two)
         for i in np.flatnonzero(blocks == one):
             with_i = others[(parts[others] != parts[i]) & ((nodes[others] > nodes[i]) | (one != two))]
             if len(with_i):
                 near = with_i[estimate(registers[i], registers[with_i], sizes[i : i + 1], sizes[with_i]) >= least]
+                near = near[_closer(lowest[i], [lowest[k] for k in near], similarity)] if len(near) else near
                 found.append(np.stack([np.full(len(near), nodes[i]), nodes[near]]))
         pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": pairs.min(axis=0), "b": pairs.max(axis=0)})
@@ -182,7 +203,7 @@ def _across(members: DataFrame, least: float) -> DataFrame:
     placed = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-    grouped = dealt.select("band", "first", "second", "block", "node", "component", "n_shingles", "registers").groupBy("band", "first", "second")
+    grouped = dealt.select("band", "first", "second", "block", "node", "component", "n_shingles", "registers", "lowest").groupBy("band", "first", "second")
     return grouped.applyInArrow(run, "a bigint, b bigint").distinct()
 
 
@@ -220,7 +241,8 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     placed = met.join(joined, "node", "left").select("band", "members", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    across = _across(placed.join(apart, "band").join(nodes, "node"), least)
+    lowest = sets.select("node", F.slice("shingles", 1, LOWEST_HASHES).alias("lowest"))
+    across = _across(placed.join(apart, "band").join(nodes, "node").join(lowest, "node"), percent / 100)
     more = written(_confirmed(across, sets, percent), "across")
     found = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "a", "b")
 
