@@ -9,6 +9,7 @@ score is that of its most toxic window; windows overlap and cover all of it.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -62,22 +63,20 @@ def _slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return np.concatenate(words), np.searchsorted(np.concatenate(starts), offsets), np.concatenate(runs), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
 
 
-def _seen(slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each fold and slot, the rows and the toxic rows that hold it."""
-    bounds = np.searchsorted(rows, np.arange(0, len(toxic) + 500, 500))
-    seen = np.concatenate([np.zeros(0, np.int64)] + [np.unique(rows[a:b].astype(np.int64) << TABLE_BITS | slots[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)])
-    row = seen >> TABLE_BITS
-    key = folds[row] << TABLE_BITS | seen & ((1 << TABLE_BITS) - 1)
-    size = FOLDS << TABLE_BITS
-    return np.bincount(key, minlength=size).reshape(FOLDS, -1), np.bincount(key, weights=toxic[row], minlength=size).reshape(FOLDS, -1)
+def _count_rows(into: np.ndarray, slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray, folds: np.ndarray) -> None:
+    """Add, for each fold and slot, the rows and the toxic rows that hold it."""
+    seen = np.unique(rows.astype(np.int64) << TABLE_BITS | slots)
+    row, slot = seen >> TABLE_BITS, seen & ((1 << TABLE_BITS) - 1)
+    np.add.at(into[0], (folds[row], slot), 1)
+    np.add.at(into[1], (folds[row], slot), toxic[row])
 
 
-def _evidence(seen: tuple[np.ndarray, np.ndarray], chosen: np.ndarray, share: float, noise: float) -> np.ndarray:
+def _evidence(seen: np.ndarray, chosen: np.ndarray, share: float, noise: float) -> np.ndarray:
     """Per slot, by how many standard errors its rows are toxic more often than most.
 
     Deviations up to ``noise`` count as none.
     """
-    n, hits = seen[0][chosen].sum(axis=0), seen[1][chosen].sum(axis=0)
+    n, hits = seen[:, chosen].sum(axis=1)
     deviation = (hits - n * share) / np.sqrt(n * share * (1 - share) + 1)
     return (np.sign(deviation) * np.clip(np.abs(deviation) - noise, 0, 8) / 4).astype(np.float32)
 
@@ -202,30 +201,32 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     by its window with the most evidence.
     """
     toxic = toxic.astype(np.float32)
-    slots = _slots(texts)
-    word_slots, bounds, run_slots, run_bounds = slots
-    word_rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
-    run_rows = np.repeat(word_rows, np.diff(run_bounds))
-    starts, owner = _windows(bounds)
-    folds = np.random.default_rng(3).permutation(len(texts)) % FOLDS
-
     share = float(toxic.mean()) if len(toxic) else 0.0
-    seen = [(_seen(s, r, toxic, folds), noise) for s, r, noise in ((word_slots, word_rows, 3.0), (run_slots, run_rows, 4.0))]
+    folds = np.random.default_rng(3).permutation(len(texts)) % FOLDS
+    parts = [(at, _slots(texts.slice(at, 250))) for at in range(0, len(texts), 250)]
+    words, runs = (np.zeros((2, FOLDS, 1 << TABLE_BITS), np.float32) for _ in range(2))
+    for at, (word_slots, bounds, run_slots, run_bounds) in parts:
+        rows = np.repeat(np.arange(at, at + len(bounds) - 1), np.diff(bounds))
+        _count_rows(words, word_slots, rows, toxic, folds)
+        _count_rows(runs, run_slots, np.repeat(rows, np.diff(run_bounds)), toxic, folds)
 
-    def tables(chosen: np.ndarray) -> tuple[np.ndarray, ...]:
-        return tuple(_evidence(found, chosen, share, noise) for found, noise in seen)
+    def tables(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _evidence(words, chosen, share, 3.0), _evidence(runs, chosen, share, 4.0)
 
     examples, labels = [np.zeros((1, WINDOW, INPUTS), np.float32)], [np.zeros(1, np.float32)]
     for fold in range(FOLDS):
-        inputs = _inputs(slots, *tables(np.arange(FOLDS) != fold))
-        strength = np.concatenate([[0], np.cumsum(np.maximum(inputs, 0).sum(axis=1), dtype=np.float64)])
-        total = strength[np.minimum(starts + WINDOW, bounds[1:][owner])] - strength[starts]
-        best = np.lexsort((-total, owner))
-        best = best[np.concatenate([[True], np.diff(owner[best]) > 0])] if len(best) else best
-        best = best[folds[owner[best]] == fold]
-        if len(best):
-            examples.append(_gather(inputs, starts[best], bounds[1:][owner[best]]))
-            labels.append(toxic[owner[best]])
+        evidence = tables(np.arange(FOLDS) != fold)
+        for at, slots in parts:
+            inputs, bounds = _inputs(slots, *evidence), slots[1]
+            starts, owner = _windows(bounds)
+            strength = np.concatenate([[0], np.cumsum(np.maximum(inputs, 0).sum(axis=1), dtype=np.float64)])
+            total = strength[np.minimum(starts + WINDOW, bounds[1:][owner])] - strength[starts]
+            best = np.lexsort((-total, owner))
+            best = best[np.diff(owner[best], prepend=-1) > 0]
+            best = best[folds[at + owner[best]] == fold]
+            if len(best):
+                examples.append(_gather(inputs, starts[best], bounds[1:][owner[best]]))
+                labels.append(toxic[at + owner[best]])
     return Model(*tables(np.ones(FOLDS, bool)), _train(np.concatenate(examples), np.concatenate(labels)))
 
 
@@ -256,16 +257,24 @@ def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """Fit a model on documents (doc_id, text) for which ``labels`` has a value of ``toxic``.
 
     At most ``rows`` labels are drawn, those with the smallest hash of their
-    doc_id, so what reaches the driver is bounded. Labels that are null or
+    doc_id, so the one task that fits the model has a bounded input. Labels that are null or
     name no document are left out; a null text is empty. Without a single row
     of either label, every text gets the same score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("double").alias("toxic")).dropna()
     drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
     texts = documents.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
-    sample = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("draw")).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")]).combine_chunks()
-    return fit(sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string()), sample["toxic"].to_numpy())
+    sample = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("draw"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (some := [b for b in batches if b.num_rows]):
+            return
+        given = pa.Table.from_batches(some).sort_by([("draw", "ascending"), ("text", "ascending")]).combine_chunks()
+        model = fit(pa.concat_arrays(given["text"].chunks), given["toxic"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))], pa.binary())], names=["model"])
+
+    fitted = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return Model(*pickle.loads(fitted[0])) if fitted else fit(pa.array([], pa.string()), np.zeros(0))
 
 
 def toxicity_scores(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
