@@ -116,11 +116,12 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     """
     rows = documents.drop("replaced")
     rows = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), F.coalesce(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), F.array().cast("array<string>")).alias("found"))
-    lists = written(rows.where(F.size("found") > 0).select("found").distinct(), "found")
-    each = lists.select("found", F.posexplode("found").alias("place", "value"))
+    # Read back from a table, ``spread`` is a join key like any other and no known constant.
+    lists = written(rows.where(F.size("found") > 0).select("found").distinct().withColumn("spread", F.lit(0).cast("bigint")), "found")
+    each = lists.select("found", "spread", F.posexplode("found").alias("place", "value"))
     table = surrogate_table(each.select("value"), key)
-    replacements = each.join(table, "value").groupBy("found").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
-    replacements = replacements.select("found", F.lit(0).cast("bigint").alias("spread"), F.col("new.surrogate").alias("new"))
+    replacements = each.join(table, "value").groupBy("found", "spread").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
+    replacements = replacements.select("found", "spread", F.col("new.surrogate").alias("new"))
     # Texts without personal data match nothing; their hash spreads them evenly over the join.
     spread = F.when(F.size("found") == 0, F.xxhash64("row.text")).otherwise(F.lit(0))
     joined = rows.withColumn("spread", spread).join(replacements, ["found", "spread"], "left")
