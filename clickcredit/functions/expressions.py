@@ -257,19 +257,20 @@ def _price_is_blank(products: str) -> str:
     return f"({field} IS NULL OR trim({field}) = '')"
 
 
+def _price_number(products: str) -> str:
+    """The price field as money; NULL unless it is a sign, digits and two decimals at most."""
+    field = f"trim({price_field(products)})"
+    return f"CASE WHEN {field} RLIKE '^[+-]?([0-9]+([.][0-9]{{0,2}})?|[.][0-9]{{1,2}})$' THEN try_cast({field} AS {MONEY}) END"
+
+
 def product_price(products: str) -> str:
     """First product's price: 0 when missing or blank, NULL when not a number."""
-    field = price_field(products)
-    return (
-        f"CASE WHEN {_price_is_blank(products)} THEN CAST(0 AS {MONEY}) "
-        f"ELSE try_cast(trim({field}) AS {MONEY}) END"
-    )
+    return f"CASE WHEN {_price_is_blank(products)} THEN CAST(0 AS {MONEY}) ELSE {_price_number(products)} END"
 
 
 def price_is_valid(products: str) -> str:
     """False only when the price field is present, non-blank and not a number."""
-    field = price_field(products)
-    return f"({_price_is_blank(products)} OR try_cast(trim({field}) AS {MONEY}) IS NOT NULL)"
+    return f"({_price_is_blank(products)} OR {_price_number(products)} IS NOT NULL)"
 
 
 def purchase_revenue(events: str, products: str) -> str:

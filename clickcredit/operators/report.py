@@ -108,7 +108,8 @@ def with_share(report: DataFrame) -> DataFrame:
     Meant for reports with a bounded number of rows, such as one row per
     catalogue engine: the total is a window over the whole report.
     """
-    total = F.sum(REVENUE).over(Window.partitionBy())
+    # Added up as exact cents: doubles would leave a trace of a total that is 0.
+    total = F.sum(F.col(REVENUE).cast("decimal(28,2)")).over(Window.partitionBy()).cast("double")
     return report.withColumn("share", F.when(total != 0, F.col(REVENUE) / total))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -57,16 +58,20 @@ def require_columns(df: DataFrame, required=USED_COLUMNS) -> DataFrame:
 def read_hit_log(spark: SparkSession, path: str | list[str], required=USED_COLUMNS) -> DataFrame:
     """Read tab-separated hit-log files with a header into string columns.
 
-    Columns are bound by header name, so files may order them differently:
-    each file's header is checked against the schema taken from the first
-    file, and a file whose header disagrees fails the read instead of being
-    silently misaligned. Fails at once when a column the report reads is
-    absent.
+    Columns are bound by header name, so the given paths may order them
+    differently; a column that only some have is NULL for the others. The
+    files of one path (a folder or pattern) share a header: one that disagrees
+    fails the read instead of being silently misaligned. Fails at once when a
+    column the report reads is absent from a path.
     """
     paths = [path] if isinstance(path, str) else list(path)
     reader = spark.read.options(**TSV_READ_OPTIONS).option("enforceSchema", "false")
-    df = reader.csv(paths)
-    return require_columns(df, required)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for one in paths:
+        header = require_columns(reader.csv(one), required).columns
+        by_header.setdefault(tuple(header), []).append(one)
+    parts = [reader.csv(same) for same in by_header.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

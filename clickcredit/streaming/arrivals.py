@@ -35,6 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from clickcredit.functions.catalog import DEFAULT_CATALOG, EngineCatalog
@@ -42,6 +43,7 @@ from clickcredit.operators.attribution import attribute
 from clickcredit.operators.enrich import search_hits, with_clean_referrer, with_product_fields
 from clickcredit.operators.report import revenue_by_search
 from clickcredit.sources.hitlog import HIT_LOG_SCHEMA, TSV_READ_OPTIONS
+from clickcredit.session import shared_dir
 
 SOURCE = "source_file"
 
@@ -81,6 +83,11 @@ class ArrivalTables:
     def reports(self) -> str:
         return os.path.join(self.root, "reports")
 
+    @property
+    def reported(self) -> str:
+        """How many hits of each source file its report has counted."""
+        return os.path.join(self.root, "reported")
+
     @property
     def totals(self) -> str:
         return os.path.join(self.root, "totals")
@@ -155,28 +162,40 @@ def start_ingest(
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return _read_by_source(spark, path)
     except AnalysisException:
         return None
 
 
+def _read_by_source(spark: SparkSession, path: str) -> DataFrame:
+    """A table partitioned by source file; names such as ``007`` stay text."""
+    found = spark.read.parquet(path).schema
+    fields = [StructField(f.name, StringType()) if f.name == SOURCE else f for f in found.fields]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def ingested_hits(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
     """The committed rows of the ingested hit table."""
-    return spark.read.parquet(tables.hits)
+    return _read_by_source(spark, tables.hits)
 
 
 def refresh_reports(spark: SparkSession, tables: ArrivalTables, files: list[str] | None = None) -> DataFrame:
-    """Write report rows for ingested files that have none yet (or for the
-    given ``files``), replacing only those files' partitions. Returns the
-    files that were reported, one row per file."""
+    """Write report rows for files with hits that no report has counted yet
+    (or for the given ``files``), replacing only those files' partitions. A
+    file that arrives in several deliveries is reported again after each, over
+    all of its hits. Returns the files that were reported, one row per file."""
     hits = ingested_hits(spark, tables)
+    counts = hits.groupBy(SOURCE).agg(F.count("*").alias("n_hits"))
     if files is not None:
         todo = spark.createDataFrame([(f,) for f in files], f"{SOURCE} string")
     else:
-        todo = hits.select(SOURCE).distinct()
-        done = _existing(spark, tables.reports)
+        todo = counts
+        done = _existing(spark, tables.reported)
         if done is not None:
-            todo = todo.join(done.select(SOURCE).distinct(), SOURCE, "left_anti")
+            todo = todo.join(done, [SOURCE, "n_hits"], "left_anti")
+        shared_dir(spark)
+        # Fixed before the reports below change what is still to do.
+        todo = todo.select(SOURCE).checkpoint()
     chosen = hits.join(todo, SOURCE, "left_semi").select(
         SOURCE,
         "ip",
@@ -195,12 +214,20 @@ def refresh_reports(spark: SparkSession, tables: ArrivalTables, files: list[str]
         .partitionBy(SOURCE)
         .parquet(tables.reports)
     )
+    # Written last: after a failure in between, the file is reported again.
+    (
+        counts.join(todo, SOURCE, "left_semi")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SOURCE)
+        .parquet(tables.reported)
+    )
     return todo
 
 
 def file_reports(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
     """The report table: one row per (source file, engine, keyword)."""
-    return spark.read.parquet(tables.reports).select(SOURCE, "search_engine_domain", "search_keyword", "revenue")
+    return _read_by_source(spark, tables.reports).select(SOURCE, "search_engine_domain", "search_keyword", "revenue")
 
 
 def refresh_totals(spark: SparkSession, tables: ArrivalTables) -> DataFrame:

@@ -6,32 +6,32 @@ HIT_COLUMNS = ("hit_id", "ip", "hit_time_gmt", "event_list", "product_list", "re
 # last-touch engine and keyword and the revenue it carries.
 TIMELINE = [
     # hit, ip, time, events, products, referrer, last engine, last keyword, revenue
-    ("h01", "192.0.2.1", "1700000000", None, None, "http://www.google.com/search?q=Ipod", "google.com", "ipod", 0),
-    ("h02", "192.0.2.1", "1700000060", "2", "A;x;1;999;", "http://shop.example/", "google.com", "ipod", 0),
-    ("h03", "192.0.2.1", "1700000120", "1", "A;x;1;290;", "http://shop.example/cart", "google.com", "ipod", 290),
-    ("h04", "192.0.2.2", "1700000010", None, None, "http://www.bing.com/search?q=Zune", "bing.com", "zune", 0),
-    ("h05", "192.0.2.2", "1700000070", "2,1", "A;x;1;250;", "http://shop.example/cart", "bing.com", "zune", 250),
-    ("h06", "192.0.2.3", "1700000020", None, None, "http://search.yahoo.com/search?p=cd+player", "yahoo.com", "cd player", 0),
-    ("h07", "192.0.2.4", "1700000030", None, None, "http://www.google.com/search?q=ipod", "google.com", "ipod", 0),
-    ("h08", "192.0.2.4", "1700000090", None, None, "http://shop.example/search/?k=Nano", "google.com", "nano", 0),
-    ("h09", "192.0.2.4", "1700000150", "1", "A;x;1;190;", "http://shop.example/cart", "google.com", "nano", 190),
+    ("h01", "192.0.2.1", "1700000000", None, None, "http://www.google.com/search?q=Teapot", "google.com", "teapot", 0),
+    ("h02", "192.0.2.1", "1700000060", "2", "A;x;1;999;", "http://shop.example/", "google.com", "teapot", 0),
+    ("h03", "192.0.2.1", "1700000120", "1", "A;x;1;271;", "http://shop.example/cart", "google.com", "teapot", 271),
+    ("h04", "192.0.2.2", "1700000010", None, None, "http://www.bing.com/search?q=Kettle", "bing.com", "kettle", 0),
+    ("h05", "192.0.2.2", "1700000070", "2,1", "A;x;1;233;", "http://shop.example/cart", "bing.com", "kettle", 233),
+    ("h06", "192.0.2.3", "1700000020", None, None, "http://search.yahoo.com/search?p=egg+timer", "yahoo.com", "egg timer", 0),
+    ("h07", "192.0.2.4", "1700000030", None, None, "http://www.google.com/search?q=teapot", "google.com", "teapot", 0),
+    ("h08", "192.0.2.4", "1700000090", None, None, "http://shop.example/search/?k=Saucer", "google.com", "saucer", 0),
+    ("h09", "192.0.2.4", "1700000150", "1", "A;x;1;152;", "http://shop.example/cart", "google.com", "saucer", 152),
     ("h10", "192.0.2.5", "1700000040", "1", "A;x;1;40;", "http://shop.example/cart", None, None, 40),
     ("h11", "192.0.2.5", "1700000100", None, None, "http://www.google.com/search?q=late", "google.com", "late", 0),
-    ("h12", "192.0.2.6", "1700000050", None, None, "http://www.google.com/search?q=ipod", "google.com", "ipod", 0),
-    ("h13", "192.0.2.6", "1700000110", None, None, "http://www.bing.com/", "bing.com", "ipod", 0),
-    ("h14", "192.0.2.6", "1731600000", "1", "A;x;1;30;,B;y;1;5;", "http://shop.example/cart", "bing.com", "ipod", 30),
-    ("h15", "192.0.2.7", "1700000055", "1", "A;x;1;10;", "http://www.google.com/search?q=IPOD", "google.com", "ipod", 10),
+    ("h12", "192.0.2.6", "1700000050", None, None, "http://www.google.com/search?q=teapot", "google.com", "teapot", 0),
+    ("h13", "192.0.2.6", "1700000110", None, None, "http://www.bing.com/", "bing.com", "teapot", 0),
+    ("h14", "192.0.2.6", "1731600000", "1", "A;x;1;30;,B;y;1;5;", "http://shop.example/cart", "bing.com", "teapot", 30),
+    ("h15", "192.0.2.7", "1700000055", "1", "A;x;1;10;", "http://www.google.com/search?q=TEAPOT", "google.com", "teapot", 10),
 ]
 
 # The ranked report of TIMELINE: engine, keyword, revenue.
 TIMELINE_REPORT = [
-    ("google.com", "ipod", 300.0),
-    ("bing.com", "zune", 250.0),
-    ("google.com", "nano", 190.0),
+    ("google.com", "teapot", 281.0),
+    ("bing.com", "kettle", 233.0),
+    ("google.com", "saucer", 152.0),
     (None, None, 40.0),
-    ("bing.com", "ipod", 30.0),
+    ("bing.com", "teapot", 30.0),
     ("google.com", "late", 0.0),
-    ("yahoo.com", "cd player", 0.0),
+    ("yahoo.com", "egg timer", 0.0),
 ]
 
 

@@ -37,7 +37,7 @@ def test_job_writes_one_ranked_file(spark, scratch_dir):
     assert len(parts) == 1 and not os.path.exists(os.path.join(out, "stale.csv"))
     lines = open(os.path.join(out, parts[0]), encoding="utf-8").read().splitlines()
     assert lines[0] == "Search Engine Domain,Search Keyword,Revenue"
-    assert lines[1] == "google.com,ipod,300.00"
+    assert lines[1] == "google.com,teapot,281.00"
     assert [tuple(r) for r in read_report(spark, out).collect()] == TIMELINE_REPORT
 
 
@@ -60,7 +60,7 @@ def test_malformed_purchase_price_fails_and_writes_nothing(spark, scratch_dir):
 
 def test_report_file_round_trip_keeps_values(spark, scratch_dir):
     # Invented keywords with quotes, commas, padding and an empty value.
-    rows = [("google.com", "ipod", 300.0), (None, None, 40.0), ("bing.com", "", 0.0), ("bing.com", " a ", 12345678.9),
+    rows = [("google.com", "teapot", 300.0), (None, None, 40.0), ("bing.com", "", 0.0), ("bing.com", " a ", 12345678.9),
             ("yahoo.com", 'say "hi", ok', 1.5), ("yahoo.com", None, 2.0), ("x.com", "back\\slash", -3.25)]
     df = spark.createDataFrame(rows, "search_engine_domain string, search_keyword string, revenue double")
     folder = os.path.join(scratch_dir, "report")

@@ -49,12 +49,10 @@ def test_announced_files_are_decoded_and_distinct(notices):
     assert got == ["café.tsv", "feeds/a b.tsv.md5", "feeds/collector=000/slice=1/hit_data.tsv"]
 
 
-def test_files_with_different_header_orders_are_refused(spark, scratch_dir):
+def test_files_with_different_header_orders_are_read_by_name(spark, scratch_dir):
     cols = ["hit_id", "ip", "hit_time_gmt", "referrer", "event_list", "product_list"]
     for name, order in (("a.tsv", cols), ("b.tsv", list(reversed(cols)))):
         with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as out:
             out.write("\t".join(order) + "\n" + "\t".join(order) + "\n")
     df = read_hit_log(spark, [os.path.join(scratch_dir, "a.tsv"), os.path.join(scratch_dir, "b.tsv")])
-    with pytest.raises(Exception) as failure:
-        df.collect()
-    assert "header" in str(failure.value).lower()
+    assert [r.asDict() for r in df.collect()] == [{c: c for c in cols}] * 2

@@ -29,11 +29,11 @@ def test_files_are_attributed_on_their_own_and_restarts_add_nothing(spark, scrat
     process_arrivals(spark, inbox, tables)
     process_arrivals(spark, inbox, tables)  # nothing new: a restart adds no rows
     got = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
-    assert got == sorted([("feeds/a.tsv", "google.com", "ipod", 0.0), ("feeds/b.tsv", None, None, 290.0)], key=str)
+    assert got == sorted([("feeds/a.tsv", "google.com", "teapot", 0.0), ("feeds/b.tsv", None, None, 271.0)], key=str)
     assert ingested_hits(spark, tables).count() == 3
     assert sorted(os.listdir(tables.reports))[-2:] == ["source_file=feeds%2Fa.tsv", "source_file=feeds%2Fb.tsv"]
     totals = sorted(map(tuple, spark.read.parquet(tables.totals).collect()), key=str)
-    assert totals == sorted([("google.com", "ipod", 0.0), (None, None, 290.0)], key=str)
+    assert totals == sorted([("google.com", "teapot", 0.0), (None, None, 271.0)], key=str)
 
 
 def test_reprocessing_a_file_replaces_only_its_rows(spark, scratch_dir):
@@ -45,7 +45,19 @@ def test_reprocessing_a_file_replaces_only_its_rows(spark, scratch_dir):
     before = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
     refresh_reports(spark, tables, files=["feeds/a.tsv"])
     after = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
-    assert before == after == sorted([("feeds/a.tsv", "bing.com", "zune", 250.0), ("feeds/b.tsv", "yahoo.com", "cd player", 0.0)], key=str)
+    assert before == after == sorted([("feeds/a.tsv", "bing.com", "kettle", 233.0), ("feeds/b.tsv", "yahoo.com", "egg timer", 0.0)], key=str)
+
+
+def test_a_second_delivery_of_a_file_is_added_to_its_report(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    tables = ArrivalTables(os.path.join(scratch_dir, "state"))
+    _feed_file(os.path.join(inbox, "a"), "part_1.tsv", _rows({"h04"}, "007"))
+    process_arrivals(spark, inbox, tables)
+    assert list(map(tuple, file_reports(spark, tables).collect())) == [("007", "bing.com", "kettle", 0.0)]
+    _feed_file(os.path.join(inbox, "a"), "part_2.tsv", _rows({"h05"}, "007"))
+    process_arrivals(spark, inbox, tables)
+    assert list(map(tuple, file_reports(spark, tables).collect())) == [("007", "bing.com", "kettle", 233.0)]
+    assert [r.revenue for r in spark.read.parquet(tables.totals).collect()] == [233.0]
 
 
 def test_watching_reports_files_as_they_arrive(spark, scratch_dir):
@@ -67,7 +79,7 @@ def test_watching_reports_files_as_they_arrive(spark, scratch_dir):
     watch_arrivals(spark, inbox, tables, poll_seconds=2, max_polls=12)
     late.join()
     got = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
-    assert got == sorted([("feeds/a.tsv", "bing.com", "zune", 250.0), ("feeds/b.tsv", "yahoo.com", "cd player", 0.0)], key=str)
+    assert got == sorted([("feeds/a.tsv", "bing.com", "kettle", 233.0), ("feeds/b.tsv", "yahoo.com", "egg timer", 0.0)], key=str)
 
 
 def test_malformed_purchase_price_fails_the_batch_and_commits_nothing(spark, scratch_dir):
