@@ -13,17 +13,14 @@ as a single hash shuffle on the visitor followed by a sort.
 Hot visitors: a shared proxy address can own a large share of all hits, and a
 window partition cannot be split, so such a visitor would become one huge
 task. :func:`attribute` therefore counts hits per visitor (a map-side
-combined aggregate) and takes the largest visitors above a threshold, at most
-``max_hot_keys`` of them (a distributed top-k, so their list is broadcast
-with a bound that holds by construction). Each hot visitor's timeline is cut
-into time segments between approximate quantiles of its hit times, so that
-segment order follows hit order. The window then runs per (visitor,
-segment); each segment's last values are aggregated from the hot rows before
-the shuffle (map-side combined), carried across the visitor's segments in a
-small window and joined back on (visitor, segment), which moves only the
-small side. The
-result is exactly the plain form's result. Everything is lazy: building the
-plan runs no Spark job.
+combined aggregate) and cuts the timeline of every visitor above a threshold
+into steps of time. A hit's step follows from its own time alone, in hit
+order, so every part of the plan that derives it agrees. The window then runs
+per (visitor, step); each step's last values are aggregated from the hot rows
+before the shuffle (map-side combined), carried across the visitor's steps in
+a small window and joined back on (visitor, step), which moves only the small
+side. The result is exactly the plain form's result. Everything is lazy:
+building the plan runs no Spark job.
 """
 
 from __future__ import annotations
@@ -37,7 +34,7 @@ from pyspark.sql import functions as F
 from clickcredit.functions import expressions as X
 
 T_NUM = "_t_num"
-SEG = "_seg"
+STEP = "_step"
 
 
 def hit_order() -> list[Column]:
@@ -65,74 +62,48 @@ def with_hit_time_number(df: DataFrame) -> DataFrame:
 class SkewPolicy:
     """When and how to split hot visitors.
 
-    ``min_hot_rows``: a visitor with more hits than this is hot; at most the
-    ``max_hot_keys`` largest ones are split.
-    ``segment_rows``: target hits per time segment of a hot visitor, with at
-    most ``max_segments`` segments per visitor.
-    ``quantile_accuracy``: accuracy of the approximate time quantiles.
-    ``tail_fraction``: segments span the visitor's times between this
-    quantile and its complement; earlier and later hits (and unreadable
-    times) get segments of their own at either end.
+    ``min_hot_rows``: a visitor with more hits than this is hot.
+    ``step_seconds``: length of the time steps that a hot visitor's hits are
+    cut into. Hits of one step are handled by one task.
+    ``step_chars``: hits whose time is no number share a step if their time
+    texts start with the same characters (15 of an ISO time: ten minutes).
     """
 
     min_hot_rows: int = 2_000_000
-    max_hot_keys: int = 1_000
-    segment_rows: int = 1_000_000
-    max_segments: int = 10_000
-    quantile_accuracy: int = 1_000
-    tail_fraction: float = 0.01
+    step_seconds: int = 600
+    step_chars: int = 15
 
 
 DEFAULT_POLICY = SkewPolicy()
 
+# Hit times above this are taken for milliseconds when they are cut into steps.
+LAST_SECONDS = 100_000_000_000
 
 VKEY = "_visitor"
 
 
-def _hot_segments(df: DataFrame, policy: SkewPolicy) -> DataFrame:
-    """Segment bounds for the hot visitors, built lazily (no action).
+def _hot_visitors(df: DataFrame, policy: SkewPolicy) -> DataFrame:
+    """Visitors with more than ``min_hot_rows`` hits, by exact count.
 
-    Hits per visitor are counted with a map-side partial aggregate; the hot
-    visitors are the ``max_hot_keys`` largest ones above ``min_hot_rows``,
-    a distributed top-k, so the table is bounded by construction and safe to
-    broadcast. A visitor outside it simply keeps one segment; the result is
-    the same either way.
+    There can be no more of them than hits / ``min_hot_rows``: 500,000 short
+    keys for a million million hits, so the table is safe to broadcast.
     """
     counts = df.groupBy(VKEY).agg(F.count(F.lit(1)).alias("_hot_rows"))
-    hot = (
-        counts.filter(F.col("_hot_rows") > policy.min_hot_rows)
-        .orderBy(F.col("_hot_rows").desc())
-        .limit(policy.max_hot_keys)
-    )
-    hot_hits = df.select(VKEY, T_NUM).join(F.broadcast(hot), VKEY)
-    tail = policy.tail_fraction
-    bounds = hot_hits.groupBy(VKEY, "_hot_rows").agg(
-        F.percentile_approx(T_NUM, [tail, 1.0 - tail], policy.quantile_accuracy).alias("_q")
-    )
-    nseg = F.least(
-        F.lit(policy.max_segments),
-        F.greatest(F.lit(1), F.ceil(F.col("_hot_rows") / F.lit(policy.segment_rows))),
-    )
-    return bounds.select(
-        VKEY,
-        F.lit(True).alias("_hot"),
-        F.col("_q")[0].alias("_lo"),
-        F.col("_q")[1].alias("_hi"),
-        nseg.cast("bigint").alias("_nseg"),
-        F.greatest(F.lit(1), F.ceil((F.col("_q")[1] - F.col("_q")[0] + 1) / nseg)).cast("bigint").alias("_width"),
-    )
+    return counts.filter(F.col("_hot_rows") > policy.min_hot_rows).select(VKEY, F.lit(True).alias("_hot"))
+
 
+def _step(policy: SkewPolicy) -> Column:
+    """Time step of a hit within its visitor; non-decreasing in hit order.
 
-def _segment_expr() -> Column:
-    """Segment of a hit within its visitor; non-decreasing in hit order."""
-    return (
-        F.when(F.col("_hot").isNull(), F.lit(0))
-        .when(F.col(T_NUM).isNull() | F.col("_lo").isNull(), F.lit(-2))
-        .when(F.col(T_NUM) < F.col("_lo"), F.lit(-1))
-        .when(F.col(T_NUM) > F.col("_hi"), F.col("_nseg"))
-        .otherwise(F.floor((F.col(T_NUM) - F.col("_lo")) / F.col("_width")))
-        .cast("bigint")
+    Times that are no number come first, by the start of their text.
+    """
+    seconds = policy.step_seconds
+    number = F.expr(
+        f"CASE WHEN {T_NUM} <= {LAST_SECONDS} THEN {T_NUM} div {seconds} "
+        f"ELSE {LAST_SECONDS // seconds + 1} + ({T_NUM} - {LAST_SECONDS}) div {seconds * 1000} END"
     )
+    text = F.when(F.col(T_NUM).isNull(), F.substring("hit_time_gmt", 1, policy.step_chars))
+    return F.struct(F.when(F.col("_hot"), number).alias("number"), F.when(F.col("_hot"), text).alias("text"))
 
 
 def _order_struct() -> Column:
@@ -180,14 +151,12 @@ def attribute(
     # The visitor as one never-NULL key: a NULL address is one visitor, and
     # struct equality treats NULL fields as equal.
     base = with_hit_time_number(df).withColumn(VKEY, F.struct(*[F.col(k) for k in keys]))
-    segments = _hot_segments(base, policy) if policy is not None else None
-    if segments is None:
-        tagged = base.withColumn(SEG, F.lit(0).cast("bigint"))
+    if policy is None:
+        tagged = base
         part = [VKEY]
     else:
-        tagged = base.join(F.broadcast(segments), VKEY, "left").withColumn(SEG, _segment_expr())
-        tagged = tagged.drop("_lo", "_hi", "_nseg", "_width")
-        part = [VKEY, SEG]
+        tagged = base.join(F.broadcast(_hot_visitors(base, policy)), VKEY, "left").withColumn(STEP, _step(policy))
+        part = [VKEY, STEP]
     order = hit_order()
     unshuffled = tagged
     if parse is not None:
@@ -210,7 +179,7 @@ def attribute(
         by_id = Window.partitionBy(*part).orderBy(*order, F.col("hit_id").asc_nulls_first())
         out = out.withColumn(copy_flag, F.coalesce(F.lag("hit_id").over(by_id) == F.col("hit_id"), F.lit(False)))
 
-    if segments is None:
+    if policy is None:
         if last_engine:
             out = out.withColumnRenamed("_le", last_engine)
         if last_keyword:
@@ -219,11 +188,11 @@ def attribute(
             out = out.withColumn(seq, F.col("_rank").cast("bigint")).drop("_rank")
         if within:
             out = out.withColumnRenamed("_le2", within_engine).withColumnRenamed("_lk2", within_keyword)
-        return out.drop(T_NUM, SEG, VKEY)
+        return out.drop(T_NUM, VKEY)
 
-    # Values each hot segment hands to the next, aggregated per segment
+    # Values each step of a hot visitor hands to the next, aggregated per step
     # before the shuffle (only hot rows, combined map-side, so one small row
-    # per segment and task moves), then carried across a visitor's segments.
+    # per step and task moves), then carried across a visitor's steps.
     ordered = _order_struct()
     hot_rows = unshuffled.filter(F.col("_hot"))
     if parse is not None:
@@ -236,39 +205,39 @@ def attribute(
         F.max_by(keyword, F.when(F.col(keyword).isNotNull(), ordered)).alias("_sk"),
         F.count(F.lit(1)).alias("_sn"),
     )
-    before = Window.partitionBy(VKEY).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(VKEY).orderBy(STEP).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         VKEY,
-        SEG,
+        STEP,
         F.last("_se", ignorenulls=True).over(before).alias("_ce"),
         F.last("_sk", ignorenulls=True).over(before).alias("_ck"),
         F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_cn"),
     )
     if within:
-        # Per segment, the values each `within` group brings from its own
-        # earlier segments, as a small map keyed by the group.
+        # Per step, the values each `within` group brings from its own
+        # earlier steps, as a small map keyed by the group.
         group = F.struct(*[F.col(c) for c in within]).alias("_group")
         inner_summary = hot_rows.groupBy(*part, group).agg(
             F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se2"),
             F.max_by(keyword, F.when(F.col(keyword).isNotNull(), ordered)).alias("_sk2"),
         )
-        inner_before = Window.partitionBy(VKEY, "_group").orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+        inner_before = Window.partitionBy(VKEY, "_group").orderBy(STEP).rowsBetween(Window.unboundedPreceding, -1)
         inner_carry = inner_summary.select(
             VKEY,
-            SEG,
+            STEP,
             "_group",
             F.struct(
                 F.last("_se2", ignorenulls=True).over(inner_before).alias("engine"),
                 F.last("_sk2", ignorenulls=True).over(inner_before).alias("keyword"),
             ).alias("_carried"),
         )
-        by_group = inner_carry.groupBy(VKEY, SEG).agg(
+        by_group = inner_carry.groupBy(VKEY, STEP).agg(
             F.map_from_entries(F.collect_list(F.struct("_group", "_carried"))).alias("_cmap")
         )
-        carry = carry.join(by_group, [VKEY, SEG], "left")
+        carry = carry.join(by_group, [VKEY, STEP], "left")
     # The windowed hits are already partitioned and sorted by (visitor,
-    # segment), so only the small carry table moves for this join.
-    joined = out.join(carry, [VKEY, SEG], "left")
+    # step), so only the small carry table moves for this join.
+    joined = out.join(carry, [VKEY, STEP], "left")
     if last_engine:
         joined = joined.withColumn(last_engine, F.coalesce("_le", "_ce"))
     if last_keyword:
@@ -280,4 +249,4 @@ def attribute(
         joined = joined.withColumn(within_engine, F.coalesce("_le2", carried["engine"]))
         joined = joined.withColumn(within_keyword, F.coalesce("_lk2", carried["keyword"]))
         joined = joined.drop("_le2", "_lk2", "_cmap")
-    return joined.drop("_le", "_lk", "_rank", "_ce", "_ck", "_cn", "_hot", T_NUM, SEG, VKEY)
+    return joined.drop("_le", "_lk", "_rank", "_ce", "_ck", "_cn", "_hot", T_NUM, STEP, VKEY)

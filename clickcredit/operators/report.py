@@ -74,7 +74,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     The rows are range-partitioned and sorted, then checkpointed to the shared
     folder so that partition contents are fixed. Each row's rank is its
     position inside its partition plus the sizes of all earlier partitions;
-    the per-partition sizes are one row per partition and are broadcast.
+    the per-partition sizes are one row per partition and are broadcast, so the
+    rows stay in order.
     """
     shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
@@ -87,7 +88,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     ranked = ids.join(F.broadcast(offsets), "_part")
     ranked = ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
-    return ranked.drop("_mid", "_part", "_pos", "_offset").orderBy(rank_col)
+    return ranked.drop("_mid", "_part", "_pos", "_offset")
 
 
 def ranked(report: DataFrame) -> DataFrame:

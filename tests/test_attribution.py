@@ -11,7 +11,7 @@ from clickcredit.operators.report import rank_report, ranked
 from clickcredit.plans.job import attributed_hits, keyword_report
 from tests.hit_cases import TIMELINE, TIMELINE_REPORT, hits_frame, timeline_rows
 
-SPLIT = SkewPolicy(min_hot_rows=20, max_hot_keys=1000, segment_rows=7)
+SPLIT = SkewPolicy(min_hot_rows=20, step_seconds=60)
 
 
 def _attributed(spark, rows, **kw):
@@ -115,16 +115,34 @@ def _skewed_rows(n_hot=400, seed=11):
 def test_hot_visitor_split_equals_plain_window(spark, scope):
     df = hits_frame(spark, _skewed_rows())
     cols = ["hit_id", "last_engine", "last_keyword", "seq", "copy"]
-    plain = attributed_hits(df, keep=("hit_id",), scope=scope, seq="seq", copy_flag="copy").select(*cols)
+    plain = attributed_hits(df, keep=("hit_id",), scope=scope, seq="seq", copy_flag="copy", policy=None).select(*cols)
     split = attributed_hits(df, keep=("hit_id",), scope=scope, seq="seq", copy_flag="copy", policy=SPLIT).select(*cols)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
 
 
+def test_many_hot_visitors_with_bursts_and_unreadable_times(spark):
+    """1,200 visitors above the threshold; half of their hits fall in a burst over a few steps."""
+    rnd = random.Random(5)
+    refs = ["http://www.google.com/?q=pan", "http://www.bing.com/?q=lid", "http://shop.example/?k=jug", None, None]
+    rows = []
+    for visitor in range(1200):
+        for i in range(6):
+            second = 1772000000 + (rnd.randint(0, 200) if i % 2 else rnd.randint(0, 900_000))
+            time = rnd.choice([str(second)] * 4 + [f"{second}{i:03}", f"2026-03-0{i + 1}T0{i}:1{i}:00Z", "", None])
+            rows.append((f"{visitor}-{i}", f"v{visitor}", time, rnd.choice(["1", "2"]), "A;x;1;2;", rnd.choice(refs), "f"))
+    df = hits_frame(spark, rows)
+    plain, split = (
+        attributed_hits(df, keep=("hit_id",), seq="seq", policy=policy).select("hit_id", "last_engine", "last_keyword", "seq")
+        for policy in (None, SkewPolicy(min_hot_rows=5, step_seconds=60))
+    )
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+
+
 def test_hot_visitor_split_is_planned(spark):
     df = hits_frame(spark, _skewed_rows())
     split = attributed_hits(df, keep=("hit_id",), policy=SPLIT)
     plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "_seg" in plan and "BroadcastHashJoin" in plan
+    assert "_step" in plan and "BroadcastHashJoin" in plan
 
 
 def test_copies_flagged_once(spark):
