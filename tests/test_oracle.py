@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from clickcredit.plans import feed_queries
 from clickcredit.plans import file_queries as FQ
 from clickcredit.plans import hit_queries as HQ
 from clickcredit.plans import report_queries as RQ
@@ -43,6 +44,8 @@ CASES = {
     "attribution_scope_gap": (RQ.attribution_scope_gap, RQ.ATTRIBUTION_SCOPE_GAP_SQL),
     "extended_engine_report": (RQ.extended_engine_report, RQ.EXTENDED_ENGINE_REPORT_SQL),
     "attribution_coverage_by_file": (RQ.attribution_coverage_by_file, RQ.ATTRIBUTION_COVERAGE_BY_FILE_SQL),
+    "late_hits_by_file": (feed_queries.late_hits_by_file, feed_queries.LATE_HITS_BY_FILE_SQL),
+    "hot_visitor_profile": (feed_queries.hot_visitor_profile, feed_queries.HOT_VISITOR_PROFILE_SQL),
     "report_sink_roundtrip": (FQ.report_sink_roundtrip, RQ.REVENUE_BY_ENGINE_KEYWORD_SQL),
     "dated_report_publish": (FQ.dated_report_publish, RQ.REVENUE_BY_ENGINE_KEYWORD_SQL),
     "bad_amount_quarantine": (FQ.bad_amount_quarantine, FQ.BAD_AMOUNT_QUARANTINE_SQL),
