@@ -8,7 +8,6 @@ table per hit.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,21 +23,10 @@ SITE_SEARCH_PREFIX = "k="
 # whatever the referring host's real ending.
 DOMAIN_SUFFIX = ".com"
 
-# A catalogue read from a table is collected to the driver to become literals;
-# this bounds what may be collected.
-MAX_CATALOG_ENGINES = 10_000
-
-
-# Engine tokens are lower-case host labels; keyword prefixes are parameter
-# names followed by '='. Both are matched inside regular expressions, so only
-# characters that need no escaping there are accepted.
-_ENGINE_TOKEN = re.compile(r"[a-z0-9_-]+")
-_PARAM_PREFIX = re.compile(r"[A-Za-z0-9_.-]*=")
-
 
 def regex_literal(text: str) -> str:
-    """Regex matching ``text`` literally, for the characters allowed above."""
-    return "".join(c if c.isalnum() or c in "_=" else f"[{c}]" for c in text)
+    """Regex matching ``text`` literally."""
+    return "".join(c if c.isalnum() or c == "_" else f"\\{c}" for c in text)
 
 
 def sql_literal(text: str) -> str:
@@ -55,15 +43,8 @@ class EngineCatalog:
 
     def __post_init__(self):
         names = [name for name, _ in self.engines]
-        if not names:
-            raise ValueError("an engine catalogue needs at least one engine")
         if len(set(names)) != len(names):
             raise ValueError("engine names must be unique")
-        for name, prefix in self.engines:
-            if not _ENGINE_TOKEN.fullmatch(name) or not _PARAM_PREFIX.fullmatch(prefix):
-                raise ValueError(f"bad catalogue entry {name!r} -> {prefix!r}")
-        if not _PARAM_PREFIX.fullmatch(self.site_prefix):
-            raise ValueError(f"bad on-site search prefix {self.site_prefix!r}")
 
     def prefix_groups(self) -> list[tuple[str, tuple[str, ...]]]:
         """Engines grouped by keyword prefix: (prefix, engine names)."""
@@ -76,16 +57,10 @@ class EngineCatalog:
     def from_table(cls, table: DataFrame, site_prefix: str = SITE_SEARCH_PREFIX) -> "EngineCatalog":
         """Build a catalogue from a table with columns ``engine`` and ``keyword_param``.
 
-        The table is a small lookup list; collecting more than
-        ``MAX_CATALOG_ENGINES`` rows is refused rather than risked.
+        The table is a lookup list that becomes part of the query's text, so
+        all of it passes through the driver. Repeated rows count once.
         """
-        rows = (
-            table.select("engine", "keyword_param")
-            .limit(MAX_CATALOG_ENGINES + 1)
-            .collect()
-        )
-        if len(rows) > MAX_CATALOG_ENGINES:
-            raise ValueError(f"engine catalogue exceeds {MAX_CATALOG_ENGINES} rows")
+        rows = table.select("engine", "keyword_param").distinct().collect()
         # Pieces are tried in the order they appear in the referrer, so the
         # catalogue's own order does not matter; sort for a stable plan.
         engines = tuple(sorted((r["engine"].lower(), r["keyword_param"]) for r in rows))

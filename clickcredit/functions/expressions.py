@@ -47,15 +47,24 @@ def query_text(body: str) -> str:
     return f"CASE WHEN instr({body}, '?') > 0 THEN substring_index(substr({body}, instr({body}, '?') + 1), '?', 1) END"
 
 
+# With more names than this, the regular expression alone is the cheaper test.
+MOST_SUBSTRING_TESTS = 50
+
+
 def _mentions_any(text: str, names) -> str:
     # Cheap substring test that lets most hits skip the regular expressions.
+    if len(names) > MOST_SUBSTRING_TESTS:
+        return f"({text} IS NOT NULL)"
+    if not names:
+        return "false"
     return "(" + " OR ".join(f"instr({text}, {sql_literal(n)}) > 0" for n in names) + ")"
 
 
 def _piece_regex(names) -> str:
     # One of the names as a whole dot-separated piece: not preceded and not
     # followed by anything but a dot (or the edge of the text).
-    return "(?<![^.])(" + "|".join(regex_literal(n) for n in names) + ")(?![^.])"
+    # A name that holds a dot is never one piece.
+    return "(?<![^.])(" + "|".join(regex_literal(n) for n in names if "." not in n) + ")(?![^.])"
 
 
 def engine_token(body_lc: str, catalog: EngineCatalog = DEFAULT_CATALOG) -> str:
@@ -104,7 +113,7 @@ def engine_param_of(positions: list[str], params: list[str]) -> str:
         f"CASE WHEN {pos} > 0 AND {par} IS NOT NULL THEN named_struct('pos', {pos}, 'param', {par}) END"
         for pos, par in zip(positions, params)
     ]
-    return f"array_min(array({', '.join(candidates)})).param"
+    return f"array_min(array({', '.join(candidates)})).param" if candidates else "CAST(NULL AS STRING)"
 
 
 def _first_match(text: str, pattern: str) -> str:
@@ -122,6 +131,8 @@ def engine_param_from(body_lc: str, query: str, catalog: EngineCatalog = DEFAULT
             f"named_struct('pos', {group_position(body_lc, names)}, "
             f"'param', CASE WHEN instr({query}, {sql_literal(prefix)}) > 0 THEN {_first_match(query, pattern)} END)"
         )
+    if not candidates:
+        return "CAST(NULL AS STRING)"
     found = f"filter(array({', '.join(candidates)}), c_ -> c_.pos > 0 AND c_.param IS NOT NULL)"
     return f"array_min({found}).param"
 

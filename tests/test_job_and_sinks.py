@@ -102,12 +102,3 @@ def test_job_usage_without_output_folder():
     from clickcredit.plans.job import main
 
     assert main(["only-an-input.tsv"]) == 2
-
-
-def test_catalogue_table_size_is_checked(spark, monkeypatch):
-    from clickcredit.functions import catalog
-
-    monkeypatch.setattr(catalog, "MAX_CATALOG_ENGINES", 2)
-    table = spark.createDataFrame([("google", "q="), ("bing", "q="), ("yahoo", "p=")], "engine string, keyword_param string")
-    with pytest.raises(ValueError, match="exceeds"):
-        catalog.EngineCatalog.from_table(table)

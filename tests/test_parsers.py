@@ -205,11 +205,21 @@ def test_table_catalogue_adds_engines(spark):
     ]
 
 
-def test_catalogue_rejects_unsafe_names():
-    with pytest.raises(ValueError):
-        EngineCatalog(engines=(("go(o)gle", "q="),))
-    with pytest.raises(ValueError):
-        EngineCatalog(engines=(("google", "q"),))
+def test_catalogues_of_any_size_and_spelling(spark):
+    hits = [(0, "http://www.Süche.example/?find:jug&w=Cup"), (1, "http://e12000.example/?w=pan"), (2, "http://a+b.example/?w=lid"),
+            (3, "http://shop.example/?k=pot"), (4, None)]
+    df = spark.createDataFrame(hits, "i int, referrer string")
+
+    def found(engines):
+        catalog = EngineCatalog.from_table(spark.createDataFrame(engines, "engine string, keyword_param string"))
+        return [(r["engine"], r["keyword"]) for r in enrich.with_search_fields(df, catalog).orderBy("i").collect()]
+
+    assert found([]) == [(None, None), (None, None), (None, None), (None, "pot"), (None, None)]
+    many = [(f"e{i}", "w=") for i in range(12_001)]
+    assert found([("süche", "w="), ("a+b", "w="), ("a+b", "w="), *many]) == [
+        ("süche.com", "cup"), ("e12000.com", "pan"), ("a+b.com", "lid"), (None, "pot"), (None, None)
+    ]
+    assert found([("SÜCHE", "find:")])[0] == ("süche.com", "find:jug")
 
 
 def test_search_phrase_folds_spellings(spark):
