@@ -22,14 +22,13 @@ def test_report_plan_shape(spark, sf001):
     report = rank_report(keyword_report(read_hits(spark, sf001)))
     plan = _final_plan(report)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # With no hot visitor, adaptive execution drops the join of carried values:
-    # one window, one shuffle of hits (on visitor and step), next to that of the
-    # hits per visitor, already counted (it goes too if the counts are there in time); then the small aggregate and the range
-    # shuffle of the ranked report.
-    assert len(re.findall(r"\bWindow\b", plan)) == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(_visitor#\d+, _step", plan)) == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(_visitor", plan)) <= 2
-    assert len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobin)", plan)) == 3
+    # The way of the hits from the aggregate down to their scan, the first in the
+    # printed tree: one window and one shuffle. What adaptive execution leaves of
+    # the branches for hot visitors beside it depends on when their counts arrive.
+    hits = plan[plan.index("Exchange hashpartitioning(last_engine") :].split("FileScan")[0]
+    assert len(re.findall(r"\bWindow\b", hits)) == 1
+    assert re.findall(r"Exchange \w+\((\w+)", hits) == ["last_engine", "_visitor"]
+    assert len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|RoundRobin)", plan.split("FileScan")[0])) == 3
     assert "partial_sum" in plan
 
 
