@@ -1,11 +1,10 @@
-"""Links between nearly equal vectors of a label, by nearest-neighbour descent.
+"""Links between nearly equal vectors of a label, by comparing all pairs.
 
-Tight groups are bundled first: if all members lie within half the linking
-angle of one vector, they are all linked, however many there are, and one
-vector stands for them. A neighbour graph over these is refined by comparing
-neighbours of neighbours; a list that is full of links grows. The recall is
-audited against a full search for a sample until it suffices, and the links
-of single vectors are counted in double precision.
+The vectors of a label are dealt into blocks, and every two blocks are compared
+in a task of their own, in double precision. So no link is missed, however rare
+or many they are. A task returns each vector's number of links and the smallest
+vector it reaches, never the pairs, which may be as many as the square of a
+group's vectors.
 """
 
 from __future__ import annotations
@@ -20,16 +19,10 @@ from pyspark.sql import functions as F
 from clickcredit.llm.components import components
 from clickcredit.llm.tables import written
 
-LIST_SIZE = 8  # neighbours per vector at first
-GROUP_SIZE = 256  # vectors that are compared with one another at once
-SIGNATURE_BITS = 12
-BUNDLE_ROUNDS = 2
-AUDIT_SIZE = 256
-ENOUGH_RECALL = 0.99
-MOST_ROUNDS = 12
-SLACK = 1e-6  # radians within which an angle may be rounded
-
-EDGE = "a bigint, b bigint, angle double"
+# A block holds this many times the root of its group's vectors: tasks and copies both grow slowly.
+BLOCK_ROOTS = 32
+BLOCK_BYTES = 64_000_000
+STRIP = 512  # vectors that are compared with a block at once
 
 
 def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -38,10 +31,6 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _angle(cosine: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosine, -1, 1))
-
-
 def _valid(vectors: DataFrame) -> DataFrame:
     """Vectors that can link: a group per label and length, and their numbers as bytes."""
 
@@ -60,168 +49,45 @@ def _valid(vectors: DataFrame) -> DataFrame:
     return valid.select("node", F.struct("label", "size").alias("group"), "vector")
 
 
-def _signed(table: DataFrame, seed: int) -> DataFrame:
-    """Add ``signature``: the side of random planes on which a vector lies."""
-    columns = [c for c in table.columns if c != "signature"]
+def _tiles(vectors: DataFrame) -> DataFrame:
+    """Deal each group into blocks, and copy every block to a tile (i, j) for each block, its own included."""
+    fill = F.count("*") * F.first("group.size") * 8 / BLOCK_BYTES
+    blocks = vectors.groupBy("group").agg(F.ceil(F.greatest(F.sqrt(F.count("*")) / BLOCK_ROOTS, fill)).alias("blocks"))
+    dealt = vectors.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    copied = dealt.withColumn("against", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    return copied.select("group", F.least("block", "against").alias("i"), F.greatest("block", "against").alias("j"), "block", "node", "vector")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signs = []
-            for packed in batch.column(columns.index("vector")).to_pylist():
-                row = np.frombuffer(packed, np.float64)
-                if len(row) not in planes:
-                    planes[len(row)] = np.random.default_rng([seed, len(row)]).normal(size=(len(row), SIGNATURE_BITS))
-                signs.append(int(((row @ planes[len(row)]) > 0) @ (1 << np.arange(SIGNATURE_BITS))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(signs, pa.int32())], names=[*columns, "signature"])
 
-    planes: dict[int, np.ndarray] = {}
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.select(columns).schema)
-    return table.select(columns).mapInArrow(run, schema + ", signature int")
+def _links(tiles: DataFrame, cosine: float) -> DataFrame:
+    """Compare all pairs of each tile's two blocks.
 
-
-def _pair_angles(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Angles of the pairs (a, b)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-                cosines = [float(x @ y / np.sqrt((x @ x) * (y @ y))) for x, y in ((np.frombuffer(p), np.frombuffer(q)) for p, q in zip(left, right, strict=True))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(_angle(np.array(cosines)))], names=["a", "b", "angle"])
-
-    sides = [vectors.select(F.col("node").alias(k), F.col("vector").alias(f"vector_{k}")) for k in ("a", "b")]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "vector_a", "vector_b").mapInArrow(run, EDGE)
-
-
-def _bundled(vectors: DataFrame, half: float) -> tuple[DataFrame, DataFrame]:
-    """Bundle tight groups: the vectors that stand for them, and (node, center) of all.
-
-    Standing vectors have a ``radius`` that holds all their members.
+    Returns (node, n, root) for vectors with links in a tile: how many, and the
+    smallest vector of the tile that they reach.
     """
-    standing = vectors.withColumn("radius", F.lit(0.0))
-    centers = vectors.select("node", F.col("node").alias("center"))
-    for seed in range(BUNDLE_ROUNDS):
-        signed = written(_signed(standing, seed), "signed")
-        hubs = signed.groupBy("group", "signature").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-        near = signed.join(hubs, ["group", "signature"]).where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-        reach = _pair_angles(near, signed).join(signed.select(F.col("node").alias("a"), "radius"), "a").withColumn("reach", F.col("angle") + F.col("radius"))
-        merged = written(reach.where(F.col("reach") <= half - SLACK).select("a", "b", "reach"), "merged")
-        radii = merged.groupBy(F.col("b").alias("node")).agg(F.max("reach").alias("reach"))
-        standing = signed.join(merged.select(F.col("a").alias("node")), "node", "left_anti").join(radii, "node", "left")
-        standing = standing.select("node", "group", "vector", F.greatest("radius", F.coalesce("reach", F.lit(0.0))).alias("radius"))
-        centers = centers.join(merged.select(F.col("a").alias("center"), F.col("b").alias("next")), "center", "left").select("node", F.coalesce("next", "center").alias("center"))
-    return written(standing, "standing"), written(centers, "centers")
-
-
-def _nearest(grouped: DataFrame, keys: list[str]) -> DataFrame:
-    """Compare the vectors of each group; each keeps its nearest ``size`` others."""
-
-    def run(table: pa.Table) -> pa.Table:
-        nodes, sizes = table["node"].to_numpy(), table["size"].to_numpy()
-        nodes, first = np.unique(nodes, return_index=True)
-        unit = _unit(table["vector"].take(pa.array(first)))
-        cosines = unit @ unit.T
-        np.fill_diagonal(cosines, -2)
-        most = min(len(nodes) - 1, int(sizes.max()))
-        order = np.argsort(-cosines, axis=1)[:, :most]
-        keep = np.arange(most) < sizes[first][:, None]
-        at = np.repeat(np.arange(len(nodes)), most).reshape(order.shape)[keep]
-        return pa.table({"a": nodes[at], "b": nodes[order[keep]], "angle": _angle(cosines[at, order[keep]])})
-
-    return grouped.select(*keys, "node", "size", "vector").groupBy(*keys).applyInArrow(run, EDGE)
-
-
-def _neighbour_graph(standing: DataFrame, angle: float) -> DataFrame:
-    """Edges (a, b, angle) between standing vectors of a group whose members may link."""
-    radii = standing.select("node", "radius")
-    limit = F.lit(angle + SLACK)
-    sized = standing.withColumn("size", F.lit(LIST_SIZE))
-    # Start from vectors on the same side of random planes, dealt into groups of bounded size.
-    starts = None
-    counts = standing.groupBy("group").agg(F.count("*").alias("n"))
-    for seed in (11, 12):
-        # As many planes as cut a group into about GROUP_SIZE / 2 vectors each.
-        planes = F.least(F.lit(SIGNATURE_BITS), F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / (GROUP_SIZE // 2)))))
-        dealt = _signed(standing.drop("radius"), seed).join(counts, "group").withColumn("side", F.col("signature") % F.pow(F.lit(2), planes).cast("int"))
-        within = dealt.groupBy("group", "side").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks"))
-        dealt = dealt.join(within, ["group", "side"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("size", F.lit(LIST_SIZE))
-        found = _nearest(dealt, ["group", "side", "block"])
-        starts = found if starts is None else starts.unionByName(found)
-
-    def best(edges: DataFrame, lists: DataFrame) -> DataFrame:
-        """The nearest ``size`` neighbours of every vector."""
-        ranked = edges.distinct().groupBy("a").agg(F.array_sort(F.collect_set(F.struct("angle", "b"))).alias("near"))
-        cut = ranked.join(lists.select(F.col("node").alias("a"), "size"), "a").select("a", F.explode(F.slice("near", F.lit(1), F.col("size"))).alias("e"))
-        return written(cut.select("a", F.col("e.b").alias("b"), F.col("e.angle").alias("angle")), "graph")
-
-    def linking(edges: DataFrame) -> DataFrame:
-        joined = edges.join(radii.select(F.col("node").alias("a"), F.col("radius").alias("ra")), "a").join(radii.select(F.col("node").alias("b"), F.col("radius").alias("rb")), "b")
-        return joined.where(F.col("angle") <= limit + F.col("ra") + F.col("rb")).select("a", "b", "angle")
-
-    graph = best(starts, sized)
-    truth = None
-    for _ in range(MOST_ROUNDS):
-        both = graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).unionByName(standing.select(F.col("node").alias("a"), F.col("node").alias("b"))).distinct()
-        fans = both.groupBy("a").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks"))
-        around = both.join(fans, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks")))
-        around = around.select(F.col("a").alias("through"), "block", F.col("b").alias("node")).join(sized.select("node", "size", "vector"), "node")
-        graph = best(graph.unionByName(_nearest(around, ["through", "block"])), sized)
-        links = written(linking(graph), "links")
-        # A list whose every place is a link may have lost some: it grows.
-        full = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n"))
-        saturated = F.coalesce(F.col("n") >= F.col("size"), F.lit(False))
-        sized = written(sized.join(full, "node", "left").withColumn("grown", saturated).withColumn("size", F.when(saturated, F.col("size") * 2).otherwise(F.col("size"))).drop("n"), "lists")
-        grown, sized = sized.where("grown").count(), sized.drop("grown")
-        truth = truth or written(linking(_audit(standing)), "audit")
-        known = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-        found, there = truth.join(known, ["a", "b"], "left_semi").count(), truth.count()
-        if found >= ENOUGH_RECALL * there and grown == 0:
-            break
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "angle").dropDuplicates(["a", "b"])
-
-
-def _audit(standing: DataFrame) -> DataFrame:
-    """All angles between a sample of AUDIT_SIZE vectors and every vector of their groups, up to a right angle."""
-    sample = standing.orderBy(F.xxhash64("node")).limit(AUDIT_SIZE).select("node", "group", "vector").collect()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = np.array([(g["label"], g["size"]) for g in batch.column(1).to_pylist()]).reshape(-1, 2)
-            nodes = batch.column(0).to_numpy()
-            for row in sample:
-                same = np.flatnonzero((groups == (row.group.label, row.group.size)).all(axis=1) & (nodes != row.node))
-                if len(same):
-                    one = np.frombuffer(bytes(row.vector))
-                    angles = _angle(_unit(batch.column(2).take(pa.array(same))) @ (one / np.linalg.norm(one)))
-                    near = angles < np.pi / 2
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(near.sum(), row.node)), pa.array(nodes[same][near]), pa.array(angles[near])], names=["a", "b", "angle"])
-
-    return standing.select("node", "group", "vector").mapInArrow(run, EDGE)
-
-
-def _single_links(pairs: DataFrame, centers: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
-    """For bundles that link in part: each member's links into the other bundle, (node, other, n)."""
 
     def run(table: pa.Table) -> pa.Table:
-        side = table["side"].to_numpy()
-        unit, nodes = _unit(table["vector"]), table["node"].to_numpy()
-        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        linked = unit[left] @ unit[right].T >= cosine
-        n = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
-        ends = np.concatenate([left, right])
-        a, b = table["a"][0].as_py(), table["b"][0].as_py()
-        other = np.where(side[ends] == 0, b, a)
-        return pa.table({"node": nodes[ends][n > 0], "other": other[n > 0], "n": n[n > 0]})
-
-    blocks = centers.groupBy("center").agg(F.ceil(F.count("*") / 2000).alias("blocks"))
-    members = centers.join(blocks, "center").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).join(vectors.select("node", "vector"), "node")
-    dealt = []
-    for side, own, other in ((0, "a", "b"), (1, "b", "a")):
-        mine = pairs.join(members.withColumnRenamed("center", own), own).join(blocks.select(F.col("center").alias(other), F.col("blocks").alias("across")), other)
-        mine = mine.withColumn("against", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("across") - 1)))
-        first, second = (F.col("block"), F.col("against")) if side == 0 else (F.col("against"), F.col("block"))
-        dealt.append(mine.select("a", "b", first.alias("i"), second.alias("j"), F.lit(side).alias("side"), "node", "vector"))
-    return dealt[0].unionByName(dealt[1]).groupBy("a", "b", "i", "j").applyInArrow(run, "node bigint, other bigint, n bigint")
+        table = table.sort_by("node")
+        i, j, nodes, unit = table["i"][0].as_py(), table["j"][0].as_py(), table["node"].to_numpy(), _unit(table["vector"])
+        left, right = (np.flatnonzero(table["block"].to_numpy() == k) for k in (i, j))
+        n, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for start in range(0, len(left), STRIP):
+            rows = left[start : start + STRIP]
+            others = right[start:] if i == j else right
+            linked = unit[rows] @ unit[others].T >= cosine
+            if i == j:  # each pair once, none with itself
+                linked = np.triu(linked, 1)
+            n[rows] += linked.sum(axis=1)
+            n[others] += linked.sum(axis=0)
+            for k in np.flatnonzero(linked.any(axis=1)):
+                reached = root[others[linked[k]]]
+                if (reached != root[rows[k]]).any():
+                    merged = np.zeros(len(nodes), bool)
+                    merged[reached] = merged[root[rows[k]]] = True
+                    root[merged[root]] = merged.argmax()
+        some = n > 0
+        return pa.table({"node": nodes[some], "n": n[some], "root": nodes[root[some]]})
+
+    return tiles.groupBy("group", "i", "j").applyInArrow(run, "node bigint, n bigint, root bigint")
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -234,27 +100,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     with nothing; so do vectors of different length. Rows that repeat a vec_id
     count as one vector. Other columns are not read.
     """
-    angle = float(np.arccos(cosine))
-    valid = written(_valid(vectors), "vectors")
-    standing, centers = _bundled(valid, angle / 2)
-    sizes = centers.groupBy("center").agg(F.count("*").alias("members"))
-    radii = standing.select("node", "radius")
-    near = _neighbour_graph(standing, angle)
-    near = near.join(radii.select(F.col("node").alias("a"), F.col("radius").alias("ra")), "a").join(radii.select(F.col("node").alias("b"), F.col("radius").alias("rb")), "b")
-    near = written(near.select("a", "b", (F.col("angle") + F.col("ra") + F.col("rb") <= angle - SLACK).alias("whole")), "near")
-
-    whole = near.where("whole")
-    both = whole.select("a", "b").unionByName(whole.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    across = both.join(sizes.withColumnRenamed("center", "b"), "b").groupBy(F.col("a").alias("center")).agg(F.sum("members").alias("across"))
-    single = written(_single_links(near.where("not whole").select("a", "b"), centers, valid, cosine), "single")
-    alone = single.groupBy("node").agg(F.sum("n").alias("alone"))
-
-    ends = whole.select("a", "b").unionByName(single.join(centers, "node").select(F.col("center").alias("a"), F.col("other").alias("b")))
-    joined = components(ends, "a", "b").withColumnRenamed("node", "center")
-    linked = centers.join(sizes, "center").join(across, "center", "left").join(alone, "node", "left").join(joined, "center", "left")
-    linked = linked.select("node", (F.col("members") - 1 + F.coalesce("across", F.lit(0)) + F.coalesce("alone", F.lit(0))).alias("n_links"), F.coalesce("component", "center").alias("component"))
-    linked = written(linked, "linked")
-    lowest = linked.groupBy("component").agg(F.min("node").alias("component_id"))
-    result = vectors.select(F.col("vec_id").cast("bigint")).join(linked.join(lowest, "component").withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    links = written(_links(_tiles(written(_valid(vectors), "vectors")), cosine), "links")
+    linked = links.groupBy("node").agg(F.sum("n").alias("n_links")).join(components(links, "node", "root"), "node")
+    linked = linked.select(F.col("node").alias("vec_id"), "n_links", F.col("component").alias("component_id"))
+    result = vectors.select(F.col("vec_id").cast("bigint")).join(linked, "vec_id", "left")
     result = result.select("vec_id", F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

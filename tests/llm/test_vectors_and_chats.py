@@ -24,12 +24,22 @@ def test_links_equal_all_pairs(spark):
         reach = np.minimum(reach, np.where(linked, reach, 500).min(axis=1))
     odd = [(900, None, 0), (901, [0.0] * 16, 0), (902, [float("nan")] * 16, 0), (903, [None] * 16, 0), (904, rows[0][1], None), (905, rows[0][1][:3], 0)]
     found = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
-    counts = np.array([found[i].n_links for i in range(500)])
-    assert (counts <= linked.sum(axis=1)).all() and counts.sum() >= 0.98 * linked.sum()
-    assert np.mean([found[i].component_id == reach[i] for i in range(500)]) > 0.98
+    assert [(found[i].n_links, found[i].component_id) for i in range(500)] == list(zip(linked.sum(axis=1), reach, strict=True))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906))
 
 
+def test_few_links_among_unrelated_vectors(spark):
+    draw = np.random.default_rng(9)
+    unit = draw.normal(size=(6000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    for k in range(300):  # pairs (k, 300 + k) at a cosine of 0.94
+        aside = unit[300 + k] - unit[300 + k] @ unit[k] * unit[k]
+        unit[300 + k] = 0.94 * unit[k] + np.sqrt(1 - 0.94**2) * aside / np.linalg.norm(aside)
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(unit.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(rows).collect()}
+    assert found == {i: (int(i < 600), i - 300 if 300 <= i < 600 else i) for i in range(6000)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(5, 5), (None, 3), (200, 200), (21, 20), (20, 21)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
