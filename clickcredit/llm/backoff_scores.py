@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm.words import SPACED, hash_shingles, hash_words, utf8_column
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 6_000_000
 

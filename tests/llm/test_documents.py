@@ -78,17 +78,17 @@ def test_benchmark_matches(spark):
 
 def test_backoff_scores_equal_counting(spark, corpus):
     texts = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for i, t, *_ in corpus}
-    own = {i: collections.Counter([(w,) for w in t] + list(zip(t, t[1:], strict=False))) for i, t in texts.items()}
+    own = {i: collections.Counter(tuple(t[k : k + n]) for n in (1, 2, 3) for k in range(len(t) - n + 1)) for i, t in texts.items()}
     total = sum(own.values(), collections.Counter())
     n = sum(map(len, texts.values()))
     for row in backoff_scores(spark.createDataFrame(corpus, SCHEMA)).collect():
         t, c, expected = texts[row.doc_id], own[row.doc_id], 0.0
-        for k, w in enumerate(t):
-            pair = (t[k - 1], w)
-            if k and total[pair] > c[pair]:
-                expected += math.log((total[pair] - c[pair]) / (total[pair[:1]] - c[pair[:1]]))
-            else:
-                expected += math.log(max(0.5, total[(w,)] - c[(w,)]) / n) + (math.log(0.4) if k else 0)
+        for k in range(len(t)):
+            longest = min(k + 1, 3)
+            grams = [tuple(t[k + 1 - size : k + 1]) for size in range(longest, 0, -1)]
+            gram = next((g for g in grams if total[g] > c[g]), grams[-1])
+            context = total[gram[:-1]] - c[gram[:-1]] if len(gram) > 1 else n
+            expected += math.log(max(0.5, total[gram] - c[gram]) / context) + (longest - len(gram)) * math.log(0.4)
         assert row.n_words == len(t) and row.log_score == pytest.approx(expected)
 
 
