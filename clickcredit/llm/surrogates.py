@@ -18,11 +18,11 @@ from clickcredit.llm.tables import written
 WORD = r"\p{L}\p{N}"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Г-жа|Госпожа"
 MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|Г-н|Господин"
-CREDENTIAL = r"(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?"
+CREDENTIAL = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?"
 
 PATTERNS = {
     "email": rf"(?<![{WORD}._%+-])[{WORD}._%+-]++@[{WORD}-]+(?:\.[{WORD}-]+)+",
-    "credential": rf"(?<![{WORD}])(?:{CREDENTIAL}[A-Za-z0-9+/_-]{{8,}}|AKIA[0-9A-Z]{{16}}|[0-9a-f]{{32,}})(?![{WORD}])",
+    "credential": rf"(?<![{WORD}])(?:{CREDENTIAL}[A-Za-z0-9+/_-]{{8,}}|AKIA[0-9A-Z]{{16}}|[0-9a-fA-F]{{32,}})(?![{WORD}])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\p{L}\p{N}])(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
     "address": r"(?<![\p{L}\p{N}.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\p{L}\p{N}]|\.\d)",
     "number": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\p{N}])",
@@ -55,7 +55,8 @@ def _surrogate(value: Column, kind: Column, seed: Column, tries: Column) -> Colu
     front = F.length(F.regexp_extract(value, KEPT_FRONT, 0))
     end = F.length(value) - F.length(F.regexp_extract(value, KEPT_END, 0))
     body = F.substring(value, front + 1, F.length(value))
-    is_hex = (kind == "credential") & body.rlike("^[0-9a-f]+$")
+    is_hex = (kind == "credential") & body.rlike("^[0-9a-fA-F]+$")
+    all_capitals = body.rlike("[A-F]") & (F.upper(body) == body)
     # The last letter of the given name in "title given family".
     given = F.when(value.rlike(r"^\S+ \S+ \S+$"), F.length(value) - F.length(F.substring_index(value, " ", -1)) - 1)
 
@@ -71,7 +72,8 @@ def _surrogate(value: Column, kind: Column, seed: Column, tries: Column) -> Colu
             new = F.when((i == given) & value.rlike(rf"^(?:{titles})\b"), ending).otherwise(new)
         new = F.when(F.lower(old) == old, new).otherwise(F.upper(new))
         new = F.when(old.rlike("[0-9]"), F.pmod(number, F.lit(10)).cast("string")).otherwise(new)
-        new = F.when(is_hex, _pick(HEX, number)).otherwise(new)
+        digit = _pick(HEX, number)
+        new = F.when(is_hex, F.when(all_capitals | (F.lower(old) != old), F.upper(digit)).otherwise(digit)).otherwise(new)
         return F.when((i <= front) | (i > end), old).otherwise(new)
 
     def octet(part: Column, i: Column) -> Column:

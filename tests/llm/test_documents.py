@@ -123,6 +123,17 @@ def test_surrogates_keep_shape_and_identity(spark):
     assert re.search(r"Mrs\. \w+a \w+", new[1])
 
 
+def test_secrets_in_capitals_are_replaced(spark):
+    # The secrets are made up for the test.
+    secrets = ["9233A8EC51B04D7F", "0F1E2D3C4B5A69788796A5B4C3D2E1F0", "Zx81_QwErTy"]
+    texts = [f'TOKEN = "{secrets[0]}"', f"key {secrets[1]} end", f"Api_Key: {secrets[2]}", f'token = "{secrets[0].lower()}"']
+    rows = with_surrogates(spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA), "key").orderBy("doc_id").collect()
+    new = [r.text for r in rows]
+    assert [r.replaced for r in rows] == [1] * 4 and not any(s in t for s in secrets for t in new)
+    assert re.fullmatch(r'TOKEN = "[0-9A-F]{16}"', new[0]) and re.fullmatch("key [0-9A-F]{32} end", new[1]) and new[2].startswith("Api_Key: ")
+    assert new[3] == new[0].lower()
+
+
 def test_surrogates_of_a_crowded_range_stay_distinct(spark):
     values = [f"10.{a}.{b}.{c}" for a in range(8) for b in range(8) for c in range(8)]
     rows = surrogate_table(spark.createDataFrame([(v,) for v in values], "value string"), "key").collect()
