@@ -40,6 +40,17 @@ def test_few_links_among_unrelated_vectors(spark):
     assert found == {i: (int(i < 600), i - 300 if 300 <= i < 600 else i) for i in range(6000)}
 
 
+def test_a_wide_group_has_all_its_links(spark):
+    draw = np.random.default_rng(10)
+    aside = draw.normal(size=(17_000, 32))
+    aside[:, 0] = 0
+    vectors = 0.15 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors[:, 0] = 1
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    found = similar_vectors(rows).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(r) for r in found] == [(16_999, 0, 17_000)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(5, 5), (None, 3), (200, 200), (21, 20), (20, 21)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
