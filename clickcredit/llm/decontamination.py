@@ -1,9 +1,10 @@
 """Benchmark passages inside documents, by greedy string tiling.
 
 Runs of five words that a document shares with a benchmark item are seeds. For
-each pair that shares enough of them, the longest common run of words is marked
-again and again, never using a word twice, so an item whose parts come in
-another order, or with a few words changed, still counts as covered.
+each pair that shares one, the longest common run of words is marked
+again and again, never using a word twice, and then the runs of two words or
+more near these. So an item whose parts come in another order, or with a few
+words changed, still counts as covered.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from clickcredit.llm.words import ALPHANUMERIC, hash_shingles, hash_words, utf8_column
 
 SEED_WORDS = 5
+SHORT_WORDS = 2  # the least run that counts near a longer one
 FILTER_BITS = 24  # one bit for each value of a seed's first 24 bits: 2 MB, whatever the benchmark's size
 BITMAP_ROW = 32768  # bits in a row of Spark's bitmap aggregate
 
@@ -58,6 +60,20 @@ def tile(item: np.ndarray, document: np.ndarray, least: int = SEED_WORDS) -> lis
     return tiles
 
 
+def tile_with_gaps(item: np.ndarray, document: np.ndarray) -> list[tuple[int, int, int]]:
+    """Tiles of at least SEED_WORDS words, then shorter ones no further from these than the item is long."""
+    tiles = tile(item, document)
+    free, near = np.ones(len(item), bool), np.zeros(len(document), bool)
+    for _, b, length in tiles:
+        near[max(0, b - len(item)) : b + length + len(item)] = True
+    for a, b, length in tiles:
+        free[a : a + length] = near[b : b + length] = False
+    if not tiles or not free.any():
+        return tiles
+    # Words out of reach get numbers that match nothing on the other side.
+    return tiles + tile(np.where(free, item, np.uint64(0)), np.where(near, document, np.uint64(1)), SHORT_WORDS)
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """Which values the first bits of the benchmark's seeds take; at most 512 rows are fetched."""
     slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
@@ -83,11 +99,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
         for batch in batches:
             words, rows = _words(batch.column(1))
             seeds, owners = hash_shingles(words, rows, SEED_WORDS, whole_short=False)
-            sizes = pa.array(np.diff(rows)[owners], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(seeds.view(np.int64)), sizes], names=["item_id", "seed", "n_words"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(seeds.view(np.int64))], names=["item_id", "seed"])
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").alias("item_text")).dropna()
-    seeds = items.mapInArrow(item_seeds, "item_id bigint, seed bigint, n_words int")
+    seeds = items.mapInArrow(item_seeds, "item_id bigint, seed bigint")
     bits = documents.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
 
     def document_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +115,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text")).dropna()
     shared = texts.mapInArrow(document_seeds, "doc_id bigint, seed bigint").distinct().join(seeds, "seed")
-    # Each seed covers five words of the item at most, so fewer can't reach the threshold.
-    pairs = shared.groupBy("doc_id", "item_id").agg(F.count("*").alias("seeds"), F.min("n_words").alias("n_words")).where(F.col("seeds") * SEED_WORDS >= coverage * F.col("n_words"))
+    # One seed is enough: changed words can leave a short item no more than that.
+    pairs = shared.select("doc_id", "item_id").distinct()
     wanted = pairs.join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
 
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +126,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
                 document, _ = _words(batch.column(1).slice(k, 1))
                 for item in batch.column(2)[k].as_py():
                     words, _ = _words(pa.array([item["item_text"]]))
-                    tiles = tile(words, document)
+                    tiles = tile_with_gaps(words, document)
                     covered = sum(length for _, _, length in tiles) / max(1, len(words))
                     if covered >= coverage:
                         first, last = min(b for _, b, _ in tiles), max(b + length for _, b, length in tiles) - 1

@@ -76,6 +76,17 @@ def test_benchmark_matches(spark):
     assert benchmark_matches(documents.limit(0), items).count() == 0 == benchmark_matches(documents, items.limit(0)).count()
 
 
+def test_short_items_with_a_changed_word_match(spark):
+    draw = np.random.default_rng(3)
+    item, other = [f"i{k}" for k in range(20)], words(draw, 300)
+    # Corrupted on purpose for the test: the fifth word from the start, from the end, and both.
+    changed = [[f"x{k}" if k in places else w for k, w in enumerate(item)] for places in ((4,), (15,), (4, 15))]
+    apart = item[:5] + other[:100] + [w for k in range(5, 20, 2) for w in [*item[k : k + 2], "x"]]
+    texts = [" ".join(other[:60] + c + other[60:]) for c in changed] + [" ".join(apart)]
+    found = benchmark_matches(spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.coverage, r.n_tiles, r.first_word, r.last_word) for r in found.collect()} == {(0, 0.95, 2, 60, 79), (1, 0.95, 2, 60, 79), (2, 0.9, 3, 60, 79)}
+
+
 def test_backoff_scores_equal_counting(spark, corpus):
     texts = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for i, t, *_ in corpus}
     own = {i: collections.Counter(tuple(t[k : k + n]) for n in (1, 2, 3) for k in range(len(t) - n + 1)) for i, t in texts.items()}
