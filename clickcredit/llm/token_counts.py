@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcredit.llm.tokens import encoder, read_vocabulary
+from clickcredit.llm.tokens import encode, encoder, read_vocabulary
 
 LEAF_CHARS = 512
 # A space between two letters: the cut is before the space, which belongs to the second word.
@@ -43,7 +43,7 @@ class CountTree:
         self.encoded = 0  # characters encoded for edits
 
     def _count(self, text: str) -> int:
-        return len(self.encoding.encode_to_numpy(text, disallowed_special=()))
+        return len(encode(self.encoding, text))
 
     @property
     def tokens(self) -> int:

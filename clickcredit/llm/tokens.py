@@ -31,14 +31,14 @@ def _byte_of_symbol() -> dict[str, int]:
 
 @functools.cache
 def encoder(vocabulary: bytes) -> tiktoken.Encoding:
-    """Encoder with the same ids as the tokenizer file; special tokens' names are ordinary text."""
+    """Encoder with the same ids as the tokenizer file, whose added tokens are one id each wherever a text names them."""
     parsed = json.loads(vocabulary)
-    special = {token["content"] for token in parsed.get("added_tokens", ())}
+    special = {token["content"]: token["id"] for token in parsed.get("added_tokens", ())}
     symbols = _byte_of_symbol()
     ranks = {bytes(symbols[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids of a whole text; null is empty."""
-    return np.asarray(encoding.encode_to_numpy(text or "", disallowed_special=()), dtype=np.uint32)
+    return np.asarray(encoding.encode_to_numpy(text or "", allowed_special="all"), dtype=np.uint32)

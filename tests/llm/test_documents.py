@@ -189,16 +189,14 @@ def test_ids_equal_the_tokenizers_library(corpus):
     from tokenizers import Tokenizer
 
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    odd = ["<|endoftext|> I'll  \n\n  go  x", "a" * 3000, "🇫🇷 ٣٤ ½ ​'S", "\r\n\t end "]
+    odd = ["<|endoftext|> I'll  \n\n  go  x", "a  <|endoftext|>  b<|endoftext|><|endoftext", "a" * 3000, "🇫🇷 ٣٤ ½ ​'S", "\r\n\t end "]
     for text in [t for _, t, *_ in corpus if t] + odd:
         assert encode(encoder(read_vocabulary()), text).tolist() == other.encode(text, add_special_tokens=False).ids
 
 
 def test_counts_after_edits_equal_encoding_again(spark, corpus):
     encoding, draw = encoder(read_vocabulary()), np.random.default_rng(4)
-    for _, text, *_ in corpus:
-        text = text or ""
+    for text in [t or "" for _, t, *_ in corpus] + ["one two <|endoftext|> three<|endoftext|> " * 60]:
         for _ in range(3):
             places = sorted(draw.integers(0, len(text) + 1, 8).tolist())
             edits = [(a, (b - a) * int(draw.integers(2)), str(draw.choice(["", " ", "x", "\n\n", "'s 12"]))) for a, b in zip(places[::2], places[1::2], strict=True)]
