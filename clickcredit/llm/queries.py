@@ -13,6 +13,7 @@ from clickcredit.llm.license_notices import BASE, NOTICES, license_notices
 from clickcredit.llm.near_copies import near_copies
 from clickcredit.llm.neighbour_graph import similar_vectors
 from clickcredit.llm.packing import pack
+from clickcredit.llm.prefix_forest import nearest_vectors
 from clickcredit.llm.surrogates import with_surrogates
 from clickcredit.llm.token_counts import count_after_edits
 from clickcredit.llm.toxicity import Model, toxicity_scores, train_on
@@ -75,6 +76,11 @@ def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors(table(spark, data_dir, "embeddings"), cosine=0.93)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from training."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % HELD_OUT_SHARE == 0, F.lit(False))
