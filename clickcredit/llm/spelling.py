@@ -32,7 +32,7 @@ COUNTED_WORDS = 500_000  # distinct words that a task counts before it hands the
 # Groups of letters by level; letters that are in none share the last level.
 KEY_GROUPS = ("eé", "n")
 GROUPS = (*KEY_GROUPS, *"aotirhsulcdfgbmwypvkzxqj")
-LEAF_WORDS = 12
+LEAF_WORDS = 24
 PART_BYTES = 4_000_000
 
 
@@ -61,10 +61,12 @@ def _occurrences(letters: str) -> Column:
 
 
 def _edited_keys() -> Column:
-    """Keys (length, counts of KEY_GROUPS) under which a word's near words can be."""
+    """Keys (length, counts of KEY_GROUPS) under which to look for a word's near words, its own key first.
+
+    Of two keys that one edit leads between, only one is looked up from the other.
+    """
     own = [F.length("word"), *map(_occurrences, KEY_GROUPS)]
-    steps = [(0, 0), (1, 0), (0, 1), (-1, 0), (0, -1), (1, -1), (-1, 1)]
-    moves = [(0, *s) for s in steps] + [(1, *s) for s in steps[:3]] + [(-1, *s) for s in (steps[0], *steps[3:5])]
+    moves = [(0, 0, 0), (0, 1, 0), (0, 0, 1), (0, 1, -1), (1, 0, 0), (1, 1, 0), (1, 0, 1)]
     return F.array(*[F.struct(*[(o + F.lit(m)).alias(f"k{i}") for i, (o, m) in enumerate(zip(own, move, strict=True))]) for move in moves])
 
 
@@ -102,7 +104,7 @@ def _halves(letters: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return letters[:, :size] @ powers, letters[:, letters.shape[1] - size :] @ powers
 
 
-def trie_search(words: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def trie_search(words: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row of ``words``, row of ``wanted``) that differ by one edit.
 
     All rows of a table have one length, and the two lengths differ by one at most.
@@ -112,23 +114,26 @@ def trie_search(words: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndar
     counts, asked = _counts(words), _counts(wanted)
     order = np.lexsort(counts.T[::-1])
     counts = counts[order]
-    # An edit leaves the first or the last half of the shorter word as it is.
     half = (min(words.shape[1], wanted.shape[1]) - 1) // 2
     heads, tails = _halves(words[order], half)
     asked_heads, asked_tails = _halves(wanted, half)
 
     # A branch: its words' bounds, its level, and the queries still within budget.
     branches = [(0, len(words), 0, np.arange(len(wanted)), np.full(len(wanted), surplus), np.full(len(wanted), deficit))]
+    found = [np.zeros((2, 0), np.int64)]
     while branches:
         low, high, level, queries, more, fewer = branches.pop()
         if high - low <= LEAF_WORDS or level == counts.shape[1]:
-            for k in range(low, high):
-                change = counts[k, level:] - asked[queries, level:]
-                spent = np.maximum(change, 0).sum(axis=1)
-                near = queries[(spent <= more) & (spent - change.sum(axis=1) <= fewer)]
-                near = near[(asked_heads[near] == heads[k]) | (asked_tails[near] == tails[k])]
-                near = near[one_edit(np.broadcast_to(words[order[k]], (len(near), words.shape[1])), wanted[near])]
-                yield np.full(len(near), order[k]), near
+            # An edit leaves the first or the last half of the shorter word as it is.
+            same_half = (heads[low:high, None] == asked_heads[queries]) | (tails[low:high, None] == asked_tails[queries])
+            leaf, at = np.nonzero(same_half)
+            rows, near = leaf + low, queries[at]
+            change = counts[rows, level:] - asked[near, level:]
+            spent = np.maximum(change, 0).sum(axis=1)
+            within = np.flatnonzero((spent <= more[at]) & (spent - change.sum(axis=1) <= fewer[at]))
+            rows, near = order[rows[within]], near[within]
+            equal = one_edit(words[rows], wanted[near])
+            found.append(np.stack([rows[equal], near[equal]]))
             continue
         column = counts[low:high, level]
         cuts = [0, *(np.flatnonzero(np.diff(column)) + 1), high - low]
@@ -138,29 +143,40 @@ def trie_search(words: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndar
             alive = (left_more >= 0) & (left_fewer >= 0)
             if alive.any():
                 branches.append((low + start, low + end, level + 1, queries[alive], left_more[alive], left_fewer[alive]))
+    rows, near = np.concatenate(found, axis=1)
+    return rows, near
 
 
 def _near_words(words: DataFrame) -> DataFrame:
     """For words that have near ones: how many in each part searched, and the most frequent of them."""
 
+    def nearest(words: pa.Table, n_near: np.ndarray, others: pa.Table, best: np.ndarray) -> pa.Table:
+        some = np.flatnonzero(n_near)
+        form = others.take(pa.array(best[some]))
+        return pa.table({"word": words["word"].take(pa.array(some)), "n_near": n_near[some], "form": form["word"], "form_n": form["n"]})
+
     def run(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        found = {"word": pa.array([], pa.string()), "n_near": pa.array([], pa.int64()), "form": pa.array([], pa.string()), "form_n": pa.array([], pa.int64())}
+        # From the most frequent word to the rarest: the best near word is the first.
+        stored, asked = (t.sort_by([("n", "descending"), ("word", "ascending")]) for t in (stored, asked))
+        n_stored, n_asked = np.zeros(stored.num_rows, np.int64), np.zeros(asked.num_rows, np.int64)
+        best_stored, best_asked = np.full(stored.num_rows, asked.num_rows), np.full(asked.num_rows, stored.num_rows)
         if stored.num_rows and asked.num_rows:
-            stored = stored.sort_by([("n", "descending"), ("word", "ascending")])
-            n_near, best = np.zeros(asked.num_rows, np.int64), np.full(asked.num_rows, stored.num_rows)
             letters, lengths = _letters(stored["word"]), pc.utf8_length(asked["word"]).to_numpy()
+            own = asked["own"].to_numpy()
             for length in np.unique(lengths):
                 those = np.flatnonzero(lengths == length)
-                for rows, queries in trie_search(letters, _letters(asked["word"].take(pa.array(those)))):
-                    n_near[those[queries]] += 1
-                    best[those[queries]] = np.minimum(best[those[queries]], rows)
-            some = np.flatnonzero(n_near)
-            form = stored.take(pa.array(best[some]))
-            found = {"word": asked["word"].take(pa.array(some)), "n_near": n_near[some], "form": form["word"], "form_n": form["n"]}
-        return pa.table(found)
-
-    stored = words.withColumn("key", _edited_keys()[0])
-    asked = words.withColumn("key", F.explode(_edited_keys()))
+                rows, near = trie_search(letters, _letters(asked["word"].take(pa.array(those))))
+                near = those[near]
+                np.add.at(n_asked, near, 1)
+                np.minimum.at(best_asked, near, rows)
+                # Words of one key find each other; across keys only one of them looks.
+                across = ~own[near]
+                np.add.at(n_stored, rows[across], 1)
+                np.minimum.at(best_stored, rows[across], near[across])
+        return pa.concat_tables([nearest(asked, n_asked, stored, best_asked), nearest(stored, n_stored, asked, best_stored)])
+
+    stored = words.select("word", "n", _edited_keys()[0].alias("key"), F.lit(True).alias("own"))
+    asked = words.select("word", "n", F.posexplode(_edited_keys()).alias("move", "key")).withColumn("own", F.col("move") == 0)
     bytes_of = F.count("*") * (F.first("key.k0") + 4 * len(GROUPS))
     parts = stored.groupBy("key").agg(F.ceil(bytes_of / PART_BYTES).cast("int").alias("parts"))
     chunks = asked.groupBy("key").agg(F.ceil(bytes_of / PART_BYTES).cast("int").alias("chunks"))
@@ -168,7 +184,7 @@ def _near_words(words: DataFrame) -> DataFrame:
 
     def deal(table: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
         dealt = table.join(sizes, "key").withColumn(own, F.pmod(F.xxhash64("word"), F.col(n_own)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(n_other) - 1))).select(*[F.col(c).alias(c) for c in ("key", "part", "chunk", "word", "n")])
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(n_other) - 1))).select(*[F.col(c).alias(c) for c in ("key", "part", "chunk", "word", "n", "own")])
 
     keys = ["key", "part", "chunk"]
     pairs = deal(stored, "part", "parts", "chunk", "chunks").groupBy(keys).cogroup(deal(asked, "chunk", "chunks", "part", "parts").groupBy(keys))
