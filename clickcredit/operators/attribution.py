@@ -7,34 +7,33 @@ within a *scope* such as the feed file. Hits of a visitor are ordered by
 later on-site search replaces the keyword but keeps the engine. History
 includes the current hit, never expires and is not reset by a purchase.
 
-Plain form: one ``Window`` partitioned by the visitor, which Spark evaluates
-as a single hash shuffle on the visitor followed by a sort.
-
-Hot visitors: a shared proxy address can own a large share of all hits, and a
-window partition cannot be split, so such a visitor would become one huge
-task. :func:`attribute` therefore counts hits per visitor (a map-side
-combined aggregate) and cuts the timeline of every visitor above a threshold
-into steps of time. A hit's step follows from its own time alone, in hit
-order, so every part of the plan that derives it agrees. The window then runs
-per (visitor, step); each step's last values are aggregated from the hot rows
-before the shuffle (map-side combined), carried across the visitor's steps in
-a small window and joined back on (visitor, step), which moves only the small
-side. The result is exactly the plain form's result. Everything is lazy:
-building the plan runs no Spark job.
+Most visitors are small, and one window per visitor does the work: a single hash
+shuffle and a sort. A shared proxy address, however, can own a large share of all
+hits, and a window partition can't be split. The hits of such hot visitors are
+therefore partitioned by range over visitor and full hit order, so a timeline
+spans as many tasks as its length asks for, whatever its times are. A window
+runs within each part; what a part ends with is handed on to the parts behind it
+(a prefix scan over one small row per part). Both ways give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions import expressions as X
+from clickcredit.session import written
 
 T_NUM = "_t_num"
-STEP = "_step"
+VKEY = "_visitor"
+PART = "_part"
+TIE = "_tie"
+
+_ORDER_FIELDS = (T_NUM, "hit_time_gmt", "is_purchase", "referrer", "product_list")
 
 
 def hit_order() -> list[Column]:
@@ -42,211 +41,147 @@ def hit_order() -> list[Column]:
     time as a whole number, the time as text, the purchase flag (so a
     same-second search precedes the purchase), the referrer, the product list.
     Hits tied on all of these have the same engine and keyword."""
-    return [
-        F.col(T_NUM).asc_nulls_first(),
-        F.col("hit_time_gmt").asc_nulls_first(),
-        F.col("is_purchase").asc_nulls_first(),
-        F.col("referrer").asc_nulls_first(),
-        F.col("product_list").asc_nulls_first(),
-    ]
-
-
-_ORDER_FIELDS = (T_NUM, "hit_time_gmt", "is_purchase", "referrer", "product_list")
-
-
-def with_hit_time_number(df: DataFrame) -> DataFrame:
-    return df.withColumn(T_NUM, X.col(X.hit_time_number("hit_time_gmt")))
+    return [F.col(field).asc_nulls_first() for field in _ORDER_FIELDS]
 
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """When and how to split hot visitors.
-
-    ``min_hot_rows``: a visitor with more hits than this is hot.
-    ``step_seconds``: length of the time steps that a hot visitor's hits are
-    cut into. Hits of one step are handled by one task.
-    ``step_chars``: hits whose time is no number share a step if their time
-    texts start with the same characters (15 of an ISO time: ten minutes).
-    """
+    """A visitor with more than ``min_hot_rows`` hits is hot; hot visitors'
+    hits are cut into parts of about ``part_rows``."""
 
     min_hot_rows: int = 2_000_000
-    step_seconds: int = 600
-    step_chars: int = 15
+    part_rows: int = 500_000
 
 
 DEFAULT_POLICY = SkewPolicy()
 
-# Hit times above this are taken for milliseconds when they are cut into steps.
-LAST_SECONDS = 100_000_000_000
-
-VKEY = "_visitor"
 
+class Timeline(NamedTuple):
+    """Hits and the columns that name the stretch of a timeline a task sees at once."""
 
-def _hot_visitors(df: DataFrame, policy: SkewPolicy) -> DataFrame:
-    """Visitors with more than ``min_hot_rows`` hits, by exact count.
+    hits: DataFrame
+    stretch: list[str]
 
-    There can be no more of them than hits / ``min_hot_rows``: 500,000 short
-    keys for a million million hits, so the table is safe to broadcast.
-    """
-    counts = df.groupBy(VKEY).agg(F.count(F.lit(1)).alias("_hot_rows"))
-    return counts.filter(F.col("_hot_rows") > policy.min_hot_rows).select(VKEY, F.lit(True).alias("_hot"))
 
+def timelines(
+    hits: DataFrame,
+    keys: tuple[str, ...] | list[str] = ("ip",),
+    *,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
+    policy: SkewPolicy | None = DEFAULT_POLICY,
+    tie: str | None = None,
+) -> list[Timeline]:
+    """Hits arranged for windows over visitors: one table, or two if some visitors are hot.
 
-def _step(policy: SkewPolicy) -> Column:
-    """Time step of a hit within its visitor; non-decreasing in hit order.
+    ``hits`` needs the columns of the hit order but for the time as a number.
+    ``parse`` adds per-hit columns. It is applied after the shuffle on the
+    visitor: the referrer is a sort key and crosses the shuffle anyway, so
+    parsing there adds no shuffle bytes and spreads over every partition.
+    ``tie`` names a column that may part hits which are equal in hit order.
 
-    Times that are no number come first, by the start of their text.
+    Counts the rows, and the hits per visitor only if one could be hot.
+    """
+    # The visitor as one never-NULL key: struct equality treats NULL fields as equal.
+    visitor = F.struct(*[F.col(k) for k in keys])
+    base = hits.withColumn(T_NUM, X.col(X.hit_time_number("hit_time_gmt"))).withColumn(VKEY, visitor)
+    parse = parse or (lambda df: df)
+    cold = Timeline(parse(base.repartition(VKEY)), [VKEY])
+    if policy is None or hits.count() <= policy.min_hot_rows:
+        return [cold]
+    counts = base.groupBy(VKEY).agg(F.count(F.lit(1)).alias("hits"))
+    hot = written(counts.where(F.col("hits") > policy.min_hot_rows), "hot-visitors")
+    n_hot = hot.agg(F.sum("hits")).first()[0]
+    if n_hot is None:
+        return [cold]
+    # At most one hot visitor per ``min_hot_rows`` hits: 500,000 short keys for 10^12 hits, safe to broadcast.
+    hot = F.broadcast(hot.select(VKEY))
+    ordered = parse(base.withColumn(TIE, F.col(tie) if tie else F.lit(None)).join(hot, VKEY, "left_semi"))
+    ordered = ordered.repartitionByRange(-(-n_hot // policy.part_rows), VKEY, *hit_order(), TIE)
+    parts = written(ordered.withColumn(PART, F.spark_partition_id()).drop(TIE), "hot-timelines")
+    return [Timeline(parse(base.join(hot, VKEY, "left_anti").repartition(VKEY)), [VKEY]), Timeline(parts, [VKEY, PART])]
+
+
+def carried(timeline: Timeline, values: dict[str, Column], *, within: tuple[str, ...] = (), before: bool = False) -> Timeline:
+    """Add the latest non-NULL state of each value at every hit.
+
+    The hit's own value counts, unless ``before`` asks for the state before the
+    hit. ``within`` keeps hits of a visitor apart that differ in these columns.
     """
-    seconds = policy.step_seconds
-    number = F.expr(
-        f"CASE WHEN {T_NUM} <= {LAST_SECONDS} THEN {T_NUM} div {seconds} "
-        f"ELSE {LAST_SECONDS // seconds + 1} + ({T_NUM} - {LAST_SECONDS}) div {seconds * 1000} END"
+    hits, stretch = timeline
+    running = Window.partitionBy(*stretch, *within).orderBy(*hit_order()).rowsBetween(Window.unboundedPreceding, -int(before))
+    local = hits.withColumns({name: F.last(value, ignorenulls=True).over(running) for name, value in values.items()})
+    if PART not in stretch:
+        return Timeline(local, stretch)
+    # What each part ends with, combined before its shuffle, and what all parts before it hand on.
+    group = F.struct(*[F.col(c) for c in within]) if within else F.lit(0)
+    place = F.struct(*[F.col(field) for field in _ORDER_FIELDS])
+    ends = hits.groupBy(*stretch, group.alias("_group")).agg(
+        *[F.max_by(value, F.when(value.isNotNull(), place)).alias(f"_end_{name}") for name, value in values.items()]
     )
-    text = F.when(F.col(T_NUM).isNull(), F.substring("hit_time_gmt", 1, policy.step_chars))
-    return F.struct(F.when(F.col("_hot"), number).alias("number"), F.when(F.col("_hot"), text).alias("text"))
+    earlier = Window.partitionBy(VKEY, "_group").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(*stretch, "_group", *[F.last(f"_end_{name}", ignorenulls=True).over(earlier).alias(f"_from_{name}") for name in values])
+    joined = local.withColumn("_group", group).join(handed, [*stretch, "_group"], "left")
+    joined = joined.withColumns({name: F.coalesce(name, f"_from_{name}") for name in values})
+    return Timeline(joined.drop("_group", *[f"_from_{name}" for name in values]), stretch)
 
 
-def _order_struct() -> Column:
-    return F.struct(*[F.col(c) for c in _ORDER_FIELDS])
+def _numbered(timeline: Timeline, seq: str) -> Timeline:
+    """Add 1 + the number of the visitor's hits strictly before each hit."""
+    hits, stretch = timeline
+    ranked = hits.withColumn(seq, F.rank().over(Window.partitionBy(*stretch).orderBy(*hit_order())).cast("bigint"))
+    if PART in stretch:
+        earlier = Window.partitionBy(VKEY).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = hits.groupBy(*stretch).agg(F.count(F.lit(1)).alias("_n"))
+        skipped = sizes.select(*stretch, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_skipped"))
+        ranked = ranked.join(skipped, stretch).withColumn(seq, F.col(seq) + F.col("_skipped")).drop("_skipped")
+    return Timeline(ranked, stretch)
+
+
+def together(parts: list[Timeline]) -> DataFrame:
+    """All hits of the timelines as one table, without the columns that arranged them."""
+    tables = [part.hits.drop(T_NUM, VKEY, PART) for part in parts]
+    return tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])
 
 
 def attribute(
     df: DataFrame,
     scope: tuple[str, ...] | list[str] = (),
     *,
-    engine: str = "engine",
-    keyword: str = "keyword",
-    last_engine: str | None = "last_engine",
-    last_keyword: str | None = "last_keyword",
     seq: str | None = None,
     copy_flag: str | None = None,
     parse: Callable[[DataFrame], DataFrame] | None = None,
     within: tuple[str, ...] = (),
-    within_engine: str = "last_engine_within",
-    within_keyword: str = "last_keyword_within",
     policy: SkewPolicy | None = DEFAULT_POLICY,
+    tie: str | None = None,
 ) -> DataFrame:
     """Add last-touch columns to hits.
 
     ``df`` needs ``ip``, ``hit_time_gmt``, ``is_purchase``, ``referrer``,
-    ``product_list``, the engine and keyword columns and the scope columns.
-    Adds ``last_engine`` / ``last_keyword`` (the latest non-NULL engine and
+    ``product_list``, the scope columns, and ``engine`` and ``keyword`` unless
+    ``parse`` adds them (see :func:`timelines`, also for ``tie``). Adds
+    ``last_engine`` and ``last_keyword`` (the latest non-NULL engine and
     keyword at or before each hit), optionally ``seq`` (1 + the number of the
     visitor's hits strictly before this one) and ``copy_flag`` (true for the
     second and later copies of a repeated ``hit_id``).
 
-    ``parse``, when given, adds the engine and keyword columns (and any other
-    per-hit columns) and is applied *after* the shuffle on the visitor: the
-    referrer is a sort key of the window and crosses the shuffle anyway, so
-    parsing on the reduce side adds no shuffle bytes and spreads the parsing
-    over every shuffle partition.
-
-    ``within`` (for example the feed file) adds a second, narrower
-    attribution from the same shuffle: ``within_engine`` / ``within_keyword``
-    are the last-touch values of the visitor's hits that share this hit's
-    ``within`` values. Its window is partitioned by the visitor plus those
-    columns, which the shuffle on the visitor already satisfies.
+    ``within`` (for example the feed file) adds a second, narrower attribution
+    from the same shuffle: ``last_engine_within`` and ``last_keyword_within``
+    come from the visitor's hits that share this hit's ``within`` values.
     """
-    keys = [*scope, "ip"]
-    # The visitor as one never-NULL key: a NULL address is one visitor, and
-    # struct equality treats NULL fields as equal.
-    base = with_hit_time_number(df).withColumn(VKEY, F.struct(*[F.col(k) for k in keys]))
-    if policy is None:
-        tagged = base
-        part = [VKEY]
-    else:
-        tagged = base.join(F.broadcast(_hot_visitors(base, policy)), VKEY, "left").withColumn(STEP, _step(policy))
-        part = [VKEY, STEP]
-    order = hit_order()
-    unshuffled = tagged
-    if parse is not None:
-        tagged = parse(tagged.repartition(*part))
-    running = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = tagged
-    if last_engine:
-        out = out.withColumn("_le", F.last(engine, ignorenulls=True).over(running))
-    if last_keyword:
-        out = out.withColumn("_lk", F.last(keyword, ignorenulls=True).over(running))
-    if within:
-        inner = Window.partitionBy(*part, *within).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        out = out.withColumn("_le2", F.last(engine, ignorenulls=True).over(inner))
-        out = out.withColumn("_lk2", F.last(keyword, ignorenulls=True).over(inner))
-    if seq:
-        out = out.withColumn("_rank", F.rank().over(Window.partitionBy(*part).orderBy(*order)))
-    if copy_flag:
-        by_id = Window.partitionBy(*part).orderBy(*order, F.col("hit_id").asc_nulls_first())
-        out = out.withColumn(copy_flag, F.coalesce(F.lag("hit_id").over(by_id) == F.col("hit_id"), F.lit(False)))
-
-    if policy is None:
-        if last_engine:
-            out = out.withColumnRenamed("_le", last_engine)
-        if last_keyword:
-            out = out.withColumnRenamed("_lk", last_keyword)
+    touch = {"engine": F.col("engine"), "keyword": F.col("keyword")}
+
+    def add(timeline: Timeline) -> Timeline:
         if seq:
-            out = out.withColumn(seq, F.col("_rank").cast("bigint")).drop("_rank")
+            timeline = _numbered(timeline, seq)
+        timeline = carried(timeline, {f"last_{name}": value for name, value in touch.items()})
         if within:
-            out = out.withColumnRenamed("_le2", within_engine).withColumnRenamed("_lk2", within_keyword)
-        return out.drop(T_NUM, VKEY)
-
-    # Values each step of a hot visitor hands to the next, aggregated per step
-    # before the shuffle (only hot rows, combined map-side, so one small row
-    # per step and task moves), then carried across a visitor's steps.
-    ordered = _order_struct()
-    hot_rows = unshuffled.filter(F.col("_hot"))
-    if parse is not None:
-        hot_rows = parse(hot_rows)
-    # No filter on the parsed values here: Catalyst would push it below the
-    # parsing projection and evaluate the parsers twice. max_by skips the
-    # rows whose ordering value is NULL, i.e. the hits without the value.
-    summary = hot_rows.groupBy(*part).agg(
-        F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se"),
-        F.max_by(keyword, F.when(F.col(keyword).isNotNull(), ordered)).alias("_sk"),
-        F.count(F.lit(1)).alias("_sn"),
-    )
-    before = Window.partitionBy(VKEY).orderBy(STEP).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        VKEY,
-        STEP,
-        F.last("_se", ignorenulls=True).over(before).alias("_ce"),
-        F.last("_sk", ignorenulls=True).over(before).alias("_ck"),
-        F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_cn"),
-    )
-    if within:
-        # Per step, the values each `within` group brings from its own
-        # earlier steps, as a small map keyed by the group.
-        group = F.struct(*[F.col(c) for c in within]).alias("_group")
-        inner_summary = hot_rows.groupBy(*part, group).agg(
-            F.max_by(engine, F.when(F.col(engine).isNotNull(), ordered)).alias("_se2"),
-            F.max_by(keyword, F.when(F.col(keyword).isNotNull(), ordered)).alias("_sk2"),
-        )
-        inner_before = Window.partitionBy(VKEY, "_group").orderBy(STEP).rowsBetween(Window.unboundedPreceding, -1)
-        inner_carry = inner_summary.select(
-            VKEY,
-            STEP,
-            "_group",
-            F.struct(
-                F.last("_se2", ignorenulls=True).over(inner_before).alias("engine"),
-                F.last("_sk2", ignorenulls=True).over(inner_before).alias("keyword"),
-            ).alias("_carried"),
-        )
-        by_group = inner_carry.groupBy(VKEY, STEP).agg(
-            F.map_from_entries(F.collect_list(F.struct("_group", "_carried"))).alias("_cmap")
-        )
-        carry = carry.join(by_group, [VKEY, STEP], "left")
-    # The windowed hits are already partitioned and sorted by (visitor,
-    # step), so only the small carry table moves for this join.
-    joined = out.join(carry, [VKEY, STEP], "left")
-    if last_engine:
-        joined = joined.withColumn(last_engine, F.coalesce("_le", "_ce"))
-    if last_keyword:
-        joined = joined.withColumn(last_keyword, F.coalesce("_lk", "_ck"))
-    if seq:
-        joined = joined.withColumn(seq, (F.col("_rank") + F.coalesce("_cn", F.lit(0))).cast("bigint"))
-    if within:
-        carried = F.try_element_at(F.col("_cmap"), F.struct(*[F.col(c) for c in within]))
-        joined = joined.withColumn(within_engine, F.coalesce("_le2", carried["engine"]))
-        joined = joined.withColumn(within_keyword, F.coalesce("_lk2", carried["keyword"]))
-        joined = joined.drop("_le2", "_lk2", "_cmap")
-    return joined.drop("_le", "_lk", "_rank", "_ce", "_ck", "_cn", "_hot", T_NUM, STEP, VKEY)
+            timeline = carried(timeline, {f"last_{name}_within": value for name, value in touch.items()}, within=within)
+        if copy_flag:
+            by_id = Window.partitionBy(*timeline.stretch).orderBy(*hit_order(), F.col("hit_id").asc_nulls_first())
+            is_copy = F.coalesce(F.lag("hit_id").over(by_id) == F.col("hit_id"), F.lit(False))
+            timeline = Timeline(timeline.hits.withColumn(copy_flag, is_copy), timeline.stretch)
+        return timeline
+
+    # Ranks need hits that are equal in hit order in one part.
+    parts = timelines(df, [*scope, "ip"], parse=parse, policy=policy, tie=None if seq else tie)
+    return together([add(part) for part in parts])

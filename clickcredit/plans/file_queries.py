@@ -18,7 +18,7 @@ from clickcredit.plans.hit_queries import ATTRIBUTED_BY_FILE_SQL
 from clickcredit.plans.job import keyword_report
 from clickcredit.session import run_folder
 from clickcredit.sources.hitlog import read_hits, read_table
-from clickcredit.sources.notices import announced_files, input_paths
+from clickcredit.sources.notices import announced_files, delivery_audit, input_paths
 from clickcredit.sources.sinks import publish_report, read_report, write_report
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 31)
@@ -56,13 +56,13 @@ def notice_input_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_paths(read_table(spark, data_dir, "storage_notices"))
 
 
-def notified_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def notified_file_reports(spark: SparkSession, data_dir: str, unmatched: str | None = None) -> DataFrame:
     """Per-file reports for the files that notifications announce, each once.
 
     Only announced files are read into the report (a semi-join on the file
     name, planned as a broadcast when the announced list is small). Announced
-    objects holding no hits, such as checksum files, are written to a side
-    table next to the run.
+    objects holding no hits, such as checksum files, are written as a table to
+    the folder ``unmatched``, by default a new one below the shared folder.
     """
     hits = read_hits(spark, data_dir)
     announced = announced_files(read_table(spark, data_dir, "storage_notices"))
@@ -70,14 +70,31 @@ def notified_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     report = keyword_report(chosen, scope=("feed_file",)).withColumnRenamed("feed_file", "source_file")
     delivered = hits.select(F.col("feed_file").alias("file")).distinct()
     empty = announced.join(delivered, "file", "left_anti")
-    empty.write.mode("overwrite").parquet(run_folder(spark, "announced-without-hits"))
+    empty.write.mode("overwrite").parquet(unmatched or run_folder(spark, "announced-without-hits"))
     return report
 
 
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications against the hits loaded, for every object that either names."""
+    return delivery_audit(read_table(spark, data_dir, "storage_notices"), read_hits(spark, data_dir))
+
+
 NOTICE_INPUT_PATHS_SQL = """
 SELECT notice_id, 's3://' || records[1].bucket || '/' || records[1].key AS input_path
 FROM storage_notices WHERE records IS NOT NULL AND len(records) > 0
 """
+FEED_DELIVERY_AUDIT_SQL = """
+WITH listed AS (
+  SELECT notice_id, received_at, url_decode(replace(r.key, '+', ' ')) AS object_key, min(i) AS place
+  FROM (SELECT notice_id, received_at, records, unnest(range(1, len(records) + 1)) AS i FROM storage_notices), (SELECT 1) one,
+       LATERAL (SELECT records[i] AS r) record
+  WHERE r.key IS NOT NULL GROUP BY ALL
+),
+announced AS (SELECT object_key, count(*) AS notices, count(*) FILTER (WHERE place = 1) AS run_starts, min(received_at) AT TIME ZONE 'UTC' AS first_received FROM listed GROUP BY ALL),
+loaded AS (SELECT feed_file AS object_key, count(*) AS hit_rows FROM hits GROUP BY ALL)
+SELECT object_key, coalesce(notices, 0) AS notices, coalesce(run_starts, 0) AS run_starts, first_received, coalesce(hit_rows, 0) AS hit_rows
+FROM announced FULL JOIN loaded USING (object_key)
+"""
 HIT_LOG_QUALITY_BY_FILE_SQL = """
 WITH f AS (
   SELECT *, string_split(product_list, ';')[4] AS pf,

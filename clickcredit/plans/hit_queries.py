@@ -108,7 +108,7 @@ def attributed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched hits in visitor timelines (by address, then hit order) with
     ``seq`` = 1 + the number of the visitor's earlier hits."""
-    timeline = attribute_hits(read_hits(spark, data_dir), keep=("hit_id",), last_engine=None, last_keyword=None, seq="seq")
+    timeline = attribute_hits(read_hits(spark, data_dir), keep=("hit_id",), seq="seq")
     return timeline.orderBy(
         F.col("ip").asc_nulls_first(), F.col("seq"), F.col("hit_id")
     ).select(

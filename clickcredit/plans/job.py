@@ -8,9 +8,9 @@ hit to its visitor's most recent engine and keyword, sums revenue per pair and
 replaces the output folder with one comma-separated file, ranked by revenue,
 under the headings ``Search Engine Domain``, ``Search Keyword``, ``Revenue``.
 
-The plan reads the five used columns once, shuffles the hits once (on the
-visitor, for the last-touch window), aggregates with a map-side partial step
-and runs a single write action. A purchase hit whose price is not a number
+The plan counts the hits, then reads the five used columns, shuffles the hits once
+(on the visitor, for the last-touch window) and aggregates with a map-side partial
+step. Only a log long enough to hold hot visitors is read again, to find them. A purchase hit whose price is not a number
 fails the run before anything is written.
 """
 
@@ -44,9 +44,12 @@ def attributed_hits(
     engine, keyword and revenue are parsed after it. ``columns`` are passed
     on to :func:`~clickcredit.operators.attribution.attribute` (``seq``,
     ``copy_flag``, ...)."""
+    tie = "hit_id" if "hit_id" in hits.columns else None
     wanted = list(dict.fromkeys([*keep, *scope, "ip", "hit_time_gmt", "referrer", "product_list"]))
-    flagged = with_purchase_flag(hits.select(*wanted, "event_list")).select(*wanted, "is_purchase")
-    return attribute(flagged, scope, parse=parse_search_and_revenue(catalog), policy=policy, **columns)
+    read = list(dict.fromkeys([*wanted, *([tie] if tie else [])]))
+    flagged = with_purchase_flag(hits.select(*read, "event_list")).select(*read, "is_purchase")
+    attributed = attribute(flagged, scope, parse=parse_search_and_revenue(catalog), policy=policy, tie=tie, **columns)
+    return attributed.drop(*[c for c in read if c not in wanted])
 
 
 def keyword_report(

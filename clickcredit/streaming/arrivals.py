@@ -1,9 +1,5 @@
 """Reports on hit-log files as they arrive.
 
-Each delivered feed file is its own report run: a visitor's history and the
-attribution use only that file's rows, so a late row is credited within the
-file that carried it and revenue never moves between files.
-
 The flow has two durable steps, both restartable:
 
 1. **Ingest** (Structured Streaming). A file source watches the inbox and
@@ -14,16 +10,22 @@ The flow has two durable steps, both restartable:
    commit log makes a batch visible exactly once, so a restart neither loses
    nor repeats rows. A purchase with a malformed price fails its batch and
    nothing of it is committed.
-2. **Report** (batch, after each ingest). Files present in the hit table but
-   not yet in the report table are attributed per (file, visitor) and their
-   report rows are written with dynamic partition overwrite on the source
-   file: one output partition per input file, and re-processing a file
-   replaces exactly that file's rows.
-
-Row-frame windows are not supported on streams, and attribution needs the
-whole file, which is why the window runs in step 2 rather than inside the
-streaming query. Running totals over all processed files are a small
-aggregate over the report table, rebuilt after each report step.
+2. **Report** (batch, after each ingest). A manifest lists the files of the hit
+   table that earlier passes have reported. A pass reads only those that are
+   new, writes its results under its own number, and is done once the manifest
+   names them. A pass that was stopped before that runs again under the same
+   number and replaces what it left.
+
+Each pass keeps three reports up to date:
+
+* **per file**: every delivered file attributed on its own, so revenue never
+  moves between files; a file that arrives in several deliveries is reported
+  again over all of them;
+* **running totals**: the per-file reports summed over all files. A pass logs
+  by how much each file changes each total and adds that to the last totals;
+* **carried history**: every delivery attributed with a history that continues
+  from the ones before it. Each visitor's last engine and keyword are kept
+  between passes, as versions that only hold the visitors a pass has seen.
 """
 
 from __future__ import annotations
@@ -31,21 +33,26 @@ from __future__ import annotations
 import os
 import sys
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from clickcredit.functions import expressions as X
 from clickcredit.functions.catalog import DEFAULT_CATALOG, EngineCatalog
 from clickcredit.operators.attribution import attribute
 from clickcredit.operators.enrich import search_hits, with_clean_referrer, with_product_fields
-from clickcredit.operators.report import revenue_by_search
+from clickcredit.operators.report import ENGINE, KEYWORD, REVENUE
+from clickcredit.session import written
 from clickcredit.sources.hitlog import HIT_LOG_SCHEMA, TSV_READ_OPTIONS
-from clickcredit.session import shared_dir
 
 SOURCE = "source_file"
+FILES_PER_BATCH = 1000
+FULL_VERSIONS = 20  # passes between two versions that hold all visitors
 
 # Columns of the ingested hit table.
 PARSED_COLUMNS = (
@@ -84,24 +91,26 @@ class ArrivalTables:
         return os.path.join(self.root, "reports")
 
     @property
-    def reported(self) -> str:
-        """How many hits of each source file its report has counted."""
-        return os.path.join(self.root, "reported")
+    def manifest(self) -> str:
+        """Files of the hit table that passes have reported, by pass."""
+        return os.path.join(self.root, "manifest")
 
-    @property
-    def totals(self) -> str:
-        return os.path.join(self.root, "totals")
+    def of_pass(self, kind: str, number: int) -> str:
+        """A pass's ``changes``, ``totals``, ``carried`` report or ``visitors``."""
+        return os.path.join(self.root, kind, f"pass={number}")
 
 
-def hit_log_stream(spark: SparkSession, inbox: str, files_per_trigger: int = 1) -> DataFrame:
+def hit_log_stream(spark: SparkSession, inbox: str, files_per_trigger: int = FILES_PER_BATCH, options: dict[str, str] = TSV_READ_OPTIONS) -> DataFrame:
     """Stream of hits from tab-separated files arriving anywhere below ``inbox``.
 
     ``source_file`` is the row's ``feed_file`` when the feed carries it, else
-    the path of the file the row was read from.
+    the path of the file the row was read from. ``options`` say how the files
+    are delimited; they need a header.
     """
     stream = (
         spark.readStream.schema(HIT_LOG_SCHEMA)
-        .options(**TSV_READ_OPTIONS)
+        .options(**options)
+        .option("header", "true")
         .option("enforceSchema", "false")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(files_per_trigger))
@@ -136,16 +145,17 @@ def start_ingest(
     tables: ArrivalTables,
     *,
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_BATCH,
     trigger_seconds: int = 30,
     catalog: EngineCatalog = DEFAULT_CATALOG,
+    options: dict[str, str] = TSV_READ_OPTIONS,
 ) -> StreamingQuery:
     """Start the ingest stream into ``tables.hits`` (partitioned by source file).
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps watching the inbox every ``trigger_seconds``.
     """
-    parsed = parse_arrivals(hit_log_stream(spark, inbox, files_per_trigger), catalog)
+    parsed = parse_arrivals(hit_log_stream(spark, inbox, files_per_trigger, options), catalog)
     writer = (
         parsed.writeStream.format("parquet")
         .option("path", tables.hits)
@@ -160,18 +170,11 @@ def start_ingest(
     return writer.start()
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return _read_by_source(spark, path)
-    except AnalysisException:
-        return None
-
-
-def _read_by_source(spark: SparkSession, path: str) -> DataFrame:
-    """A table partitioned by source file; names such as ``007`` stay text."""
+def _read_by_source(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
+    """A table partitioned by source file, or some of its files; names such as ``007`` stay text."""
     found = spark.read.parquet(path).schema
     fields = [StructField(f.name, StringType()) if f.name == SOURCE else f for f in found.fields]
-    return spark.read.schema(StructType(fields)).parquet(path)
+    return spark.read.schema(StructType(fields)).option("basePath", path).parquet(*(files or [path]))
 
 
 def ingested_hits(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
@@ -179,25 +182,19 @@ def ingested_hits(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
     return _read_by_source(spark, tables.hits)
 
 
-def refresh_reports(spark: SparkSession, tables: ArrivalTables, files: list[str] | None = None) -> DataFrame:
-    """Write report rows for files with hits that no report has counted yet
-    (or for the given ``files``), replacing only those files' partitions. A
-    file that arrives in several deliveries is reported again after each, over
-    all of its hits. Returns the files that were reported, one row per file."""
-    hits = ingested_hits(spark, tables)
-    counts = hits.groupBy(SOURCE).agg(F.count("*").alias("n_hits"))
-    if files is not None:
-        todo = spark.createDataFrame([(f,) for f in files], f"{SOURCE} string")
-    else:
-        todo = counts
-        done = _existing(spark, tables.reported)
-        if done is not None:
-            todo = todo.join(done, [SOURCE, "n_hits"], "left_anti")
-        shared_dir(spark)
-        # Fixed before the reports below change what is still to do.
-        todo = todo.select(SOURCE).checkpoint()
-    chosen = hits.join(todo, SOURCE, "left_semi").select(
+def _manifest(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
+    """(pass, file, source_file) for every reported file of the hit table."""
+    schema = f"file string, {SOURCE} string, pass int"
+    try:
+        return spark.read.schema(schema).parquet(tables.manifest)
+    except AnalysisException:  # no pass has ended yet
+        return spark.createDataFrame([], schema)
+
+
+def _hits_to_report(spark: SparkSession, tables: ArrivalTables, files: list[str]) -> DataFrame:
+    return _read_by_source(spark, tables.hits, files).select(
         SOURCE,
+        "hit_id",
         "ip",
         "hit_time_gmt",
         "referrer",
@@ -205,56 +202,144 @@ def refresh_reports(spark: SparkSession, tables: ArrivalTables, files: list[str]
         "is_purchase",
         F.col("final_referral").alias("engine"),
         "keyword",
-        F.col("total_revenue").alias("revenue"),
-    )
-    report = revenue_by_search(attribute(chosen, scope=(SOURCE,)), scope=(SOURCE,))
-    (
-        report.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SOURCE)
-        .parquet(tables.reports)
+        F.col("total_revenue").alias(REVENUE),
     )
-    # Written last: after a failure in between, the file is reported again.
+
+
+def _pair_sums(rows: DataFrame, *scope: str, amount: str = REVENUE) -> DataFrame:
+    """Exact sums per engine and keyword (and ``scope``)."""
+    return rows.groupBy(*scope, ENGINE, KEYWORD).agg(F.sum(amount).cast("decimal(28,2)").alias(amount))
+
+
+def file_order() -> list[Column]:
+    """Delivered files in the order of the time slices that their names state, then by name."""
+    mark = "slice="
+    at = F.instr(SOURCE, mark)
+    return [F.when(at > 0, F.col(SOURCE).substr(at + len(mark), F.length(SOURCE))).asc_nulls_first(), F.col(SOURCE).asc_nulls_first()]
+
+
+def _report_files(spark: SparkSession, tables: ArrivalTables, number: int, files: list[str], again: bool) -> None:
+    """Replace the files' reports, log by how much that changes the totals, and add it to them."""
+    hits = _hits_to_report(spark, tables, files)
+    attributed = attribute(hits, scope=(SOURCE,), tie="hit_id").select(SOURCE, F.col("last_engine").alias(ENGINE), F.col("last_keyword").alias(KEYWORD), REVENUE)
+    report = written(_pair_sums(attributed, SOURCE), "report")
+    changes = report
+    if again:
+        # Less what earlier passes have added for these files.
+        logged = spark.read.schema(report.schema).parquet(*[tables.of_pass("changes", n) for n in range(1, number)])
+        logged = logged.join(report.select(SOURCE).distinct(), SOURCE, "left_semi")
+        changes = _pair_sums(report.unionByName(logged.withColumn(REVENUE, -F.col(REVENUE))), SOURCE)
+    changes.write.mode("overwrite").parquet(tables.of_pass("changes", number))
+    totals = spark.read.parquet(tables.of_pass("changes", number)).drop(SOURCE)
+    if number > 1:
+        totals = totals.unionByName(spark.read.parquet(tables.of_pass("totals", number - 1)))
+    _pair_sums(totals).write.mode("overwrite").parquet(tables.of_pass("totals", number))
     (
-        counts.join(todo, SOURCE, "left_semi")
+        report.withColumn(REVENUE, F.col(REVENUE).cast("double"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SOURCE)
-        .parquet(tables.reported)
+        .parquet(tables.reports)
     )
-    return todo
+
+
+def _known_visitors(spark: SparkSession, tables: ArrivalTables, number: int) -> DataFrame:
+    """Each visitor's last engine and keyword after pass ``number``: (visitor, engine, keyword)."""
+    schema = "visitor struct<ip: string>, engine string, keyword string"
+    if number == 0:
+        return spark.createDataFrame([], schema)
+    # Every FULL_VERSIONS passes a version holds all visitors; later ones only those seen.
+    first = max(1, number - number % FULL_VERSIONS)
+    versions = [spark.read.schema(schema).parquet(tables.of_pass("visitors", n)).withColumn("version", F.lit(n)) for n in range(first, number + 1)]
+    every = reduce(DataFrame.unionByName, versions)
+    return every.groupBy("visitor").agg(F.max_by(F.struct("engine", "keyword"), "version").alias("last")).select("visitor", "last.*")
+
+
+def _carry_history(spark: SparkSession, tables: ArrivalTables, number: int, files: list[str]) -> None:
+    """Report new deliveries with the history of all before them, and keep what visitors end with.
+
+    Each file is attributed on its own first. Hits that find nothing in their own
+    file take what their visitor brought along, which is one row per visitor
+    and file.
+    """
+    hits = _hits_to_report(spark, tables, files)
+    visitor = F.struct("ip").alias("visitor")
+    place = F.struct(X.col(X.hit_time_number("hit_time_gmt")), "hit_time_gmt", "is_purchase", "referrer", "product_list")
+    ends = hits.groupBy(SOURCE, visitor).agg(*[F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in ("engine", "keyword")])
+    ends = written(ends, "ends")
+    known = written(_known_visitors(spark, tables, number - 1).join(ends.select("visitor").distinct(), "visitor", "left_semi"), "known")
+    steps = known.withColumn("first", F.lit(True)).unionByName(ends.withColumn("first", F.lit(False)), allowMissingColumns=True)
+    in_order = Window.partitionBy("visitor").orderBy(F.col("first").desc(), *file_order())
+
+    def latest(name: str, frame: WindowSpec) -> Column:
+        return F.last(name, ignorenulls=True).over(frame)
+
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    brought = steps.select(SOURCE, "visitor", "first", latest("engine", earlier).alias("engine"), latest("keyword", earlier).alias("keyword")).where("not first").drop("first")
+    own = attribute(hits, scope=(SOURCE,), tie="hit_id").groupBy(SOURCE, visitor, "last_engine", "last_keyword").agg(F.sum(REVENUE).alias(REVENUE))
+    named = own.join(brought, [SOURCE, "visitor"])
+    report = named.select(SOURCE, F.coalesce("last_engine", "engine").alias(ENGINE), F.coalesce("last_keyword", "keyword").alias(KEYWORD), REVENUE)
+    _pair_sums(report, SOURCE).write.mode("overwrite").parquet(tables.of_pass("carried", number))
+
+    last = Window.partitionBy("visitor").orderBy(F.col("first").desc(), *file_order()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after = steps.select("visitor", latest("engine", last).alias("engine"), latest("keyword", last).alias("keyword")).distinct()
+    if number % FULL_VERSIONS == 0:
+        after = after.unionByName(_known_visitors(spark, tables, number - 1).join(ends.select("visitor").distinct(), "visitor", "left_anti"))
+    after.write.mode("overwrite").parquet(tables.of_pass("visitors", number))
+
+
+def refresh_reports(spark: SparkSession, tables: ArrivalTables) -> int:
+    """Run a pass over the files of the hit table that no report has counted yet.
+
+    Returns how many there were. The list of files, which Spark's own file index
+    holds as well, is all that passes through the driver.
+    """
+    manifest = _manifest(spark, tables)
+    paths = [unquote(path) for path in ingested_hits(spark, tables).inputFiles()]
+    present = spark.createDataFrame([(os.path.basename(path), path) for path in paths], "file string, path string")
+    fresh = [r.path for r in present.join(manifest, "file", "left_anti").collect()]
+    if not fresh:
+        return 0
+    number = _passes(spark, tables) + 1
+    listed = written(_read_by_source(spark, tables.hits, fresh).select(F.col("_metadata.file_name").alias("file"), SOURCE).distinct(), "listed")
+    delivered_before = manifest.join(listed.select(SOURCE).distinct(), SOURCE, "left_semi")
+    older = [r.path for r in present.join(delivered_before, "file", "left_semi").collect()]
+    _report_files(spark, tables, number, [*fresh, *older], again=bool(older))
+    _carry_history(spark, tables, number, fresh)
+    # One small file, moved into place at once: with it the pass has happened.
+    listed.coalesce(1).write.mode("overwrite").parquet(os.path.join(tables.manifest, f"pass={number}"))
+    return len(fresh)
 
 
 def file_reports(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
     """The report table: one row per (source file, engine, keyword)."""
-    return _read_by_source(spark, tables.reports).select(SOURCE, "search_engine_domain", "search_keyword", "revenue")
+    return _read_by_source(spark, tables.reports).select(SOURCE, ENGINE, KEYWORD, REVENUE)
 
 
-def refresh_totals(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
-    """Rebuild the running totals, the report summed over all processed files.
+def _passes(spark: SparkSession, tables: ArrivalTables) -> int:
+    return _manifest(spark, tables).agg(F.max("pass")).first()[0] or 0
 
-    Every file has exactly one partition in the report table, so no file is
-    counted twice, and the totals survive restarts with the table.
-    """
-    totals = file_reports(spark, tables).groupBy("search_engine_domain", "search_keyword").agg(
-        # Per-file revenues are two-place decimals stored as doubles; summing
-        # them as decimals keeps the total exact.
-        F.sum(F.col("revenue").cast("decimal(28,2)")).cast("double").alias("revenue")
-    )
-    totals.write.mode("overwrite").parquet(tables.totals)
-    return spark.read.parquet(tables.totals)
+
+def running_totals(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
+    """Revenue per engine and keyword over all files reported so far."""
+    totals = spark.read.parquet(tables.of_pass("totals", _passes(spark, tables)))
+    return totals.withColumn(REVENUE, F.col(REVENUE).cast("double"))
+
+
+def carried_history_reports(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
+    """Reports per source file with a history that continues from the files before it."""
+    reports = spark.read.parquet(*[tables.of_pass("carried", n) for n in range(1, _passes(spark, tables) + 1)])
+    return _pair_sums(reports, SOURCE).withColumn(REVENUE, F.col(REVENUE).cast("double"))
 
 
-def process_arrivals(spark: SparkSession, inbox: str, tables: ArrivalTables,
-                     catalog: EngineCatalog = DEFAULT_CATALOG) -> DataFrame:
-    """One pass of the flow: ingest every file that arrived, report the new
-    files, rebuild the totals. Returns the report table."""
-    query = start_ingest(spark, inbox, tables, catalog=catalog)
+def process_arrivals(spark: SparkSession, inbox: str, tables: ArrivalTables, catalog: EngineCatalog = DEFAULT_CATALOG,
+                     options: dict[str, str] = TSV_READ_OPTIONS) -> DataFrame:
+    """Ingest every file that arrived and report the new ones. Returns the report table."""
+    query = start_ingest(spark, inbox, tables, catalog=catalog, options=options)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     refresh_reports(spark, tables)
-    refresh_totals(spark, tables)
     return file_reports(spark, tables)
 
 
@@ -278,15 +363,13 @@ def watch_arrivals(spark: SparkSession, inbox: str, tables: ArrivalTables, *, po
             if fresh:
                 seen = max(fresh)
                 refresh_reports(spark, tables)
-                refresh_totals(spark, tables)
     finally:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
     # Files committed by the last batches before the stop.
-    if _existing(spark, tables.hits) is not None:
+    if seen >= 0:
         refresh_reports(spark, tables)
-        refresh_totals(spark, tables)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -6,12 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickcredit.operators.attribution import SkewPolicy
+from clickcredit.operators.attribution import SkewPolicy, timelines
+from clickcredit.operators.enrich import with_purchase_flag, with_search_fields
 from clickcredit.operators.report import rank_report, ranked
 from clickcredit.plans.job import attributed_hits, keyword_report
 from tests.hit_cases import TIMELINE, TIMELINE_REPORT, hits_frame, timeline_rows
 
-SPLIT = SkewPolicy(min_hot_rows=20, step_seconds=60)
+SPLIT = SkewPolicy(min_hot_rows=20, part_rows=30)
 
 
 def _attributed(spark, rows, **kw):
@@ -133,16 +134,22 @@ def test_many_hot_visitors_with_bursts_and_unreadable_times(spark):
     df = hits_frame(spark, rows)
     plain, split = (
         attributed_hits(df, keep=("hit_id",), seq="seq", policy=policy).select("hit_id", "last_engine", "last_keyword", "seq")
-        for policy in (None, SkewPolicy(min_hot_rows=5, step_seconds=60))
+        for policy in (None, SkewPolicy(min_hot_rows=5, part_rows=100))
     )
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
 
 
-def test_hot_visitor_split_is_planned(spark):
-    df = hits_frame(spark, _skewed_rows())
-    split = attributed_hits(df, keep=("hit_id",), policy=SPLIT)
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "_step" in plan and "BroadcastHashJoin" in plan
+@pytest.mark.parametrize("time", ["1772000000", None])
+def test_a_visitor_of_one_moment_is_spread_over_tasks(spark, time):
+    """A thousand hits with one time, most of them equal in all that orders hits."""
+    refs = ["http://www.google.com/?q=pan", "http://www.shop.example/cart"]
+    rows = [(f"h{i:04}", "100.64.0.1", time, "1", "A;x;1;2;", refs[i > 20], "f") for i in range(1000)]
+    hits = with_search_fields(with_purchase_flag(hits_frame(spark, rows)))
+    parts = timelines(hits, policy=SkewPolicy(min_hot_rows=500, part_rows=100), tie="hit_id")
+    sizes = [r["count"] for r in parts[1].hits.groupBy("_part").count().collect()]
+    assert len(sizes) >= 5 and max(sizes) <= 300
+    split = attributed_hits(hits_frame(spark, rows), policy=SkewPolicy(min_hot_rows=500, part_rows=100))
+    assert [tuple(r) for r in split.groupBy("last_engine", "last_keyword").count().collect()] == [("google.com", "pan", 1000)]
 
 
 def test_copies_flagged_once(spark):

@@ -10,6 +10,7 @@ import pytest
 from clickcredit.plans import feed_queries
 from clickcredit.plans import file_queries as FQ
 from clickcredit.plans import hit_queries as HQ
+from clickcredit.plans import journey_queries as JQ
 from clickcredit.plans import report_queries as RQ
 from clickcredit.plans import sql_queries as SQ
 
@@ -52,6 +53,10 @@ CASES = {
     "hit_log_quality_by_file": (FQ.hit_log_quality_by_file, FQ.HIT_LOG_QUALITY_BY_FILE_SQL),
     "notice_input_paths": (FQ.notice_input_paths, FQ.NOTICE_INPUT_PATHS_SQL),
     "notified_file_reports": (FQ.notified_file_reports, FQ.NOTIFIED_FILE_REPORTS_SQL),
+    "feed_delivery_audit": (FQ.feed_delivery_audit, FQ.FEED_DELIVERY_AUDIT_SQL),
+    "site_visits": (JQ.site_visits, JQ.SITE_VISITS_SQL),
+    "conversion_paths": (JQ.conversion_paths, JQ.CONVERSION_PATHS_SQL),
+    "product_sales_by_keyword": (JQ.product_sales_by_keyword, JQ.PRODUCT_SALES_BY_KEYWORD_SQL),
     "stage_views_sql": (SQ.stage_views_sql, RQ.REVENUE_BY_ENGINE_KEYWORD_SQL),
     "sql_function_report": (SQ.sql_function_report, RQ.REVENUE_BY_ENGINE_KEYWORD_SQL),
 }

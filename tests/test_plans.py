@@ -22,9 +22,7 @@ def test_report_plan_shape(spark, sf001):
     report = rank_report(keyword_report(read_hits(spark, sf001)))
     plan = _final_plan(report)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # The way of the hits from the aggregate down to their scan, the first in the
-    # printed tree: one window and one shuffle. What adaptive execution leaves of
-    # the branches for hot visitors beside it depends on when their counts arrive.
+    # From the aggregate down to the scan: one window and one shuffle of the hits.
     hits = plan[plan.index("Exchange hashpartitioning(last_engine") :].split("FileScan")[0]
     assert len(re.findall(r"\bWindow\b", hits)) == 1
     assert re.findall(r"Exchange \w+\((\w+)", hits) == ["last_engine", "_visitor"]
@@ -32,7 +30,7 @@ def test_report_plan_shape(spark, sf001):
     assert "partial_sum" in plan
 
 
-def test_plan_building_runs_no_job(spark, sf001):
+def test_plan_building_only_counts_rows(spark, sf001):
     sc = spark.sparkContext
     hits = read_hits(spark, sf001)  # reading the Parquet footers is a job of its own
     sc.setJobGroup("plan-building", "building the report plan")
@@ -40,7 +38,8 @@ def test_plan_building_runs_no_job(spark, sf001):
         keyword_report(hits)
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
-    assert list(sc.statusTracker().getJobIdsForGroup("plan-building")) == []
+    # Both jobs of a count; no hits per visitor in a log too short for hot ones.
+    assert len(sc.statusTracker().getJobIdsForGroup("plan-building")) <= 2
 
 
 def test_scan_reads_only_used_columns(spark, sf001):

@@ -2,7 +2,10 @@
 
 import os
 
-from clickcredit.streaming.arrivals import ArrivalTables, file_reports, ingested_hits, process_arrivals, refresh_reports
+import pytest
+
+from clickcredit.streaming import arrivals
+from clickcredit.streaming.arrivals import ArrivalTables, carried_history_reports, file_reports, ingested_hits, process_arrivals, running_totals
 from tests.hit_cases import HIT_COLUMNS, TIMELINE
 from clickcredit.sources.hitlog import HIT_LOG_COLUMNS
 
@@ -32,20 +35,55 @@ def test_files_are_attributed_on_their_own_and_restarts_add_nothing(spark, scrat
     assert got == sorted([("feeds/a.tsv", "google.com", "teapot", 0.0), ("feeds/b.tsv", None, None, 271.0)], key=str)
     assert ingested_hits(spark, tables).count() == 3
     assert sorted(os.listdir(tables.reports))[-2:] == ["source_file=feeds%2Fa.tsv", "source_file=feeds%2Fb.tsv"]
-    totals = sorted(map(tuple, spark.read.parquet(tables.totals).collect()), key=str)
+    totals = sorted(map(tuple, running_totals(spark, tables).collect()), key=str)
     assert totals == sorted([("google.com", "teapot", 0.0), (None, None, 271.0)], key=str)
 
 
-def test_reprocessing_a_file_replaces_only_its_rows(spark, scratch_dir):
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.mark.parametrize("stopped_in", ["_report_files", "_carry_history"])
+def test_a_stopped_pass_counts_nothing_twice(spark, scratch_dir, monkeypatch, stopped_in):
     inbox = os.path.join(scratch_dir, "inbox")
     tables = ArrivalTables(os.path.join(scratch_dir, "state"))
-    _feed_file(os.path.join(inbox, "a"), "hit_data.tsv", _rows({"h04", "h05"}, "feeds/a.tsv"))
-    _feed_file(os.path.join(inbox, "b"), "hit_data.tsv", _rows({"h06"}, "feeds/b.tsv"))
+    _feed_file(os.path.join(inbox, "a"), "1.tsv", _rows({"h01", "h04"}, "feeds/slice=1/a.tsv"))
+    process_arrivals(spark, inbox, tables)
+    _feed_file(os.path.join(inbox, "b"), "2.tsv", _rows({"h02", "h03", "h05"}, "feeds/slice=2/b.tsv"))
+    step = getattr(arrivals, stopped_in)
+
+    def stop(*args, **kwargs):
+        step(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(arrivals, stopped_in, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            process_arrivals(spark, inbox, tables)
     process_arrivals(spark, inbox, tables)
-    before = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
-    refresh_reports(spark, tables, files=["feeds/a.tsv"])
-    after = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
-    assert before == after == sorted([("feeds/a.tsv", "bing.com", "kettle", 233.0), ("feeds/b.tsv", "yahoo.com", "egg timer", 0.0)], key=str)
+    first = [("feeds/slice=1/a.tsv", "bing.com", "kettle", 0.0), ("feeds/slice=1/a.tsv", "google.com", "teapot", 0.0)]
+    assert _sorted(file_reports(spark, tables)) == sorted([*first, ("feeds/slice=2/b.tsv", None, None, 504.0)], key=str)
+    assert _sorted(running_totals(spark, tables)) == sorted([("bing.com", "kettle", 0.0), ("google.com", "teapot", 0.0), (None, None, 504.0)], key=str)
+    # The searches of the first file still count in the second.
+    assert _sorted(carried_history_reports(spark, tables)) == sorted(
+        [*first, ("feeds/slice=2/b.tsv", "bing.com", "kettle", 233.0), ("feeds/slice=2/b.tsv", "google.com", "teapot", 271.0)], key=str
+    )
+
+
+def test_history_outlives_many_passes(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(arrivals, "FULL_VERSIONS", 2)
+    inbox = os.path.join(scratch_dir, "inbox")
+    tables = ArrivalTables(os.path.join(scratch_dir, "state"))
+    for number, hits in enumerate(({"h07"}, {"h04"}, {"h05"}, {"h08"}, {"h09"})):
+        _feed_file(os.path.join(inbox, str(number)), "hits.tsv", _rows(hits, f"slice={number}"))
+        process_arrivals(spark, inbox, tables)
+    assert _sorted(carried_history_reports(spark, tables)) == [
+        ("slice=0", "google.com", "teapot", 0.0),
+        ("slice=1", "bing.com", "kettle", 0.0),
+        ("slice=2", "bing.com", "kettle", 233.0),
+        ("slice=3", "google.com", "saucer", 0.0),
+        ("slice=4", "google.com", "saucer", 152.0),
+    ]
 
 
 def test_a_second_delivery_of_a_file_is_added_to_its_report(spark, scratch_dir):
@@ -57,7 +95,7 @@ def test_a_second_delivery_of_a_file_is_added_to_its_report(spark, scratch_dir):
     _feed_file(os.path.join(inbox, "a"), "part_2.tsv", _rows({"h05"}, "007"))
     process_arrivals(spark, inbox, tables)
     assert list(map(tuple, file_reports(spark, tables).collect())) == [("007", "bing.com", "kettle", 233.0)]
-    assert [r.revenue for r in spark.read.parquet(tables.totals).collect()] == [233.0]
+    assert [r.revenue for r in running_totals(spark, tables).collect()] == [233.0]
 
 
 def test_watching_reports_files_as_they_arrive(spark, scratch_dir):
@@ -83,8 +121,6 @@ def test_watching_reports_files_as_they_arrive(spark, scratch_dir):
 
 
 def test_malformed_purchase_price_fails_the_batch_and_commits_nothing(spark, scratch_dir):
-    import pytest
-
     inbox = os.path.join(scratch_dir, "inbox")
     tables = ArrivalTables(os.path.join(scratch_dir, "state"))
     # A purchase whose price is not a number, made up for the test.
