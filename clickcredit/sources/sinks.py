@@ -39,9 +39,9 @@ def _csv_options(sep: str) -> dict[str, str]:
 
 
 def report_for_file(report: DataFrame) -> DataFrame:
-    """Report rows in ranked order under the display headings, revenue as a
+    """Report rows in one partition and ranked order under the display headings, revenue as a
     plain decimal string."""
-    return report.orderBy(*report_order()).select(
+    return report.repartition(1).sortWithinPartitions(*report_order()).select(
         F.col(ENGINE).alias(DISPLAY_HEADINGS[0]),
         F.col(KEYWORD).alias(DISPLAY_HEADINGS[1]),
         F.col(REVENUE).cast("decimal(28,2)").cast("string").alias(DISPLAY_HEADINGS[2]),
@@ -53,7 +53,6 @@ def write_report(report: DataFrame, folder: str, sep: str = ",") -> None:
     report under the display headings."""
     (
         report_for_file(report)
-        .coalesce(1)
         .write.mode("overwrite")
         .options(**_csv_options(sep))
         .csv(folder)
