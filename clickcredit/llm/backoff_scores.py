@@ -19,7 +19,7 @@ from clickcredit.llm.words import SPACED, hash_shingles, hash_words, utf8_column
 
 ORDER = 3
 BACKOFF = 0.4
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 12_000_000
 
 SCORE_SCHEMA = "doc_id bigint, n_words bigint, n_backed_off bigint, log_score double"
 
@@ -52,6 +52,33 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     return rows, found
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, without the bytes that are 0 in all of them."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    width = max(1, -(-int(steps[1:].max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(steps[1:].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return keys[:1].astype("<u8").tobytes() + bytes([width]) + pa.Codec("zstd").compress(planes, asbytes=True)
+
+
+def _unpacked_keys(packed: bytes, n: int) -> np.ndarray:
+    """The ``n`` keys that ``_packed_keys`` was given."""
+    width = packed[8]
+    planes = np.frombuffer(pa.Codec("zstd").decompress(packed[9:], (n - 1) * width), np.uint8).reshape(width, n - 1)
+    steps = np.zeros((n, 8), np.uint8)
+    steps[0] = np.frombuffer(packed[:8], np.uint8)
+    steps[1:, :width] = planes.T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _wide(counts: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(counts, f"<u{len(counts) // n}").astype(np.int64)
+
+
 def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, tuple]:
     """Distinct n-grams of a block, how often each occurs, and where."""
     rows, grams = _ngrams(texts, order)
@@ -80,23 +107,25 @@ def backoff_scores(documents: DataFrame, order: int = ORDER, backoff: float = BA
     def ask(table: pa.Table) -> pa.Table:
         keys, counts, _ = _keys(table["text"].combine_chunks(), order)
         bounds = np.searchsorted(keys, [(part << 64) // blocks for part in range(1, blocks)]) if blocks > 1 else np.zeros(0, np.int64)
-        parts = zip(np.split(keys, bounds), np.split(counts.astype(np.uint32), bounds), strict=True)
-        rows = [(part, table["block"][0].as_py(), k.tobytes(), c.tobytes()) for part, (k, c) in enumerate(parts) if len(k)]
-        columns = zip(*rows, strict=True) if rows else [()] * 4
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["part", "block", "keys", "counts"])
+        parts = zip(np.split(keys, bounds), np.split(counts, bounds), strict=True)
+        rows = [(part, table["block"][0].as_py(), len(k), _packed_keys(k), _narrow(c)) for part, (k, c) in enumerate(parts) if len(k)]
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)], names=["part", "block", "n", "keys", "counts"])
 
     def count(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
-        _, index = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(index, weights=counts)[index].astype(np.uint64)
-        answers = [part.tobytes() for part in np.split(totals.astype("<u4") if totals.max() < 1 << 32 else totals, np.cumsum([len(k) for k in keys])[:-1])]
-        return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array(answers, pa.binary()), "width": pa.array([len(a) // len(k) for a, k in zip(answers, keys, strict=True)], pa.int32())})
+        sizes = table["n"].to_numpy()
+        keys = np.concatenate([_unpacked_keys(k, n) for k, n in zip(table["keys"].to_pylist(), sizes, strict=True)])
+        counts = np.concatenate([_wide(c, n) for c, n in zip(table["counts"].to_pylist(), sizes, strict=True)])
+        _, index = np.unique(keys, return_inverse=True)
+        totals = np.bincount(index, weights=counts)[index].astype(np.int64)
+        # What the other blocks hold: mostly 0, which takes next to no space.
+        answers = [_narrow(part) for part in np.split(totals - counts, np.cumsum(sizes)[:-1])]
+        return pa.table({"block": table["block"], "part": table["part"], "n": table["n"], "others": pa.array(answers, pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        _, _, (rows, real, index) = _keys(table["text"].combine_chunks(), order)
+        _, counts, (rows, real, index) = _keys(table["text"].combine_chunks(), order)
         answers = answers.sort_by("part")
-        totals = np.concatenate([np.zeros(0)] + [np.frombuffer(t, f"<u{w}").astype(np.float64) for t, w in zip(answers["totals"].to_pylist(), answers["width"].to_pylist(), strict=True)])
+        totals = counts + np.concatenate([np.zeros(0)] + [_wide(c, n) for c, n in zip(answers["others"].to_pylist(), answers["n"].to_pylist(), strict=True)])
         owner = np.repeat(np.arange(table.num_rows), np.diff(rows))
         # Counts elsewhere: the corpus's less the document's own.
         pairs = np.concatenate([owner[r] for r in real]) * np.int64(len(totals) + 1) + index
@@ -118,6 +147,6 @@ def backoff_scores(documents: DataFrame, order: int = ORDER, backoff: float = BA
         short = np.bincount(owner, weights=used < allowed, minlength=table.num_rows).astype(np.int64)
         return pa.table({"doc_id": table["doc_id"], "n_words": np.diff(rows), "n_backed_off": short, "log_score": np.bincount(owner, weights=logs, minlength=table.num_rows)})
 
-    asked = dealt.groupBy("block").applyInArrow(ask, "part int, block int, keys binary, counts binary")
-    answered = asked.groupBy("part").applyInArrow(count, "block int, part int, totals binary, width int")
+    asked = dealt.groupBy("block").applyInArrow(ask, "part int, block int, n bigint, keys binary, counts binary")
+    answered = asked.groupBy("part").applyInArrow(count, "block int, part int, n bigint, others binary")
     return dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, SCORE_SCHEMA)
