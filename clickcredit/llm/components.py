@@ -12,10 +12,11 @@ def _with_smallest(arcs: DataFrame) -> DataFrame:
     """Arcs (a, b) with m, the smallest of a and all its b.
 
     The minimum is aggregated before the shuffle and joined back, so that a
-    node with very many links is no single task's group.
+    node with very many links is no single task's group. Both sides are dealt by
+    node already; merging them spares the driver a broadcast in every round.
     """
     smallest = arcs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return arcs.join(smallest, "a")
+    return arcs.join(smallest.hint("merge"), "a")
 
 
 def components(links: DataFrame, left: str, right: str) -> DataFrame:

@@ -244,9 +244,13 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     lowest = sets.select("node", F.slice("shingles", 1, LOWEST_HASHES).alias("lowest"))
     across = _across(placed.join(apart, "band").join(nodes, "node").join(lowest, "node"), percent / 100)
     more = written(_confirmed(across, sets, percent), "across")
-    found = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), "a", "b")
+    # The new links only join whole components, which are far fewer than the nodes.
+    for end in ("a", "b"):
+        more = more.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}")), end, "left").withColumn(f"part_{end}", F.coalesce(f"part_{end}", end))
+    merged = components(more, "part_a", "part_b").select(F.col("node").alias("part"), F.col("component").alias("whole"))
 
-    labels = classes.join(found, "node", "left").select("set_1", "set_2", F.coalesce("component", "node").alias("component_id"))
+    labels = classes.join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).join(merged, "part", "left")
+    labels = labels.select("set_1", "set_2", F.coalesce("whole", "part").alias("component_id"))
     result = every.where("doc_id is not null").join(labels, ["set_1", "set_2"], "left")
     result = result.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     unnamed = every.where("doc_id is null").select("doc_id", "n_shingles", F.lit(None).cast("bigint").alias("component_id"))
