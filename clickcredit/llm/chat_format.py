@@ -58,13 +58,15 @@ def fingerprint(paths: list[str] | tuple[str, ...]) -> str:
 
 
 def layout_of(schema: StructType) -> Layout:
-    """The layout whose fingerprint equals that of the schema's known paths; other columns don't matter."""
-    known = {p for layout in LAYOUTS for p in layout.paths}
-    wanted = fingerprint([p for p in field_paths(schema) if p in known])
-    for layout in LAYOUTS:
-        if fingerprint(layout.paths) == wanted:
-            return layout
-    raise ValueError(f"no chat layout has the fields {', '.join(field_paths(schema))}; give one as layout=")
+    """The layout whose fingerprint the schema's paths give; other columns don't matter.
+
+    If several do, the one with the most paths counts, then the first in LAYOUTS.
+    """
+    given = field_paths(schema)
+    fitting = [layout for layout in LAYOUTS if fingerprint([p for p in given if p in layout.paths]) == fingerprint(layout.paths)]
+    if not fitting:
+        raise ValueError(f"no chat layout has the fields {', '.join(given)}; give one as layout=")
+    return max(fitting, key=lambda layout: len(layout.paths))
 
 
 def escaped(text: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm.words import ALPHANUMERIC, hash_shingles, hash_words, utf8_column
 
-SEED_WORDS = 5
+SEED_WORDS = 5  # shorter items are one seed each
 SHORT_WORDS = 2  # the least run that counts near a longer one
 FILTER_BITS = 24  # one bit for each value of a seed's first 24 bits: 2 MB, whatever the benchmark's size
 BITMAP_ROW = 32768  # bits in a row of Spark's bitmap aggregate
@@ -31,6 +31,13 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(*utf8_column(pc.utf8_lower(column.cast(pa.large_string()))), ALPHANUMERIC)
 
 
+def _seeds(words: np.ndarray, rows: np.ndarray, widths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and width of every run of words of these widths."""
+    each = [hash_shingles(words, rows, width, whole_short=False) for width in widths]
+    hashes, owners = (np.concatenate(part) for part in zip(*each, strict=True))
+    return hashes, owners, np.repeat(widths, [len(found) for found, _ in each])
+
+
 def tile(item: np.ndarray, document: np.ndarray, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
     """Greedy tiling of two word sequences: (item start, document start, length).
 
@@ -62,7 +69,7 @@ def tile(item: np.ndarray, document: np.ndarray, least: int = SEED_WORDS) -> lis
 
 def tile_with_gaps(item: np.ndarray, document: np.ndarray) -> list[tuple[int, int, int]]:
     """Tiles of at least SEED_WORDS words, then shorter ones no further from these than the item is long."""
-    tiles = tile(item, document)
+    tiles = tile(item, document, min(SEED_WORDS, max(1, len(item))))
     free, near = np.ones(len(item), bool), np.zeros(len(document), bool)
     for _, b, length in tiles:
         near[max(0, b - len(item)) : b + length + len(item)] = True
@@ -89,26 +96,38 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
 
     Words are runs of letters and digits, in lower case. Returns a row per
     document and item: the share of the item's words in tiles, the number of
-    tiles, and the first and last word of the document that they touch. Texts
-    or items that are null or have fewer than five words match nothing, as do
-    rows with a null doc_id or item_id; rows that repeat a doc_id or an item_id
+    tiles, and the first and last word of the document that they touch. An item
+    of fewer than five words counts where it stands whole. Texts or items that
+    are null or without words match nothing, as do rows with a null doc_id or
+    item_id; rows that repeat a doc_id or an item_id
     can each match. Other columns are not read.
     """
 
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, rows = _words(batch.column(1))
-            seeds, owners = hash_shingles(words, rows, SEED_WORDS, whole_short=False)
+            seeds, owners, widths = _seeds(words, rows, list(range(1, SEED_WORDS + 1)))
+            # An item's seeds are as wide as it is long, up to SEED_WORDS.
+            fitting = widths == np.minimum(np.diff(rows)[owners], SEED_WORDS)
+            seeds, owners = seeds[fitting], owners[fitting]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), pa.array(seeds.view(np.int64))], names=["item_id", "seed"])
 
+    def item_widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.diff(_words(batch.column(0))[1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.minimum(counts[counts > 0], SEED_WORDS)))], names=["width"])
+
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").alias("item_text")).dropna()
     seeds = items.mapInArrow(item_seeds, "item_id bigint, seed bigint")
+    # Documents need seeds of those widths only that some item has.
+    sizes = items.select("item_text").mapInArrow(item_widths, "width bigint").distinct()
+    widths = sorted(r.width for r in sizes.collect()) or [SEED_WORDS]
     bits = documents.sparkSession.sparkContext.broadcast(_seed_filter(seeds))
 
     def document_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, rows = _words(batch.column(1))
-            found, owners = hash_shingles(words, rows, SEED_WORDS, whole_short=False)
+            found, owners, _ = _seeds(words, rows, widths)
             slots = (found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             known = (bits.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners[known])), pa.array(found[known].view(np.int64))], names=["doc_id", "seed"])

@@ -37,6 +37,7 @@ KEPT_END = r"(?<=@.{1,250})\.[^.@]+$"
 # Letters that may replace one another: vowels, then consonants, of each script.
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäöüãõ", "ñçß", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗")
 HEX = "0123456789abcdef"
+DRAWS = 5
 
 
 def _pick(letters: str, number: Column) -> Column:
@@ -51,8 +52,16 @@ def _kind(value: Column) -> Column:
 
 
 def _surrogate(value: Column, kind: Column, seed: Column, tries: Column) -> Column:
-    """A value of the same shape; ``seed`` decides every character."""
+    """A value of the same shape; ``seed`` decides every character.
+
+    A shape has only so many values. Where DRAWS of them in a row are taken, the
+    shape is all but full, and each further try adds a character.
+    """
     front = F.length(F.regexp_extract(value, KEPT_FRONT, 0))
+    first = F.substring(value, front + 1, 1)
+    filler = F.expr("repeat('b', greatest(tries - {0}, 0))".format(DRAWS - 1))
+    filler = F.when(first.rlike("[0-9]"), F.translate(filler, "b", "0")).otherwise(filler)
+    value = F.when((kind == "address") | (tries < DRAWS), value).otherwise(F.concat(F.substring(value, F.lit(1), front + 1), filler, F.substring(value, front + 2, F.length(value))))
     end = F.length(value) - F.length(F.regexp_extract(value, KEPT_END, 0))
     body = F.substring(value, front + 1, F.length(value))
     is_hex = (kind == "credential") & body.rlike("^[0-9a-fA-F]+$")
@@ -79,8 +88,7 @@ def _surrogate(value: Column, kind: Column, seed: Column, tries: Column) -> Colu
     def octet(part: Column, i: Column) -> Column:
         number = F.xxhash64(seed, i)
         same_length = F.when(F.length(part) == 3, F.pmod(number, F.lit(156)) + 100).when(F.length(part) == 2, F.pmod(number, F.lit(90)) + 10).otherwise(F.pmod(number, F.lit(10)))
-        # Short addresses are few: after some tries any number will do.
-        return F.when(tries < 5, same_length).otherwise(F.pmod(number, F.lit(256))).cast("string")
+        return F.when(tries < DRAWS, same_length).otherwise(F.pmod(number, F.lit(256))).cast("string")
 
     address = F.array_join(F.transform(F.split(value, r"\."), octet), ".")
     return F.when(kind == "address", address).otherwise(F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), character), ""))
@@ -91,7 +99,8 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
 
     Spellings of one entity that differ in case or separators get surrogates
     that differ in the same way. An entity whose surrogate occurs as a real
-    value, or belongs to another entity as well, draws again.
+    value, or belongs to another entity as well, draws again. Where a shape has
+    no free values left, surrogates are longer than the values.
     """
     kind = _kind(F.col("value"))
     bare = F.lower(F.regexp_replace(F.regexp_replace("value", KEPT_FRONT, ""), r"[\s()+-]", ""))

@@ -7,11 +7,15 @@ import json
 import os
 
 import numpy as np
+import regex
 import tiktoken
 
 # How byte-level BPE cuts a text before merging bytes.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space that PRE_TOKEN's look-ahead would take too many steps for.
+LONG_BLANK = regex.compile(r"\p{White_Space}{5000,}+")
+
 
 def read_vocabulary(path: str | None = None) -> bytes:
     """The tokenizer file's bytes, to be shipped to the executors (about 1.5 MB).
@@ -41,4 +45,11 @@ def encoder(vocabulary: bytes) -> tiktoken.Encoding:
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids of a whole text; null is empty."""
-    return np.asarray(encoding.encode_to_numpy(text or "", allowed_special="all"), dtype=np.uint32)
+    text, at, parts = text or "", 0, []
+    for blank in LONG_BLANK.finditer(text):
+        # Such a run is one pre-token, but for its last character if a word follows.
+        end = blank.end() - (blank.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at : blank.start()], allowed_special="all"), encoding._encode_single_piece(text[blank.start() : end])]
+        at = end
+    parts.append(encoding.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts).astype(np.uint32)

@@ -28,7 +28,6 @@ INPUTS = 3
 RUN_BYTES = 5
 TABLE_BITS = 20
 TRAINING_ROWS = 8_000  # labelled texts that a model is fitted on, at most
-TRAINING_CHARS = 30_000  # longer texts are scored like all others, but don't train
 FOLDS = 4
 STEPS = 300
 
@@ -263,8 +262,7 @@ def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """
     known = labels.select("doc_id", F.col("toxic").cast("double").alias("toxic")).dropna()
     drawn = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
-    texts = documents.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
-    sample = texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("draw"))
+    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic", F.xxhash64("doc_id").alias("draw"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (some := [b for b in batches if b.num_rows]):

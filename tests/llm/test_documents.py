@@ -2,6 +2,7 @@
 
 import collections
 import math
+import os
 import re
 import zlib
 
@@ -9,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from clickcredit.llm.backoff_scores import backoff_scores
+from clickcredit.llm.backoff_scores import _packed_keys, _unpacked_keys, backoff_scores
 from clickcredit.llm.decontamination import benchmark_matches, tile
 from clickcredit.llm.license_notices import license_notices
 from clickcredit.llm.near_copies import near_copies
@@ -103,6 +105,27 @@ def test_backoff_scores_equal_counting(spark, corpus):
         assert row.n_words == len(t) and row.log_score == pytest.approx(expected)
 
 
+def test_packed_keys_can_be_read_back():
+    draw = np.random.default_rng(2)
+    top = np.uint64(2**64 - 1)
+    for keys in ([5], [0, 1, 2], [0, top], draw.integers(0, 2**64, 5000, np.uint64)):
+        keys = np.unique(np.array(keys, np.uint64))
+        assert (_unpacked_keys(_packed_keys(keys), len(keys)) == keys).all()
+
+
+def test_short_benchmark_items_match_whole(spark):
+    texts = ["so What is  pi?", "what is it", "pi", "what was is pi", None, ""]
+    items = spark.createDataFrame([(1, "What is pi"), (2, "PI!"), (3, ""), (4, None), (5, "one two three four five six")], "item_id long, text string")
+    found = benchmark_matches(spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA), items).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 1, 1), (0, 2, 3), (2, 2, 0), (3, 2, 3)}
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 1_000_055 + "b", "\t" * 3_000_000, "x" + " \n" * 40_000 + " é", "a" + " " * 5_000 + "<|endoftext|>"])
+def test_long_blanks_have_the_tokenizers_ids(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert encode(encoder(read_vocabulary()), text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_license_notices(spark):
     texts = ["Released under the MIT\nLicense. mit license", "the MIT Licence", "a permit license", "GNU General-Public Lisense v3 ünd Apache License", None, "mit", "MIT. License"]
     rows = license_notices(spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)).collect()
@@ -145,6 +168,13 @@ def test_secrets_in_capitals_are_replaced(spark):
     assert new[3] == new[0].lower()
 
 
+def test_a_full_shape_gets_longer_surrogates(spark):
+    values = [f"Mr {a}{b}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]  # all there are
+    rows = surrogate_table(spark.createDataFrame([(v,) for v in [*values, "a@b.de", "Mr 李"]], "value string"), "key").collect()
+    made = {r.surrogate for r in rows}
+    assert len(rows) == len(made) == len(values) + 2 and not made & set(values) and all(re.fullmatch(r"Mr \w+|\w@\w\.de", m) for m in made)
+
+
 def test_surrogates_of_a_crowded_range_stay_distinct(spark):
     values = [f"10.{a}.{b}.{c}" for a in range(8) for b in range(8) for c in range(8)]
     rows = surrogate_table(spark.createDataFrame([(v,) for v in values], "value string"), "key").collect()

@@ -75,6 +75,7 @@ def test_chats_can_be_read_back(spark):
         ("conv_id long, conversations array<struct<`from`: string, value: string>>", (1, [("human", "hi"), ("gpt", "yo")])),
         ("conv_id long, instruction string, input string, output string", (1, "hi", None, "yo")),
         ("conv_id long, prompt string, response string", (1, "hi", "yo")),
+        ("conv_id long, instruction string, input string, output string, text string", (1, "hi", "", "yo", "all of it")),
     ],
 )
 def test_layouts_agree(spark, schema, row):
