@@ -70,13 +70,19 @@ def _unpacked_keys(packed: bytes, n: int) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
-def _narrow(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the largest needs."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+def _packed_counts(counts: np.ndarray) -> bytes:
+    """Counts byte by byte: the higher bytes are nearly always 0, and so are most counts elsewhere."""
+    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(counts.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return bytes([width]) + pa.Codec("zstd").compress(planes, asbytes=True)
 
 
-def _wide(counts: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(counts, f"<u{len(counts) // n}").astype(np.int64)
+def _unpacked_counts(packed: bytes, n: int) -> np.ndarray:
+    """The ``n`` counts that ``_packed_counts`` was given."""
+    planes = np.frombuffer(pa.Codec("zstd").decompress(packed[1:], n * packed[0]), np.uint8).reshape(packed[0], n)
+    counts = np.zeros((n, 8), np.uint8)
+    counts[:, : packed[0]] = planes.T
+    return counts.view("<i8").ravel()
 
 
 def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, tuple]:
@@ -108,24 +114,24 @@ def backoff_scores(documents: DataFrame, order: int = ORDER, backoff: float = BA
         keys, counts, _ = _keys(table["text"].combine_chunks(), order)
         bounds = np.searchsorted(keys, [(part << 64) // blocks for part in range(1, blocks)]) if blocks > 1 else np.zeros(0, np.int64)
         parts = zip(np.split(keys, bounds), np.split(counts, bounds), strict=True)
-        rows = [(part, table["block"][0].as_py(), len(k), _packed_keys(k), _narrow(c)) for part, (k, c) in enumerate(parts) if len(k)]
+        rows = [(part, table["block"][0].as_py(), len(k), _packed_keys(k), _packed_counts(c)) for part, (k, c) in enumerate(parts) if len(k)]
         columns = zip(*rows, strict=True) if rows else [()] * 5
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)], names=["part", "block", "n", "keys", "counts"])
 
     def count(table: pa.Table) -> pa.Table:
         sizes = table["n"].to_numpy()
         keys = np.concatenate([_unpacked_keys(k, n) for k, n in zip(table["keys"].to_pylist(), sizes, strict=True)])
-        counts = np.concatenate([_wide(c, n) for c, n in zip(table["counts"].to_pylist(), sizes, strict=True)])
+        counts = np.concatenate([_unpacked_counts(c, n) for c, n in zip(table["counts"].to_pylist(), sizes, strict=True)])
         _, index = np.unique(keys, return_inverse=True)
         totals = np.bincount(index, weights=counts)[index].astype(np.int64)
         # What the other blocks hold: mostly 0, which takes next to no space.
-        answers = [_narrow(part) for part in np.split(totals - counts, np.cumsum(sizes)[:-1])]
+        answers = [_packed_counts(part) for part in np.split(totals - counts, np.cumsum(sizes)[:-1])]
         return pa.table({"block": table["block"], "part": table["part"], "n": table["n"], "others": pa.array(answers, pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         _, counts, (rows, real, index) = _keys(table["text"].combine_chunks(), order)
         answers = answers.sort_by("part")
-        totals = counts + np.concatenate([np.zeros(0)] + [_wide(c, n) for c, n in zip(answers["others"].to_pylist(), answers["n"].to_pylist(), strict=True)])
+        totals = counts + np.concatenate([np.zeros(0)] + [_unpacked_counts(c, n) for c, n in zip(answers["others"].to_pylist(), answers["n"].to_pylist(), strict=True)])
         owner = np.repeat(np.arange(table.num_rows), np.diff(rows))
         # Counts elsewhere: the corpus's less the document's own.
         pairs = np.concatenate([owner[r] for r in real]) * np.int64(len(totals) + 1) + index
