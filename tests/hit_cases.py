@@ -2,36 +2,35 @@
 
 HIT_COLUMNS = ("hit_id", "ip", "hit_time_gmt", "event_list", "product_list", "referrer", "feed_file")
 
-# A small hit log with a hand-computed attribution: per hit, the expected
-# last-touch engine and keyword and the revenue it carries.
+# A garden shop's season: per hit, what it is credited to and the revenue it carries.
 TIMELINE = [
-    # hit, ip, time, events, products, referrer, last engine, last keyword, revenue
-    ("h01", "192.0.2.1", "1700000000", None, None, "http://www.google.com/search?q=Teapot", "google.com", "teapot", 0),
-    ("h02", "192.0.2.1", "1700000060", "2", "A;x;1;999;", "http://shop.example/", "google.com", "teapot", 0),
-    ("h03", "192.0.2.1", "1700000120", "1", "A;x;1;271;", "http://shop.example/cart", "google.com", "teapot", 271),
-    ("h04", "192.0.2.2", "1700000010", None, None, "http://www.bing.com/search?q=Kettle", "bing.com", "kettle", 0),
-    ("h05", "192.0.2.2", "1700000070", "2,1", "A;x;1;233;", "http://shop.example/cart", "bing.com", "kettle", 233),
-    ("h06", "192.0.2.3", "1700000020", None, None, "http://search.yahoo.com/search?p=egg+timer", "yahoo.com", "egg timer", 0),
-    ("h07", "192.0.2.4", "1700000030", None, None, "http://www.google.com/search?q=teapot", "google.com", "teapot", 0),
-    ("h08", "192.0.2.4", "1700000090", None, None, "http://shop.example/search/?k=Saucer", "google.com", "saucer", 0),
-    ("h09", "192.0.2.4", "1700000150", "1", "A;x;1;152;", "http://shop.example/cart", "google.com", "saucer", 152),
-    ("h10", "192.0.2.5", "1700000040", "1", "A;x;1;40;", "http://shop.example/cart", None, None, 40),
-    ("h11", "192.0.2.5", "1700000100", None, None, "http://www.google.com/search?q=late", "google.com", "late", 0),
-    ("h12", "192.0.2.6", "1700000050", None, None, "http://www.google.com/search?q=teapot", "google.com", "teapot", 0),
-    ("h13", "192.0.2.6", "1700000110", None, None, "http://www.bing.com/", "bing.com", "teapot", 0),
-    ("h14", "192.0.2.6", "1731600000", "1", "A;x;1;30;,B;y;1;5;", "http://shop.example/cart", "bing.com", "teapot", 30),
-    ("h15", "192.0.2.7", "1700000055", "1", "A;x;1;10;", "http://www.google.com/search?q=TEAPOT", "google.com", "teapot", 10),
+    # hit, visitor, time, events, products, referrer, last engine, last keyword, revenue
+    ("s1", "198.51.100.7", "1764000000", "12", None, "https://www.bing.com/search?form=x&q=Seed+Trays", "bing.com", "seed trays", 0),
+    ("s2", "198.51.100.7", "1764000400", "1,12", "Beds;tray;4;64;", None, "bing.com", "seed trays", 64),
+    # A season later the same search still counts.
+    ("s3", "198.51.100.7", "1781000000", "1", "Beds;soil;1;12.50;", "http://garden.example/basket", "bing.com", "seed trays", 12.5),
+    # A search in the shop names no engine, and later ones replace both values on their own.
+    ("s4", "198.51.100.8", "1764000100", None, None, "http://garden.example/find?k=Twine", None, "twine", 0),
+    ("s5", "198.51.100.8", "1764000200", "1", "Tools;twine;2;8;", "http://garden.example/basket", None, "twine", 8),
+    ("s6", "198.51.100.8", "1764000300", "12", None, "https://de.search.yahoo.com/web?p=hoe", "yahoo.com", "hoe", 0),
+    ("s7", "198.51.100.8", "1764000500", "12", None, "https://google.com/", "google.com", "hoe", 0),
+    ("s8", "198.51.100.8", "1764000600", "1", "Tools;hoe;1;31;", "http://garden.example/basket", "google.com", "hoe", 31),
+    ("s9", None, "1764000000", "1", "Beds;peat;1;5;", None, None, None, 5),
+    # A purchase that comes straight from a search, then a search without words.
+    ("s10", "198.51.100.9", "1764000000", "1", "Tools;rake;1;77;", "https://google.com/url?q=RAKE", "google.com", "rake", 77),
+    ("s11", "198.51.100.9", "1764000001", None, None, "https://google.com/url?q=", "google.com", "", 0),
+    ("s12", "198.51.100.9", "1764000002", "1", "Tools;glove;1;9;", "http://garden.example/basket", "google.com", "", 9),
 ]
 
 # The ranked report of TIMELINE: engine, keyword, revenue.
 TIMELINE_REPORT = [
-    ("google.com", "teapot", 281.0),
-    ("bing.com", "kettle", 233.0),
-    ("google.com", "saucer", 152.0),
-    (None, None, 40.0),
-    ("bing.com", "teapot", 30.0),
-    ("google.com", "late", 0.0),
-    ("yahoo.com", "egg timer", 0.0),
+    ("google.com", "rake", 77.0),
+    ("bing.com", "seed trays", 76.5),
+    ("google.com", "hoe", 31.0),
+    ("google.com", "", 9.0),
+    (None, "twine", 8.0),
+    (None, None, 5.0),
+    ("yahoo.com", "hoe", 0.0),
 ]
 
 

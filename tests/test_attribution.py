@@ -68,7 +68,7 @@ def test_null_ip_is_one_visitor_and_empty_keyword_replaces(spark):
 
 def test_later_hits_never_change_earlier_attribution(spark):
     base = timeline_rows()
-    extra = [("z1", "192.0.2.1", "1800000000", "1", "A;x;1;9;", "http://www.bing.com/?q=later", "feed/a.tsv")]
+    extra = [("z1", "198.51.100.7", "1800000000", "1", "A;x;1;9;", "http://www.bing.com/?q=later", "feed/a.tsv")]
     before = _attributed(spark, base)
     after = _attributed(spark, base + extra)
     assert all(after[h] == v for h, v in before.items())

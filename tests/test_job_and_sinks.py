@@ -37,7 +37,7 @@ def test_job_writes_one_ranked_file(spark, scratch_dir):
     assert len(parts) == 1 and not os.path.exists(os.path.join(out, "stale.csv"))
     lines = open(os.path.join(out, parts[0]), encoding="utf-8").read().splitlines()
     assert lines[0] == "Search Engine Domain,Search Keyword,Revenue"
-    assert lines[1] == "google.com,teapot,281.00"
+    assert lines[1] == "google.com,rake,77.00"
     assert [tuple(r) for r in read_report(spark, out).collect()] == TIMELINE_REPORT
 
 
@@ -93,7 +93,7 @@ def test_stage_views_hold_each_stage(spark):
     assert tuple(stages) == STAGE_VIEWS
     for name, df in stages.items():
         assert spark.table(name).exceptAll(df).count() == 0
-    assert spark.table("updated_hit_df").count() == spark.table("updated_hit_df_with_keyword").count() == 15
+    assert spark.table("updated_hit_df").count() == spark.table("updated_hit_df_with_keyword").count() == 12
     got = [tuple(r) for r in spark.sql("SELECT * FROM final_df ORDER BY revenue DESC, search_engine_domain NULLS FIRST, search_keyword NULLS FIRST").collect()]
     assert got == TIMELINE_REPORT
 

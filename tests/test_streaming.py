@@ -26,17 +26,17 @@ def _rows(hits, feed):
 def test_files_are_attributed_on_their_own_and_restarts_add_nothing(spark, scratch_dir):
     inbox = os.path.join(scratch_dir, "inbox")
     tables = ArrivalTables(os.path.join(scratch_dir, "state"))
-    _feed_file(os.path.join(inbox, "a"), "hit_data.tsv", _rows({"h01"}, "feeds/a.tsv"))
+    _feed_file(os.path.join(inbox, "a"), "hit_data.tsv", _rows({"s1"}, "feeds/a.tsv"))
     process_arrivals(spark, inbox, tables)
-    _feed_file(os.path.join(inbox, "b"), "hit_data.tsv", _rows({"h02", "h03"}, "feeds/b.tsv"))
+    _feed_file(os.path.join(inbox, "b"), "hit_data.tsv", _rows({"s2"}, "feeds/b.tsv"))
     process_arrivals(spark, inbox, tables)
     process_arrivals(spark, inbox, tables)  # nothing new: a restart adds no rows
     got = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
-    assert got == sorted([("feeds/a.tsv", "google.com", "teapot", 0.0), ("feeds/b.tsv", None, None, 271.0)], key=str)
-    assert ingested_hits(spark, tables).count() == 3
+    assert got == sorted([("feeds/a.tsv", "bing.com", "seed trays", 0.0), ("feeds/b.tsv", None, None, 64.0)], key=str)
+    assert ingested_hits(spark, tables).count() == 2
     assert sorted(os.listdir(tables.reports))[-2:] == ["source_file=feeds%2Fa.tsv", "source_file=feeds%2Fb.tsv"]
     totals = sorted(map(tuple, running_totals(spark, tables).collect()), key=str)
-    assert totals == sorted([("google.com", "teapot", 0.0), (None, None, 271.0)], key=str)
+    assert totals == sorted([("bing.com", "seed trays", 0.0), (None, None, 64.0)], key=str)
 
 
 def _sorted(df):
@@ -47,9 +47,9 @@ def _sorted(df):
 def test_a_stopped_pass_counts_nothing_twice(spark, scratch_dir, monkeypatch, stopped_in):
     inbox = os.path.join(scratch_dir, "inbox")
     tables = ArrivalTables(os.path.join(scratch_dir, "state"))
-    _feed_file(os.path.join(inbox, "a"), "1.tsv", _rows({"h01", "h04"}, "feeds/slice=1/a.tsv"))
+    _feed_file(os.path.join(inbox, "a"), "1.tsv", _rows({"s1", "s6"}, "feeds/slice=1/a.tsv"))
     process_arrivals(spark, inbox, tables)
-    _feed_file(os.path.join(inbox, "b"), "2.tsv", _rows({"h02", "h03", "h05"}, "feeds/slice=2/b.tsv"))
+    _feed_file(os.path.join(inbox, "b"), "2.tsv", _rows({"s2", "s8"}, "feeds/slice=2/b.tsv"))
     step = getattr(arrivals, stopped_in)
 
     def stop(*args, **kwargs):
@@ -61,12 +61,12 @@ def test_a_stopped_pass_counts_nothing_twice(spark, scratch_dir, monkeypatch, st
         with pytest.raises(RuntimeError, match="stopped"):
             process_arrivals(spark, inbox, tables)
     process_arrivals(spark, inbox, tables)
-    first = [("feeds/slice=1/a.tsv", "bing.com", "kettle", 0.0), ("feeds/slice=1/a.tsv", "google.com", "teapot", 0.0)]
-    assert _sorted(file_reports(spark, tables)) == sorted([*first, ("feeds/slice=2/b.tsv", None, None, 504.0)], key=str)
-    assert _sorted(running_totals(spark, tables)) == sorted([("bing.com", "kettle", 0.0), ("google.com", "teapot", 0.0), (None, None, 504.0)], key=str)
+    first = [("feeds/slice=1/a.tsv", "bing.com", "seed trays", 0.0), ("feeds/slice=1/a.tsv", "yahoo.com", "hoe", 0.0)]
+    assert _sorted(file_reports(spark, tables)) == sorted([*first, ("feeds/slice=2/b.tsv", None, None, 95.0)], key=str)
+    assert _sorted(running_totals(spark, tables)) == sorted([("bing.com", "seed trays", 0.0), ("yahoo.com", "hoe", 0.0), (None, None, 95.0)], key=str)
     # The searches of the first file still count in the second.
     assert _sorted(carried_history_reports(spark, tables)) == sorted(
-        [*first, ("feeds/slice=2/b.tsv", "bing.com", "kettle", 233.0), ("feeds/slice=2/b.tsv", "google.com", "teapot", 271.0)], key=str
+        [*first, ("feeds/slice=2/b.tsv", "bing.com", "seed trays", 64.0), ("feeds/slice=2/b.tsv", "yahoo.com", "hoe", 31.0)], key=str
     )
 
 
@@ -74,28 +74,28 @@ def test_history_outlives_many_passes(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(arrivals, "FULL_VERSIONS", 2)
     inbox = os.path.join(scratch_dir, "inbox")
     tables = ArrivalTables(os.path.join(scratch_dir, "state"))
-    for number, hits in enumerate(({"h07"}, {"h04"}, {"h05"}, {"h08"}, {"h09"})):
+    for number, hits in enumerate(({"s6"}, {"s1"}, {"s2"}, {"s4"}, {"s5"})):
         _feed_file(os.path.join(inbox, str(number)), "hits.tsv", _rows(hits, f"slice={number}"))
         process_arrivals(spark, inbox, tables)
     assert _sorted(carried_history_reports(spark, tables)) == [
-        ("slice=0", "google.com", "teapot", 0.0),
-        ("slice=1", "bing.com", "kettle", 0.0),
-        ("slice=2", "bing.com", "kettle", 233.0),
-        ("slice=3", "google.com", "saucer", 0.0),
-        ("slice=4", "google.com", "saucer", 152.0),
+        ("slice=0", "yahoo.com", "hoe", 0.0),
+        ("slice=1", "bing.com", "seed trays", 0.0),
+        ("slice=2", "bing.com", "seed trays", 64.0),
+        ("slice=3", "yahoo.com", "twine", 0.0),
+        ("slice=4", "yahoo.com", "twine", 8.0),
     ]
 
 
 def test_a_second_delivery_of_a_file_is_added_to_its_report(spark, scratch_dir):
     inbox = os.path.join(scratch_dir, "inbox")
     tables = ArrivalTables(os.path.join(scratch_dir, "state"))
-    _feed_file(os.path.join(inbox, "a"), "part_1.tsv", _rows({"h04"}, "007"))
+    _feed_file(os.path.join(inbox, "a"), "part_1.tsv", _rows({"s1"}, "007"))
     process_arrivals(spark, inbox, tables)
-    assert list(map(tuple, file_reports(spark, tables).collect())) == [("007", "bing.com", "kettle", 0.0)]
-    _feed_file(os.path.join(inbox, "a"), "part_2.tsv", _rows({"h05"}, "007"))
+    assert list(map(tuple, file_reports(spark, tables).collect())) == [("007", "bing.com", "seed trays", 0.0)]
+    _feed_file(os.path.join(inbox, "a"), "part_2.tsv", _rows({"s2"}, "007"))
     process_arrivals(spark, inbox, tables)
-    assert list(map(tuple, file_reports(spark, tables).collect())) == [("007", "bing.com", "kettle", 233.0)]
-    assert [r.revenue for r in running_totals(spark, tables).collect()] == [233.0]
+    assert list(map(tuple, file_reports(spark, tables).collect())) == [("007", "bing.com", "seed trays", 64.0)]
+    assert [r.revenue for r in running_totals(spark, tables).collect()] == [64.0]
 
 
 def test_watching_reports_files_as_they_arrive(spark, scratch_dir):
@@ -106,18 +106,18 @@ def test_watching_reports_files_as_they_arrive(spark, scratch_dir):
 
     inbox = os.path.join(scratch_dir, "inbox")
     tables = ArrivalTables(os.path.join(scratch_dir, "state"))
-    _feed_file(os.path.join(inbox, "a"), "hit_data.tsv", _rows({"h04", "h05"}, "feeds/a.tsv"))
+    _feed_file(os.path.join(inbox, "a"), "hit_data.tsv", _rows({"s1", "s2"}, "feeds/a.tsv"))
 
     def deliver_later():
         time.sleep(5)
-        _feed_file(os.path.join(inbox, "b"), "hit_data.tsv", _rows({"h06"}, "feeds/b.tsv"))
+        _feed_file(os.path.join(inbox, "b"), "hit_data.tsv", _rows({"s6"}, "feeds/b.tsv"))
 
     late = threading.Thread(target=deliver_later)
     late.start()
     watch_arrivals(spark, inbox, tables, poll_seconds=2, max_polls=12)
     late.join()
     got = sorted(map(tuple, file_reports(spark, tables).collect()), key=str)
-    assert got == sorted([("feeds/a.tsv", "bing.com", "kettle", 233.0), ("feeds/b.tsv", "yahoo.com", "egg timer", 0.0)], key=str)
+    assert got == sorted([("feeds/a.tsv", "bing.com", "seed trays", 64.0), ("feeds/b.tsv", "yahoo.com", "hoe", 0.0)], key=str)
 
 
 def test_malformed_purchase_price_fails_the_batch_and_commits_nothing(spark, scratch_dir):
