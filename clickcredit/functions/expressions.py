@@ -344,6 +344,22 @@ def epoch_day(time: str) -> str:
     )
 
 
+def hit_timestamp(time: str) -> str:
+    """Hit time as a timestamp: epoch seconds, 13 digits of epoch milliseconds,
+    or ISO text in UTC with a ``Z``; NULL for anything else."""
+    shape = f"translate({time}, '0123456789', '0000000000')"
+    return (
+        f"CASE WHEN {is_epoch_seconds(time)} THEN timestamp_seconds(CAST({time} AS BIGINT)) "
+        f"WHEN {shape} = '{'0' * 13}' THEN timestamp_millis(CAST({time} AS BIGINT)) "
+        f"WHEN {shape} = '0000-00-00T00:00:00Z' THEN try_cast({time} AS TIMESTAMP) END"
+    )
+
+
+def utc_day(timestamp: str) -> str:
+    """UTC calendar day of a timestamp, whatever the session's time zone."""
+    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"
+
+
 def col(sql: str) -> Column:
     """Wrap expression text as a DataFrame column."""
     return F.expr(sql)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from clickcredit.operators.quality import bad_amounts, quality_by_file
 from clickcredit.operators.report import rank_report
-from clickcredit.plans.hit_queries import ATTRIBUTED_BY_FILE_SQL
+from clickcredit.plans.hit_queries import ATTRIBUTED_BY_FILE_SQL, ATTRIBUTED_HITS_SQL_TEMPLATE, BUILTIN_CATALOG_SQL
 from clickcredit.plans.job import keyword_report
 from clickcredit.session import run_folder
 from clickcredit.sources.hitlog import read_hits, read_table
-from clickcredit.sources.notices import announced_files, delivery_audit, input_paths
-from clickcredit.sources.sinks import publish_report, read_report, write_report
+from clickcredit.sources.notices import announced_files, announcement_days, delivery_audit, input_paths
+from clickcredit.sources.sinks import RUN_DATE, publish_dated_reports, publish_report, read_dated_reports, read_report, write_report
 
 DEFAULT_RUN_DATE = dt.date(2026, 3, 31)
 
@@ -68,10 +68,32 @@ def notified_file_reports(spark: SparkSession, data_dir: str, unmatched: str | N
     announced = announced_files(read_table(spark, data_dir, "storage_notices"))
     chosen = hits.join(announced, hits["feed_file"] == announced["file"], "left_semi")
     report = keyword_report(chosen, scope=("feed_file",)).withColumnRenamed("feed_file", "source_file")
+    _write_unmatched(announced, hits, unmatched)
+    return report
+
+
+def _write_unmatched(announced: DataFrame, hits: DataFrame, folder: str | None) -> None:
+    """Write the announced objects that hold no hits to ``folder``, or to a new one below the shared folder."""
     delivered = hits.select(F.col("feed_file").alias("file")).distinct()
     empty = announced.join(delivered, "file", "left_anti")
-    empty.write.mode("overwrite").parquet(unmatched or run_folder(spark, "announced-without-hits"))
-    return report
+    empty.write.mode("overwrite").parquet(folder or run_folder(hits.sparkSession, "announced-without-hits"))
+
+
+def announced_daily_publish(spark: SparkSession, data_dir: str, folder: str | None = None, unmatched: str | None = None) -> DataFrame:
+    """The whole production run: one report file per day, over the files first announced on it.
+
+    A day's visitor history starts and ends with its files. The reports are
+    published in ``folder``, by default a new one below the shared folder, and
+    all that it holds is read back. Announced objects without hits go to
+    ``unmatched`` as in :func:`notified_file_reports`.
+    """
+    folder = folder or run_folder(spark, "daily-reports")
+    hits = read_hits(spark, data_dir)
+    announced = announcement_days(read_table(spark, data_dir, "storage_notices"))
+    dated = hits.join(announced, hits["feed_file"] == announced["file"])
+    publish_dated_reports(keyword_report(dated, scope=(RUN_DATE,)), folder)
+    _write_unmatched(announced, hits, unmatched)
+    return read_dated_reports(spark, folder)
 
 
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +154,12 @@ SELECT feed_file AS source_file, last_engine AS search_engine_domain, last_keywo
        CAST(SUM(revenue) AS DOUBLE) AS revenue
 FROM attributed GROUP BY ALL
 """
+ANNOUNCED_DAILY_PUBLISH_SQL = ATTRIBUTED_HITS_SQL_TEMPLATE.format(catalog=BUILTIN_CATALOG_SQL).format(scope="run_date, ").replace(
+    "FROM hits h CROSS JOIN cat",
+    """FROM (SELECT hits.*, run_date FROM hits JOIN (
+             SELECT url_decode(replace(records[1].key, '+', ' ')) AS feed_file, CAST(min(received_at) AT TIME ZONE 'UTC' AS DATE) AS run_date
+             FROM storage_notices WHERE records IS NOT NULL AND len(records) > 0 GROUP BY 1) days USING (feed_file)) h CROSS JOIN cat""",
+) + """
+SELECT run_date, last_engine AS search_engine_domain, last_keyword AS search_keyword, CAST(SUM(revenue) AS DOUBLE) AS revenue
+FROM attributed GROUP BY ALL
+"""

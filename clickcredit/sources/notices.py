@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcredit.functions import expressions as X
+
 
 def _first_record() -> Column:
     return F.get(F.col("records"), 0)
@@ -43,6 +45,13 @@ def announced_files(notices: DataFrame) -> DataFrame:
     return notices.select(decoded_key(_first_record()["key"]).alias("file")).dropna().distinct()
 
 
+def announcement_days(notices: DataFrame) -> DataFrame:
+    """(file, run_date): the UTC day on which each object was first announced as a first record."""
+    announced = notices.select(decoded_key(_first_record()["key"]).alias("file"), "received_at").where("file is not null")
+    first = announced.groupBy("file").agg(F.min("received_at").alias("first_received"))
+    return first.select("file", F.expr(X.utc_day("first_received")).alias("run_date"))
+
+
 def delivery_audit(notices: DataFrame, hits: DataFrame) -> DataFrame:
     """Every object that a notification or the hits name, with what both say of it.
 

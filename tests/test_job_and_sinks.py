@@ -1,5 +1,6 @@
 """The batch job end to end: a tab-separated hit log in, one report file out."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from clickcredit.plans.job import run
 from clickcredit.sources.hitlog import MissingColumnsError, read_hit_log
-from clickcredit.sources.sinks import dated_report_name, publish_report, read_report, write_report
+from clickcredit.sources.sinks import dated_report_name, publish_dated_reports, publish_report, read_dated_reports, read_report, write_report
 from tests.hit_cases import HIT_COLUMNS, TIMELINE_REPORT, timeline_rows
 
 
@@ -102,3 +103,19 @@ def test_job_usage_without_output_folder():
     from clickcredit.plans.job import main
 
     assert main(["only-an-input.tsv"]) == 2
+
+
+def test_publishing_a_day_again_replaces_only_that_day(spark, scratch_dir):
+    schema = "run_date date, search_engine_domain string, search_keyword string, revenue double"
+
+    def publish(*rows):
+        days = spark.createDataFrame([(dt.date(2026, 3, day), *rest) for day, *rest in rows], schema)
+        return [os.path.basename(path) for path in publish_dated_reports(days, scratch_dir)]
+
+    assert publish((1, "a.com", " x ", 1.0), (2, None, None, 5.0), (2, "a.com", "", 7.5)) == [dated_report_name(f"2026-03-0{day}") for day in (1, 2)]
+    publish((1, "b.com", "y", 2.0))
+    lines = open(os.path.join(scratch_dir, dated_report_name("2026-03-02")), encoding="utf-8").read().splitlines()
+    assert lines == ["Search Engine Domain\tSearch Keyword\tRevenue", 'a.com\t""\t7.50', "\\N\t\\N\t5.00"]
+    found = sorted((r.run_date.day, r.search_engine_domain, r.search_keyword, r.revenue) for r in read_dated_reports(spark, scratch_dir).collect() if r.revenue != 5)
+    assert found == [(1, "b.com", "y", 2.0), (2, "a.com", "", 7.5)]
+    assert not [name for name in os.listdir(scratch_dir) if name.startswith("_staging")]

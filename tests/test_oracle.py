@@ -54,6 +54,8 @@ CASES = {
     "notice_input_paths": (FQ.notice_input_paths, FQ.NOTICE_INPUT_PATHS_SQL),
     "notified_file_reports": (FQ.notified_file_reports, FQ.NOTIFIED_FILE_REPORTS_SQL),
     "feed_delivery_audit": (FQ.feed_delivery_audit, FQ.FEED_DELIVERY_AUDIT_SQL),
+    "announced_daily_publish": (FQ.announced_daily_publish, FQ.ANNOUNCED_DAILY_PUBLISH_SQL),
+    "person_keyword_performance": (JQ.person_keyword_performance, JQ.PERSON_KEYWORD_PERFORMANCE_SQL),
     "site_visits": (JQ.site_visits, JQ.SITE_VISITS_SQL),
     "conversion_paths": (JQ.conversion_paths, JQ.CONVERSION_PATHS_SQL),
     "product_sales_by_keyword": (JQ.product_sales_by_keyword, JQ.PRODUCT_SALES_BY_KEYWORD_SQL),
@@ -80,7 +82,7 @@ def _sorted(rows):
 def tables(request, data_root):
     folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
-    for name in ("hits", "engine_params", "storage_notices"):
+    for name in ("hits", "engine_params", "storage_notices", "hit_visitors"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     yield folder, con
     con.close()
