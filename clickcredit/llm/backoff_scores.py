@@ -20,6 +20,9 @@ from clickcredit.llm.words import SPACED, hash_shingles, hash_words, utf8_column
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 12_000_000
+# Bits of an n-gram's hash. Among 3 * 10^13 distinct n-grams, those of about 100 TB of
+# text, one in 2400 shares its count with another; 8 more bits cost a sixth of the shuffle.
+KEY_BITS = 56
 
 SCORE_SCHEMA = "doc_id bigint, n_words bigint, n_backed_off bigint, log_score double"
 
@@ -90,7 +93,8 @@ def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, tuple]:
     rows, grams = _ngrams(texts, order)
     place = np.arange(len(grams[0])) - np.repeat(rows[:-1], np.diff(rows))
     real = [place >= n for n in range(order)]
-    keys, index, counts = np.unique(np.concatenate([g[r] for g, r in zip(grams, real, strict=True)]), return_inverse=True, return_counts=True)
+    hashes = np.concatenate([g[r] for g, r in zip(grams, real, strict=True)]) >> np.uint64(64 - KEY_BITS)
+    keys, index, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     return keys, counts, (rows, real, index)
 
 
@@ -112,7 +116,7 @@ def backoff_scores(documents: DataFrame, order: int = ORDER, backoff: float = BA
 
     def ask(table: pa.Table) -> pa.Table:
         keys, counts, _ = _keys(table["text"].combine_chunks(), order)
-        bounds = np.searchsorted(keys, [(part << 64) // blocks for part in range(1, blocks)]) if blocks > 1 else np.zeros(0, np.int64)
+        bounds = np.searchsorted(keys, [(part << KEY_BITS) // blocks for part in range(1, blocks)]) if blocks > 1 else np.zeros(0, np.int64)
         parts = zip(np.split(keys, bounds), np.split(counts, bounds), strict=True)
         rows = [(part, table["block"][0].as_py(), len(k), _packed_keys(k), _packed_counts(c)) for part, (k, c) in enumerate(parts) if len(k)]
         columns = zip(*rows, strict=True) if rows else [()] * 5
