@@ -53,6 +53,7 @@ from clickcredit.sources.hitlog import HIT_LOG_SCHEMA, TSV_READ_OPTIONS
 SOURCE = "source_file"
 FILES_PER_BATCH = 1000
 FULL_VERSIONS = 20  # passes between two versions that hold all visitors
+FILES_PER_TASK = 20  # reports that one task writes, each into a partition of its own
 
 # Columns of the ingested hit table.
 PARSED_COLUMNS = (
@@ -234,8 +235,10 @@ def _report_files(spark: SparkSession, tables: ArrivalTables, number: int, files
     if number > 1:
         totals = totals.unionByName(spark.read.parquet(tables.of_pass("totals", number - 1)))
     _pair_sums(totals).write.mode("overwrite").parquet(tables.of_pass("totals", number))
+    # A file's report is in many parts by now; gathered first, it becomes one file instead of one per task.
     (
         report.withColumn(REVENUE, F.col(REVENUE).cast("double"))
+        .repartition(-(-len(files) // FILES_PER_TASK), SOURCE)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SOURCE)

@@ -130,3 +130,18 @@ def test_malformed_purchase_price_fails_the_batch_and_commits_nothing(spark, scr
         process_arrivals(spark, inbox, tables)
     committed = [f for f in os.listdir(tables.hits) if not f.startswith(("_", "."))] if os.path.exists(tables.hits) else []
     assert committed == []
+
+
+def test_a_report_is_one_file_however_many_tasks_made_it(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    tables = ArrivalTables(os.path.join(scratch_dir, "state"))
+    # Searches made up for the test, enough to spread one file's report over several tasks.
+    searches = [(f"x{i}", f"192.0.2.{i}", "1700000000", None, None, f"http://www.bing.com/?q=word{i}", "feeds/a.tsv") for i in range(60)]
+    _feed_file(inbox, "a.tsv", searches)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        process_arrivals(spark, inbox, tables)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert file_reports(spark, tables).count() == 60
+    assert len(file_reports(spark, tables).inputFiles()) == 1
