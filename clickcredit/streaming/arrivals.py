@@ -47,7 +47,7 @@ from clickcredit.functions.catalog import DEFAULT_CATALOG, EngineCatalog
 from clickcredit.operators.attribution import attribute
 from clickcredit.operators.enrich import search_hits, with_clean_referrer, with_product_fields
 from clickcredit.operators.report import ENGINE, KEYWORD, REVENUE
-from clickcredit.session import written
+from clickcredit.session import few_listing_tasks, written
 from clickcredit.sources.hitlog import HIT_LOG_SCHEMA, TSV_READ_OPTIONS
 
 SOURCE = "source_file"
@@ -108,15 +108,16 @@ def hit_log_stream(spark: SparkSession, inbox: str, files_per_trigger: int = FIL
     the path of the file the row was read from. ``options`` say how the files
     are delimited; they need a header.
     """
-    stream = (
+    reader = (
         spark.readStream.schema(HIT_LOG_SCHEMA)
         .options(**options)
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(files_per_trigger))
-        .csv(inbox)
     )
+    with few_listing_tasks(spark):
+        stream = reader.csv(inbox)
     return stream.withColumn(SOURCE, F.coalesce(F.col("feed_file"), F.col("_metadata.file_path")))
 
 
@@ -168,7 +169,8 @@ def start_ingest(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    with few_listing_tasks(spark):  # the stream keeps the settings it starts with
+        return writer.start()
 
 
 def _read_by_source(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
