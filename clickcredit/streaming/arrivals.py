@@ -318,7 +318,9 @@ def refresh_reports(spark: SparkSession, tables: ArrivalTables) -> int:
 
 def file_reports(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
     """The report table: one row per (source file, engine, keyword)."""
-    return _read_by_source(spark, tables.reports).select(SOURCE, ENGINE, KEYWORD, REVENUE)
+    schema = f"{SOURCE} string, {ENGINE} string, {KEYWORD} string, {REVENUE} double"
+    with few_listing_tasks(spark):
+        return spark.read.schema(schema).parquet(tables.reports).select(SOURCE, ENGINE, KEYWORD, REVENUE)
 
 
 def _passes(spark: SparkSession, tables: ArrivalTables) -> int:

@@ -145,3 +145,12 @@ def test_a_report_is_one_file_however_many_tasks_made_it(spark, scratch_dir):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert file_reports(spark, tables).count() == 60
     assert len(file_reports(spark, tables).inputFiles()) == 1
+
+
+def test_reports_are_opened_without_reading_one(spark, scratch_dir):
+    tables = ArrivalTables(os.path.join(scratch_dir, "state"))
+    report = os.path.join(tables.reports, "source_file=007")
+    os.makedirs(report)
+    with open(os.path.join(report, "report.parquet"), "w", encoding="utf-8") as out:
+        out.write("not a table, made up for the test")
+    assert file_reports(spark, tables).dtypes == [("source_file", "string"), ("search_engine_domain", "string"), ("search_keyword", "string"), ("revenue", "double")]
