@@ -173,16 +173,16 @@ def start_ingest(
         return writer.start()
 
 
-def _read_by_source(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
-    """A table partitioned by source file, or some of its files; names such as ``007`` stay text."""
-    found = spark.read.parquet(path).schema
-    fields = [StructField(f.name, StringType()) if f.name == SOURCE else f for f in found.fields]
-    return spark.read.schema(StructType(fields)).option("basePath", path).parquet(*(files or [path]))
-
+def ingested_hits(spark: SparkSession, tables: ArrivalTables, files: list[str] | None = None) -> DataFrame:
+    """The committed rows of the ingested hit table, or those in some of its files.
 
-def ingested_hits(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
-    """The committed rows of the ingested hit table."""
-    return _read_by_source(spark, tables.hits)
+    The table's log names its files, so none of its folders is listed. Source files
+    named such as ``007`` stay text.
+    """
+    found = spark.read.parquet(tables.hits).schema
+    fields = [StructField(f.name, StringType()) if f.name == SOURCE else f for f in found.fields]
+    hits = spark.read.schema(StructType(fields)).parquet(tables.hits)
+    return hits if files is None else hits.where(F.col("_metadata.file_name").isin(files))
 
 
 def _manifest(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
@@ -195,7 +195,7 @@ def _manifest(spark: SparkSession, tables: ArrivalTables) -> DataFrame:
 
 
 def _hits_to_report(spark: SparkSession, tables: ArrivalTables, files: list[str]) -> DataFrame:
-    return _read_by_source(spark, tables.hits, files).select(
+    return ingested_hits(spark, tables, files).select(
         SOURCE,
         "hit_id",
         "ip",
@@ -300,15 +300,15 @@ def refresh_reports(spark: SparkSession, tables: ArrivalTables) -> int:
     holds as well, is all that passes through the driver.
     """
     manifest = _manifest(spark, tables)
-    paths = [unquote(path) for path in ingested_hits(spark, tables).inputFiles()]
-    present = spark.createDataFrame([(os.path.basename(path), path) for path in paths], "file string, path string")
-    fresh = [r.path for r in present.join(manifest, "file", "left_anti").collect()]
+    names = [os.path.basename(unquote(path)) for path in ingested_hits(spark, tables).inputFiles()]
+    present = spark.createDataFrame([(name,) for name in names], "file string")
+    fresh = [r.file for r in present.join(manifest, "file", "left_anti").collect()]
     if not fresh:
         return 0
     number = _passes(spark, tables) + 1
-    listed = written(_read_by_source(spark, tables.hits, fresh).select(F.col("_metadata.file_name").alias("file"), SOURCE).distinct(), "listed")
+    listed = written(ingested_hits(spark, tables, fresh).select(F.col("_metadata.file_name").alias("file"), SOURCE).distinct(), "listed")
     delivered_before = manifest.join(listed.select(SOURCE).distinct(), SOURCE, "left_semi")
-    older = [r.path for r in present.join(delivered_before, "file", "left_semi").collect()]
+    older = [r.file for r in present.join(delivered_before, "file", "left_semi").collect()]
     _report_files(spark, tables, number, [*fresh, *older], again=bool(older))
     _carry_history(spark, tables, number, fresh)
     # One small file, moved into place at once: with it the pass has happened.

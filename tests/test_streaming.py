@@ -154,3 +154,13 @@ def test_reports_are_opened_without_reading_one(spark, scratch_dir):
     with open(os.path.join(report, "report.parquet"), "w", encoding="utf-8") as out:
         out.write("not a table, made up for the test")
     assert file_reports(spark, tables).dtypes == [("source_file", "string"), ("search_engine_domain", "string"), ("search_keyword", "string"), ("revenue", "double")]
+
+
+def test_some_files_of_the_hit_table_are_read_alone(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    tables = ArrivalTables(os.path.join(scratch_dir, "state"))
+    _feed_file(inbox, "a.tsv", _rows({"s1"}, "feeds/a.tsv"))
+    _feed_file(inbox, "b.tsv", _rows({"s2"}, "feeds/b.tsv"))
+    process_arrivals(spark, inbox, tables)
+    [name] = [n for n in os.listdir(os.path.join(tables.hits, "source_file=feeds%2Fb.tsv")) if n.endswith(".parquet")]
+    assert [r.hit_id for r in ingested_hits(spark, tables, [name]).collect()] == ["s2"]
