@@ -3,7 +3,7 @@
 import os
 
 from clickcredit.sources.hitlog import HIT_LOG_COLUMNS
-from clickcredit.streaming.history import HistoryTables, add_arrived_hits, history, load_arrivals, untimed_hits
+from clickcredit.streaming.history import HistoryTables, _copies, add_arrived_hits, history, load_arrivals, untimed_hits
 
 
 def _deliver(inbox, name, hits):
@@ -43,3 +43,9 @@ def test_a_load_that_stopped_before_its_end_runs_again(spark, scratch_dir):
     os.rename(tables.loaded, os.path.join(scratch_dir, "aside"))
     assert add_arrived_hits(spark, tables) > 0
     assert [r[0] for r in _days(spark, tables)] == ["a", "b"] and untimed_hits(spark, tables).count() == 1
+
+
+def test_only_the_names_of_hits_are_compared_to_find_copies(spark):
+    hits = spark.createDataFrame([("a", "1.parquet", 0, "x"), ("a", "1.parquet", 5, "x"), ("b", "2.parquet", 0, "x"), ("c", "2.parquet", 1, "x")], "hit_id string, file string, row long, referrer string")
+    held = spark.createDataFrame([("b",), ("z",)], "hit_id string")
+    assert sorted(map(tuple, _copies(hits, held).collect())) == [("1.parquet", 5), ("2.parquet", 0)]
