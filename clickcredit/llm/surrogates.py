@@ -51,47 +51,64 @@ def _kind(value: Column) -> Column:
     return found
 
 
-def _surrogate(value: Column, kind: Column, seed: Column, tries: Column) -> Column:
-    """A value of the same shape; ``seed`` decides every character.
+def draw_surrogates(named: DataFrame, key: str) -> DataFrame:
+    """Add a ``surrogate`` of the same shape to each row (value, kind, entity, tries); a seed decides every character.
 
     A shape has only so many values. Where DRAWS of them in a row are taken, the
     shape is all but full, and each further try adds a character.
+
+    What the characters of a value share is computed first, in columns of its
+    own. Repeated for each use, it would make a plan so large that Spark's
+    driver needs hundreds of megabytes to optimize and compile it.
     """
-    front = F.length(F.regexp_extract(value, KEPT_FRONT, 0))
-    first = F.substring(value, front + 1, 1)
+    columns = [F.col(c) for c in ("value", "kind", "entity", "tries")]
+    value, kind, _, tries = columns
+    front, seed, shaped = F.col("front"), F.col("seed"), F.col("shaped")
+    seeds = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", "tries"), 256)
+    rows = named.select(*columns, seeds.alias("seed"), F.length(F.regexp_extract(value, KEPT_FRONT, 0)).alias("front"))
+
     filler = F.expr("repeat('b', greatest(tries - {0}, 0))".format(DRAWS - 1))
-    filler = F.when(first.rlike("[0-9]"), F.translate(filler, "b", "0")).otherwise(filler)
-    value = F.when((kind == "address") | (tries < DRAWS), value).otherwise(F.concat(F.substring(value, F.lit(1), front + 1), filler, F.substring(value, front + 2, F.length(value))))
-    end = F.length(value) - F.length(F.regexp_extract(value, KEPT_END, 0))
-    body = F.substring(value, front + 1, F.length(value))
-    is_hex = (kind == "credential") & body.rlike("^[0-9a-fA-F]+$")
-    all_capitals = body.rlike("[A-F]") & (F.upper(body) == body)
-    # The last letter of the given name in "title given family".
-    given = F.when(value.rlike(r"^\S+ \S+ \S+$"), F.length(value) - F.length(F.substring_index(value, " ", -1)) - 1)
+    filler = F.when(F.substring(value, front + 1, 1).rlike("[0-9]"), F.translate(filler, "b", "0")).otherwise(filler)
+    longer = F.concat(F.substring(value, F.lit(1), front + 1), filler, F.substring(value, front + 2, F.length(value)))
+    rows = rows.withColumn("shaped", F.when((kind == "address") | (tries < DRAWS), value).otherwise(longer))
 
-    def character(i: Column) -> Column:
-        old = F.substring(value, i, 1)
-        place = F.length(F.regexp_replace(F.substring(value, front + 1, i - front), rf"[^{WORD}]", ""))
-        number = F.xxhash64(seed, place)
+    body = F.substring(shaped, front + 1, F.length(shaped))
+    # The last letter of the given name in "title given family".
+    given = F.when(shaped.rlike(r"^\S+ \S+ \S+$"), F.length(shaped) - F.length(F.substring_index(shaped, " ", -1)) - 1)
+    rows = rows.withColumns({
+        "end": F.length(shaped) - F.length(F.regexp_extract(shaped, KEPT_END, 0)),
+        "is_hex": (kind == "credential") & body.rlike("^[0-9a-fA-F]+$"),
+        "all_capitals": body.rlike("[A-F]") & (F.upper(body) == body),
+        "female": F.when(shaped.rlike(rf"^(?:{FEMALE_TITLES})\b"), given),
+        "male": F.when(shaped.rlike(rf"^(?:{MALE_TITLES})\b"), given),
+    })
+
+    def numbered(i: Column) -> Column:
+        place = F.length(F.regexp_replace(F.substring(shaped, front + 1, i - front), rf"[^{WORD}]", ""))
+        return F.struct(i.alias("at"), F.substring(shaped, i, 1).alias("old"), F.xxhash64(seed, place).alias("number"))
+
+    def character(of: Column) -> Column:
+        i, old, number = of["at"], of["old"], of["number"]
         new = F.when(old.rlike(r"\p{L}"), _pick(LETTERS[1], number)).otherwise(old)
         for letters in LETTERS:
             new = F.when(F.lit(letters).contains(F.lower(old)), _pick(letters, number)).otherwise(new)
-        for titles, latin, cyrillic in ((FEMALE_TITLES, "a", "а"), (MALE_TITLES, "nrsl", "нрсл")):
+        for given_end, latin, cyrillic in (("female", "a", "а"), ("male", "nrsl", "нрсл")):
             ending = F.when(old.rlike(r"\p{IsCyrillic}"), _pick(cyrillic, number)).otherwise(_pick(latin, number))
-            new = F.when((i == given) & value.rlike(rf"^(?:{titles})\b"), ending).otherwise(new)
+            new = F.when(i == F.col(given_end), ending).otherwise(new)
         new = F.when(F.lower(old) == old, new).otherwise(F.upper(new))
         new = F.when(old.rlike("[0-9]"), F.pmod(number, F.lit(10)).cast("string")).otherwise(new)
         digit = _pick(HEX, number)
-        new = F.when(is_hex, F.when(all_capitals | (F.lower(old) != old), F.upper(digit)).otherwise(digit)).otherwise(new)
-        return F.when((i <= front) | (i > end), old).otherwise(new)
+        new = F.when(F.col("is_hex"), F.when(F.col("all_capitals") | (F.lower(old) != old), F.upper(digit)).otherwise(digit)).otherwise(new)
+        return F.when((i <= front) | (i > F.col("end")), old).otherwise(new)
 
     def octet(part: Column, i: Column) -> Column:
         number = F.xxhash64(seed, i)
         same_length = F.when(F.length(part) == 3, F.pmod(number, F.lit(156)) + 100).when(F.length(part) == 2, F.pmod(number, F.lit(90)) + 10).otherwise(F.pmod(number, F.lit(10)))
         return F.when(tries < DRAWS, same_length).otherwise(F.pmod(number, F.lit(256))).cast("string")
 
-    address = F.array_join(F.transform(F.split(value, r"\."), octet), ".")
-    return F.when(kind == "address", address).otherwise(F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), character), ""))
+    address = F.array_join(F.transform(F.split(shaped, r"\."), octet), ".")
+    characters = F.transform(F.transform(F.sequence(F.lit(1), F.length(shaped)), numbered), character)
+    return rows.select(*columns, F.when(kind == "address", address).otherwise(F.array_join(characters, "")).alias("surrogate"))
 
 
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
@@ -107,8 +124,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     named = values.select("value").distinct().select("value", kind.alias("kind"), bare.alias("entity"), F.lit(0).alias("tries"))
     named = written(named, "entities")
     while True:
-        seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", "tries"), 256)
-        drawn = written(named.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), seed, F.col("tries"))), "surrogates")
+        drawn = written(draw_surrogates(named, key), "surrogates")
         shared = drawn.groupBy("surrogate").agg(F.min("entity").alias("first"), F.max("entity").alias("last")).where("first <> last")
         clashes = drawn.join(shared, "surrogate").where("entity <> first").select("kind", "entity")
         clashes = clashes.unionByName(drawn.join(values.select(F.col("value").alias("surrogate")).distinct(), "surrogate", "left_semi").select("kind", "entity")).distinct()

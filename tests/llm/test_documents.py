@@ -17,7 +17,7 @@ from clickcredit.llm.decontamination import benchmark_matches, tile
 from clickcredit.llm.license_notices import license_notices
 from clickcredit.llm.near_copies import near_copies
 from clickcredit.llm.packing import best_fit_decreasing, pack
-from clickcredit.llm.surrogates import surrogate_table, with_surrogates
+from clickcredit.llm.surrogates import draw_surrogates, surrogate_table, with_surrogates
 from clickcredit.llm.token_counts import CountTree, count_after_edits
 from clickcredit.llm.tokens import encode, encoder, read_vocabulary
 from clickcredit.llm.toxicity import fit, score, toxicity_scores
@@ -182,6 +182,14 @@ def test_surrogates_of_a_crowded_range_stay_distinct(spark):
     assert len(rows) == len(made) == len(values) and not made & set(values)
 
 
+def test_drawing_surrogates_is_a_small_query(spark):
+    # A plan of 100,000 characters takes Spark's driver some 200 MB to optimize and compile.
+    named = spark.createDataFrame([("Mrs. Anna Weber", "person", "annaweber", 0)], "value string, kind string, entity string, tries int")
+    drawn = draw_surrogates(named, "key")
+    assert len(drawn._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    assert re.fullmatch(r"Mrs\. [A-Z][a-z]{2}a [A-Z][a-z]{4}", drawn.first().surrogate)
+
+
 def test_packing_holds_every_id_once(spark, corpus):
     encoding = encoder(read_vocabulary())
     expected = {i: np.append(encode(encoding, t), 1).astype("<u4").tobytes() for i, t, *_ in corpus}
